@@ -12,7 +12,9 @@ from depthgauge.operators.depth import DepthModel
 from depthgauge.operators.sheets import SheetChecks
 from depthgauge.operators.stats import contig_histogram, run_settings, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
+from depthgauge.operators import runs as runs_ops
 from depthgauge.operators import tracks
+from depthgauge.sources.run_files import scan_run_files
 from depthgauge.sources.fasta import scan_fasta
 from depthgauge.sources.regions import scan_regions
 from depthgauge.sources.tables import Tables
@@ -107,5 +109,17 @@ class Context:
     def run_regions(self) -> DataFrame:
         return tracks.run_regions(self.t.seq_runs, self.regions)
 
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return scan_run_files(self.t.seq_runs, self.t.run_files)
+
+    @cached_property
+    def derived(self) -> DataFrame:
+        return runs_ops.derive_barcodes(self.catalog, self.sheets.kits())
+
+    @cached_property
+    def workflow(self) -> DataFrame:
+        return runs_ops.workflow_table(self.derived, self.sheets.clean)
+
     def runs_with(self, column: str) -> DataFrame:
         return self.t.seq_runs.filter(F.col(column).isNotNull())
