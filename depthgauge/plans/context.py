@@ -12,6 +12,7 @@ from depthgauge.operators.depth import DepthModel
 from depthgauge.operators.sheets import SheetChecks
 from depthgauge.operators.stats import contig_histogram, run_settings, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
+from depthgauge.operators import reads as reads_ops
 from depthgauge.operators import runs as runs_ops
 from depthgauge.operators import tracks
 from depthgauge.sources.run_files import scan_run_files
@@ -121,5 +122,20 @@ class Context:
     def workflow(self) -> DataFrame:
         return runs_ops.workflow_table(self.derived, self.sheets.clean)
 
+    @cached_property
+    def typed_reads(self) -> DataFrame:
+        return reads_ops.scan_fastq(self.t.reads)
+
+    @cached_property
+    def matched_reads(self) -> DataFrame:
+        return reads_ops.matched_records(self.typed_reads, self.derived, self.workflow)
+
+    @cached_property
+    def sample_refs(self) -> DataFrame:
+        """Genome of each matched sample: the least resolved ref_id among its sheet lines."""
+        refs = self.sheets.references().select("run_id", "sheet_ord", "ref_id")
+        return self.workflow.join(refs, ["run_id", "sheet_ord"]).groupBy("run_id", "barcode").agg(
+            F.min("ref_id").alias("ref_id"))
+
     def runs_with(self, column: str) -> DataFrame:
         return self.t.seq_runs.filter(F.col(column).isNotNull())
