@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +52,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job's outputs."""
+    """A fresh folder under the shared checkpoint folder for one job's outputs.
+
+    On a cluster the folder named by ``spark.checkpoint.dir`` must be set (it is
+    shared by all executors).  Only a local-mode session without one gets a
+    fresh folder of its own, since there every task runs on this machine.
+    """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; depthgauge writes its outputs to that shared folder, "
-            "or pass an explicit output folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; depthgauge writes its outputs under that shared folder, "
+                "or pass an explicit output folder")
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="depthgauge-"))
     return f"{base.rstrip('/')}/depthgauge/{name}-{uuid.uuid4().hex[:12]}"
 
 
