@@ -573,6 +573,270 @@ SELECT d.run_id, d.path, d.modified,
 FROM derived d JOIN status s USING (run_id) WHERE s.finished AND d.modified > s.ended_at
 """
 
+_EXTRAS = """
+extras_lines AS (
+  SELECT d.run_id, CAST(d.line_no AS INTEGER) AS sheet_ord,
+         CASE WHEN h.names IS NOT NULL THEN map_from_entries(list_transform(list_filter(
+           list_transform(generate_series(1, len(h.names)), lambda i: struct_pack(k := h.names[i], v := d.cells[i], i := i)),
+           lambda e: e.k IS NOT NULL AND e.k NOT IN ('barcode', 'sample_id', 'reference')
+                     AND list_position(h.names, e.k) = e.i),
+           lambda e: struct_pack(key := e.k, value := e.v))) END AS extras
+  FROM data_lines d LEFT JOIN hdr_lines h USING (run_id)
+)"""
+
+SCAN_SAMPLE_SHEETS_SQL = _with(_SHEETS, _EXTRAS) + """
+SELECT s.run_id, s.sheet_ord, s.barcode, s.sample_id, s.reference, e.extras
+FROM scanned s JOIN extras_lines e USING (run_id, sheet_ord)"""
+
+CLEAN_SAMPLE_SHEET_SQL = _with(_SHEETS, _EXTRAS) + """
+SELECT c.run_id, c.sheet_ord, c.barcode, c.sample_id, c.reference, e.extras
+FROM clean c JOIN extras_lines e USING (run_id, sheet_ord)"""
+
+SNAPSHOT_SAMPLE_SHEET_SQL = CLEAN_SAMPLE_SHEET_COLUMNS_SQL
+
+_DEPTH_FILES = """
+scanned_depth AS (
+  SELECT r.run_id, regexp_replace(regexp_extract(d.path, '([^/]*)$', 1), '\\.depth$', '') AS barcode,
+         d.contig, d.pos, d.depth, d.path
+  FROM depth_files d JOIN seq_runs r ON starts_with(d.path, regexp_replace(r.run_root, '/+$', '') || '/')
+  WHERE ends_with(d.path, '.depth')
+),
+file_stats AS (
+  SELECT d.run_id, d.barcode, d.path, count(*) AS positions, CAST(sum(d.depth) AS BIGINT) AS depth_sum,
+         count(*) FILTER (WHERE d.depth >= COALESCE(q.threshold, 30)) AS at_threshold
+  FROM scanned_depth d LEFT JOIN seq_runs q USING (run_id) GROUP BY d.run_id, d.barcode, d.path
+),
+sample_file_stats AS (
+  SELECT d.run_id, d.barcode, count(*) AS positions, CAST(sum(d.depth) AS BIGINT) AS depth_sum,
+         count(*) FILTER (WHERE d.depth >= COALESCE(q.threshold, 30)) AS at_threshold
+  FROM scanned_depth d LEFT JOIN seq_runs q USING (run_id) GROUP BY d.run_id, d.barcode
+)"""
+
+SCAN_DEPTH_SQL = _with(_DEPTH_FILES) + "SELECT run_id, barcode, contig, pos, depth FROM scanned_depth"
+
+DEPTH_FILE_MEAN_BREADTH_SQL = _with(_DEPTH_FILES) + """
+SELECT run_id, barcode, positions, depth_sum, at_threshold,
+       ((200 * depth_sum + positions) // (2 * positions)) / 100.0 AS mean_coverage,
+       ((20000 * at_threshold + positions) // (2 * positions)) / 100.0 AS percent_over_threshold
+FROM sample_file_stats"""
+
+STACK_SAMPLE_STATS_SQL = _with(_RUNS, _CONTIGS, _DEPTH, _DEPTH_FILES) + """
+SELECT 'alignments' AS source, run_id, barcode, mean_coverage, percent_over_threshold FROM rounded
+UNION ALL
+SELECT 'depth_files', run_id, barcode, ((200 * depth_sum + positions) // (2 * positions)) / 100.0,
+       ((20000 * at_threshold + positions) // (2 * positions)) / 100.0 FROM sample_file_stats"""
+
+QC_REPORT_FROM_DEPTH_FILES_SQL = _with(_SHEETS, _DEPTH_FILES) + """,
+file_rounded AS (
+  SELECT run_id, barcode, ((200 * depth_sum + positions) // (2 * positions)) / 100.0 AS mean_coverage,
+         ((20000 * at_threshold + positions) // (2 * positions)) / 100.0 AS percent_over_threshold
+  FROM file_stats
+),
+joined AS (
+  SELECT COALESCE(c.run_id, f.run_id) AS run_id, COALESCE(c.barcode, f.barcode) AS barcode, c.sheet_ord,
+         c.sample_id, c.reference, COALESCE(f.mean_coverage, 0) AS mean_coverage,
+         COALESCE(f.percent_over_threshold, 0) AS percent_over_threshold
+  FROM (SELECT * FROM clean WHERE run_id IN (SELECT run_id FROM scanned_depth)) c
+  FULL JOIN file_rounded f ON c.run_id = f.run_id AND c.barcode = f.barcode
+)
+SELECT *, percent_over_threshold >= 90 AS passes FROM joined"""
+
+SCAN_FASTQ_SQL = """
+WITH t AS (
+  SELECT path, record_no, header, seq, qual, NULLIF(regexp_extract(header, '^\\S*\\s+(.*)$', 1), '') AS description
+  FROM reads
+)
+SELECT path, record_no, regexp_extract(header, '^@?(\\S*)', 1) AS read_id, description, seq, qual,
+       CAST(length(seq) AS INTEGER) AS read_length,
+       starts_with(header, '@') AND length(seq) = length(qual) AS valid,
+       TRY_CAST(NULLIF(regexp_extract(description, '(?:^|\\s)start_time=(\\S+)', 1), '') AS TIMESTAMPTZ) AS start_time
+FROM t"""
+
+_MATCHED_READS = """,
+matched AS (
+  SELECT d.run_id, d.barcode, r.path, r.record_no, CAST(length(r.seq) AS INTEGER) AS read_length,
+         starts_with(r.header, '@') AND length(r.seq) = length(r.qual) AS valid,
+         regexp_extract(r.header, '^@?(\\S*)', 1) AS read_id, r.seq, r.qual
+  FROM reads r JOIN derived d ON d.path = r.path
+  WHERE (d.run_id, d.barcode_path) IN (SELECT (run_id, barcode_path) FROM workflow)
+)"""
+
+SAMPLE_YIELD_SQL = "WITH " + _DERIVED + _MATCHED_READS + """,
+cum AS (
+  SELECT *, sum(read_length) OVER (PARTITION BY run_id, barcode ORDER BY read_length DESC
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_bases,
+         sum(read_length) OVER (PARTITION BY run_id, barcode) AS total
+  FROM matched
+)
+SELECT run_id, barcode, count(*) AS reads, count(*) FILTER (WHERE valid) AS valid_reads,
+       CAST(sum(read_length) AS BIGINT) AS bases, max(read_length) AS longest,
+       CAST(COALESCE(max(read_length) FILTER (WHERE 2 * cum_bases >= total AND total > 0), 0) AS INTEGER) AS n50
+FROM cum GROUP BY run_id, barcode"""
+
+READ_LENGTH_QUANTILES_SQL = "WITH " + _DERIVED + _MATCHED_READS + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, barcode ORDER BY read_length) AS rk,
+         count(*) OVER (PARTITION BY run_id, barcode) AS n
+  FROM matched
+)
+SELECT run_id, barcode, count(*) AS reads,
+       any_value(read_length) FILTER (WHERE rk = greatest(1, ceil(0.25 * n))) AS p25,
+       any_value(read_length) FILTER (WHERE rk = greatest(1, ceil(0.5 * n))) AS p50,
+       any_value(read_length) FILTER (WHERE rk = greatest(1, ceil(0.75 * n))) AS p75
+FROM ranked GROUP BY run_id, barcode"""
+
+STREAM_READS_SQL = "WITH " + _DERIVED + _MATCHED_READS + """
+SELECT run_id, barcode, path, record_no, read_id, seq, qual FROM matched"""
+
+DUPLICATE_INPUT_FILES_SQL = """
+WITH files AS (
+  SELECT path, count(*) AS records, list(struct_pack(n := record_no, h := header, s := seq, q := qual) ORDER BY record_no) AS body
+  FROM reads GROUP BY path
+),
+grouped AS (SELECT *, min(path) OVER (PARTITION BY records, body) AS original FROM files)
+SELECT path, original, records FROM grouped WHERE path <> original"""
+
+APPROX_DEPTH_QUANTILES_SQL = _STATS_PREFIX + """,
+ranked AS (
+  SELECT run_id, barcode, depth, row_number() OVER (PARTITION BY run_id, barcode ORDER BY depth) AS rk,
+         count(*) OVER (PARTITION BY run_id, barcode) AS n
+  FROM dense
+)
+SELECT run_id, barcode, count(*) AS positions,
+       any_value(depth) FILTER (WHERE rk = greatest(1, ceil(0.1 * n))) AS p10,
+       any_value(depth) FILTER (WHERE rk = greatest(1, ceil(0.5 * n))) AS p50,
+       any_value(depth) FILTER (WHERE rk = greatest(1, ceil(0.9 * n))) AS p90
+FROM ranked GROUP BY run_id, barcode"""
+
+ALIGNMENT_STORE_BUILD_SQL = _with(_CONTIGS) + """,
+placed AS (
+  SELECT a.*, CASE WHEN a.contig <> '*' THEN c.contig_ord END AS contig_ord
+  FROM alignments a LEFT JOIN contigs c ON c.fasta_path = a.ref_id AND c.contig = a.contig
+)
+SELECT run_id, barcode, ref_id, source_file, read_id, flag, contig, pos, mapq, cigar, contig_ord,
+       row_number() OVER (PARTITION BY run_id, barcode
+                          ORDER BY contig_ord NULLS LAST, pos, read_id, flag, cigar, source_file) AS sort_ord
+FROM placed"""
+
+MERGE_ALIGNMENTS_SQL = """
+WITH a AS (
+  SELECT x.*, (x.run_id, x.source_file) IN (SELECT (run_id, path) FROM processed_files) AS stored
+  FROM alignments x WHERE x.run_id IN (SELECT run_id FROM processed_files)
+)
+SELECT run_id, barcode, count(*) FILTER (WHERE stored) AS stored_rows, count(*) FILTER (WHERE NOT stored) AS new_rows,
+       count(*) AS total_rows
+FROM a GROUP BY run_id, barcode"""
+
+DEPTH_STORE_BUILD_SQL = _STATS_PREFIX + "SELECT run_id, barcode, contig, contig_ord, pos, depth FROM dense"
+
+RESUME_AFTER_STOP_SQL = QC_SUMMARY_FROM_ALIGNMENTS_SQL.rstrip() + """
+WHERE s.run_id IN (SELECT run_id FROM processed_files)"""
+
+LIVE_ALIGNMENT_MONITOR_SQL = QC_SUMMARY_FROM_ALIGNMENTS_SQL
+
+STREAM_DEPTH_SQL = BASE_DEPTH_SQL
+
+_PROGRESS = """,
+file_order AS (
+  SELECT f.run_id, f.barcode, f.source_file, rf.modified AS arrived_at,
+         row_number() OVER (PARTITION BY f.run_id, f.barcode ORDER BY rf.modified NULLS LAST, f.source_file) AS files_so_far
+  FROM (SELECT DISTINCT run_id, barcode, source_file FROM alignments) f
+  LEFT JOIN run_files rf ON rf.path = f.source_file
+),
+genome AS (
+  SELECT s.run_id, s.barcode, sum(c.length) AS genome_length FROM samples s JOIN contigs c ON c.fasta_path = s.ref_id
+  GROUP BY ALL
+),
+file_base AS (
+  SELECT v.run_id, v.barcode, o.files_so_far AS rk, v.contig, p AS pos, count(*) AS d
+  FROM covers v JOIN file_order o USING (run_id, barcode, source_file)
+  JOIN samples s USING (run_id, barcode) JOIN contigs c ON c.fasta_path = s.ref_id AND c.contig = v.contig,
+  generate_series(v.lo, v.hi - 1) AS g(p)
+  WHERE p <= c.length
+  GROUP BY ALL
+),
+per_file_sum AS (SELECT run_id, barcode, rk, sum(d) AS added FROM file_base GROUP BY ALL),
+crossing AS (
+  SELECT run_id, barcode, contig, pos, min(rk) AS rk FROM (
+    SELECT f.*, sum(d) OVER (PARTITION BY run_id, barcode, contig, pos ORDER BY rk) AS cum,
+           COALESCE(r.threshold, 30) AS threshold
+    FROM file_base f LEFT JOIN runs r USING (run_id)
+  ) WHERE cum >= threshold GROUP BY ALL
+),
+progress AS (
+  SELECT o.run_id, o.barcode, o.source_file, o.arrived_at, o.files_so_far, g.genome_length,
+         COALESCE((SELECT sum(added) FROM per_file_sum p WHERE p.run_id = o.run_id AND p.barcode = o.barcode
+                   AND p.rk <= o.files_so_far), 0) AS depth_sum,
+         CASE WHEN COALESCE(r.threshold, 30) <= 0 THEN g.genome_length ELSE
+           (SELECT count(*) FROM crossing x WHERE x.run_id = o.run_id AND x.barcode = o.barcode
+            AND x.rk <= o.files_so_far) END AS at_threshold
+  FROM file_order o LEFT JOIN genome g USING (run_id, barcode) LEFT JOIN runs r ON r.run_id = o.run_id
+),
+progress_rounded AS (
+  SELECT run_id, barcode, source_file, arrived_at, files_so_far,
+         CASE WHEN genome_length > 0 THEN ((200 * depth_sum + genome_length) // (2 * genome_length)) / 100.0 END
+           AS mean_coverage,
+         CASE WHEN genome_length > 0 THEN ((20000 * at_threshold + genome_length) // (2 * genome_length)) / 100.0 END
+           AS percent_over_threshold
+  FROM progress
+)"""
+
+COVERAGE_PROGRESS_SQL = _STATS_PREFIX.rstrip() + _PROGRESS + "\nSELECT * FROM progress_rounded"
+
+TIME_TO_QC_PASS_SQL = _STATS_PREFIX.rstrip() + _PROGRESS + """,
+firsts AS (
+  SELECT run_id, barcode, min(files_so_far) FILTER (WHERE percent_over_threshold >= 90) AS files_needed
+  FROM progress_rounded GROUP BY run_id, barcode
+)
+SELECT f.run_id, f.barcode, p.arrived_at AS passed_at, f.files_needed,
+       (epoch_us(p.arrived_at) - epoch_us(q.submitted_at)) / 3600000000.0 AS hours_from_start
+FROM firsts f LEFT JOIN progress_rounded p ON p.run_id = f.run_id AND p.barcode = f.barcode
+  AND p.files_so_far = f.files_needed
+LEFT JOIN seq_runs q ON q.run_id = f.run_id"""
+
+PUBLISH_REPORT_SQL = _with(_RUNS, _SHEETS, _CONTIGS, _DEPTH, _SUMMARY, _LAYOUT, _REGIONS) + """,
+qc AS (SELECT s.* FROM summary s JOIN runs r USING (run_id)),
+track AS (
+  SELECT d.run_id, count(*) AS n FROM dense d WHERE d.pos % 10 = 0 GROUP BY d.run_id
+),
+regs AS (SELECT run_id, count(*) AS n FROM run_regions GROUP BY run_id),
+tables AS (
+  SELECT run_id, 'all_samples' AS table_name, count(*) AS rows FROM qc GROUP BY run_id
+  UNION ALL SELECT run_id, 'failing_samples', count(*) FILTER (WHERE percent_over_threshold < 90) FROM qc GROUP BY run_id
+  UNION ALL SELECT q.run_id, 'coverage_track', COALESCE(any_value(t.n), 0) FROM qc q LEFT JOIN track t USING (run_id)
+    GROUP BY q.run_id
+  UNION ALL SELECT q.run_id, 'region_track', COALESCE(any_value(g.n), 0) FROM qc q LEFT JOIN regs g USING (run_id)
+    GROUP BY q.run_id
+)
+SELECT t.run_id, t.table_name, t.rows, CAST(r.threshold AS INTEGER) AS threshold FROM tables t JOIN runs r USING (run_id)"""
+
+RUN_SETUP_SQL = "WITH " + _DERIVED + "," + _MODES + """,
+present AS (
+  SELECT r.run_id, COALESCE(h.names, []) AS present_columns FROM seq_runs r LEFT JOIN hdr_lines h USING (run_id)
+),
+req AS (
+  SELECT run_id, unnest(CASE WHEN shared THEN ['barcode', 'sample_id'] ELSE ['barcode', 'sample_id', 'reference'] END)
+         AS missing
+  FROM modes
+),
+bad_sheet AS (
+  SELECT q.run_id FROM req q JOIN present p USING (run_id) WHERE NOT list_contains(p.present_columns, q.missing)
+  UNION SELECT run_id FROM clean
+        WHERE barcode IS NULL OR NOT regexp_full_match(barcode, '(NB|RB)(0[1-9]|[1-8][0-9]|9[0-6])')
+  UNION SELECT run_id FROM clean WHERE barcode IS NOT NULL GROUP BY run_id, barcode HAVING count(*) > 1
+),
+folders AS (
+  SELECT DISTINCT run_id, a AS folder
+  FROM (SELECT run_id, unnest(regexp_extract_all(path, '^(.*?/fastq_pass)/', 1)) AS a FROM catalog
+        UNION ALL
+        SELECT run_id, regexp_extract(path, '^(.*/fastq_pass)/', 1) FROM catalog)
+  WHERE a <> ''
+),
+one_folder AS (SELECT run_id FROM folders GROUP BY run_id HAVING count(*) = 1)
+SELECT * FROM workflow
+WHERE run_id NOT IN (SELECT run_id FROM bad_sheet) AND run_id IN (SELECT run_id FROM one_folder)
+"""
+
 ORACLES: dict[str, str] = {
     "filter_alignments": FILTER_ALIGNMENTS_SQL,
     "aligned_blocks": ALIGNED_BLOCKS_SQL,
@@ -628,4 +892,27 @@ ORACLES: dict[str, str] = {
     "processed_files_missing": PROCESSED_FILES_MISSING_SQL,
     "run_completion_status": RUN_COMPLETION_STATUS_SQL,
     "late_files": LATE_FILES_SQL,
+    "scan_sample_sheets": SCAN_SAMPLE_SHEETS_SQL,
+    "clean_sample_sheet": CLEAN_SAMPLE_SHEET_SQL,
+    "snapshot_sample_sheet": SNAPSHOT_SAMPLE_SHEET_SQL,
+    "scan_depth": SCAN_DEPTH_SQL,
+    "depth_file_mean_breadth": DEPTH_FILE_MEAN_BREADTH_SQL,
+    "stack_sample_stats": STACK_SAMPLE_STATS_SQL,
+    "qc_report_from_depth_files": QC_REPORT_FROM_DEPTH_FILES_SQL,
+    "scan_fastq": SCAN_FASTQ_SQL,
+    "sample_yield": SAMPLE_YIELD_SQL,
+    "read_length_quantiles": READ_LENGTH_QUANTILES_SQL,
+    "stream_reads": STREAM_READS_SQL,
+    "duplicate_input_files": DUPLICATE_INPUT_FILES_SQL,
+    "approx_depth_quantiles": APPROX_DEPTH_QUANTILES_SQL,
+    "alignment_store_build": ALIGNMENT_STORE_BUILD_SQL,
+    "merge_alignments": MERGE_ALIGNMENTS_SQL,
+    "depth_store_build": DEPTH_STORE_BUILD_SQL,
+    "resume_after_stop": RESUME_AFTER_STOP_SQL,
+    "live_alignment_monitor": LIVE_ALIGNMENT_MONITOR_SQL,
+    "stream_depth": STREAM_DEPTH_SQL,
+    "coverage_progress": COVERAGE_PROGRESS_SQL,
+    "time_to_qc_pass": TIME_TO_QC_PASS_SQL,
+    "publish_report": PUBLISH_REPORT_SQL,
+    "run_setup": RUN_SETUP_SQL,
 }
