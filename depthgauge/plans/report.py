@@ -34,6 +34,20 @@ class QcReport:
         self.out = (out_dir or work_dir(spark, "qc_report")).rstrip("/")
         self.report_date = report_date
 
+    def _materialize_depth(self) -> None:
+        """Write the constant-depth pieces once and read every later output from them.
+
+        The pieces are the compact form of all depth (one row per breakpoint,
+        not per base); writing them to the shared output folder cuts the lineage,
+        so the many report tables never recompute depth from raw alignments and
+        a lost executor does not send the job back to the start.
+        """
+        path = f"{self.out}/depth_pieces"
+        self.ctx.depth.pieces.write.mode("overwrite").parquet(path)
+        self.ctx.depth.pieces = self.spark.read.parquet(path)
+        for cached in ("histogram", "stats", "summary", "qc_summary", "samples_layout"):
+            self.ctx.__dict__.pop(cached, None)
+
     def tables(self) -> dict[str, DataFrame]:
         ctx = self.ctx
         summary = ctx.qc_summary
@@ -51,6 +65,7 @@ class QcReport:
 
     def publish(self) -> DataFrame:
         ctx = self.ctx
+        self._materialize_depth()
         ctx.sheets.violations().write.mode("overwrite").parquet(f"{self.out}/violations")
         sinks.write_sheet_snapshot(ctx.sheets.clean, f"{self.out}/sheets")
         dense = ctx.depth.pieces.select(*SAMPLE_KEY, "contig", "bin",
