@@ -4,7 +4,7 @@ This is a seed-and-cluster placement in the spirit of minimap2, not a
 base-level aligner:
 
 1. every k-mer of the genome (upper-cased, only A/C/G/T) with its position;
-2. (w, k)-minimizers of each read and of its reverse complement;
+2. every ``stride``-th k-mer of each read and of its reverse complement;
 3. an equi-join of the two on (genome, k-mer) - no candidate is dropped;
 4. per read, strand and contig, hits ordered by diagonal (genome position
    minus read position) are cut into clusters wherever the diagonal jumps by
@@ -26,7 +26,7 @@ from depthgauge.config import FLAG_REVERSE, FLAG_UNMAPPED
 from depthgauge.sources.fasta import sequence_lines
 
 K = 15
-W = 10
+STRIDE = 4
 
 
 def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
@@ -55,13 +55,13 @@ def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
     return out.filter((F.length("kmer") == k) & F.col("kmer").rlike("^[ACGT]+$"))
 
 
-def read_seeds(reads: DataFrame, k: int = K, w: int = W) -> DataFrame:
-    """Minimizer seeds of both strands: read key columns, strand (0 forward, 1 reverse), qpos, kmer, read_length.
+def read_seeds(reads: DataFrame, k: int = K, stride: int = STRIDE) -> DataFrame:
+    """Seeds of both strands: read key columns, strand (0 forward, 1 reverse), qpos (0-based), kmer, read_length.
 
-    For each window of w consecutive k-mers the k-mer with the smallest hash
-    is chosen; each chosen position is reported once.  The hash array is
-    materialized as a column before the windows read it, so each read costs
-    O(length * w) inside the JVM.
+    Every ``stride``-th k-mer of the read and of its reverse complement is a
+    seed.  The genome side holds every k-mer, so any error-free read k-mer
+    finds its place; sampling only thins the read side, as minimizers would,
+    without hashing every position.
     """
     seq = F.upper(F.col("seq"))
     rc = F.reverse(F.translate(seq, "ACGT", "TGCA"))
@@ -71,21 +71,14 @@ def read_seeds(reads: DataFrame, k: int = K, w: int = W) -> DataFrame:
         F.explode(F.array(F.struct(F.lit(0).alias("strand"), seq.alias("text")),
                           F.struct(F.lit(1).alias("strand"), rc.alias("text")))).alias("s"),
     ).select(*keys, F.col("s.strand").alias("strand"), F.col("s.text").alias("text"))
-    n = F.length("text") - k + 1
-    hashed = both.filter(n >= 1).select(
-        *keys, "strand", "text",
-        F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(
-            F.xxhash64(F.substring("text", i, k)).alias("h"), (i - 1).alias("qpos"))).alias("hashes"))
-    count = F.size("hashes")
-    picks = F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(count - w + 1, F.lit(1))),
-        lambda j: F.array_min(F.slice("hashes", j, F.least(F.lit(w), count)))["qpos"]))
-    chosen = hashed.select(*keys, "strand", "text", F.explode(picks).alias("qpos"))
-    seeds = chosen.select(*keys, "strand", "qpos", F.substring("text", F.col("qpos") + 1, k).alias("kmer"))
+    last = F.length("text") - k
+    seeds = both.filter(last >= 0).select(
+        *keys, "strand", "text", F.explode(F.sequence(F.lit(0), last, F.lit(stride))).alias("qpos"))
+    seeds = seeds.select(*keys, "strand", "qpos", F.substring("text", F.col("qpos") + 1, k).alias("kmer"))
     return seeds.filter(F.col("kmer").rlike("^[ACGT]+$"))
 
 
-def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k: int = K, w: int = W,
+def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k: int = K, stride: int = STRIDE,
               max_gap: int = 50, min_hits: int = 3) -> DataFrame:
     """Alignment rows for reads placed on their sample's genome.
 
@@ -94,7 +87,7 @@ def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k:
     fasta_path, contig, length.  Returns rows shaped like the alignments table
     (source_file is the read file's path), one per read.
     """
-    seeds = read_seeds(reads, k, w)
+    seeds = read_seeds(reads, k, stride)
     hits = seeds.join(kmers.withColumnRenamed("fasta_path", "ref_id"), ["ref_id", "kmer"])
     rkey = ["path", "record_no"]
     ckey = [*rkey, "strand", "contig"]

@@ -40,15 +40,16 @@ def coverage_progress(alignments: DataFrame, run_files: DataFrame, sample_ctgs:
                  [*SAMPLE_KEY, "source_file"])
     steps = ev.select(*SAMPLE_KEY, "contig", "bin", "pos", "delta", "length",
                       F.explode(F.sequence(F.col("files_so_far"), F.col("files_total"))).alias("step"))
-    summed = steps.groupBy(*SAMPLE_KEY, "step", "contig", "bin", "pos").agg(
-        F.sum("delta").alias("delta"), F.max("length").alias("length")).filter(F.col("delta") != 0)
+    # Changes of different files at one position are not summed first: a range
+    # frame gives tied positions the same running sum, and the zero-width
+    # pieces between ties are dropped, which saves a shuffle of the replicated rows.
     w = Window.partitionBy(*SAMPLE_KEY, "step", "contig", "bin").orderBy("pos")
     bin_end = F.least((F.col("bin") + 1) * bin_size, F.col("length"))
-    pieces = summed.select(
+    pieces = steps.select(
         *SAMPLE_KEY, "step", "pos",
         F.least(F.coalesce(F.lead("pos").over(w) - 1, bin_end), bin_end).alias("stop"),
-        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("depth"),
-    ).filter(F.col("depth") > 0)
+        F.sum("delta").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("depth"),
+    ).filter((F.col("depth") > 0) & (F.col("stop") >= F.col("pos")))
     pieces = with_settings(pieces, runs)
     width = F.col("stop") - F.col("pos") + 1
     per_step = pieces.groupBy(*SAMPLE_KEY, "step").agg(

@@ -114,7 +114,8 @@ class ReadMonitor(_Monitor):
                  kmers: DataFrame, **kw):
         super().__init__(spark, incoming, work, ref, **kw)
         self.files = files
-        self.kmers = kmers
+        # The seed table depends only on the genome library; keep it across micro-batches.
+        self.kmers = kmers.cache()
 
     def _stream(self) -> DataFrame:
         return (self.spark.readStream.schema(READ_RECORD_SCHEMA)

@@ -28,8 +28,9 @@ def plan(name: str):
 
 @pytest.fixture(scope="module")
 def folders(data_root):
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    return {"small": os.path.join(data_root, "sf0.001"), "odd": odd if os.path.isdir(odd) else None}
+    candidates = [os.path.join(data_root, "odd"), os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")]
+    odd = next((c for c in candidates if os.path.isdir(c)), None)
+    return {"small": os.path.join(data_root, "sf0.001"), "odd": odd}
 
 
 @pytest.mark.parametrize("name", [n for n in ORACLES if n not in SKIP])
@@ -40,5 +41,5 @@ def test_small(spark, folders, name):
 @pytest.mark.parametrize("name", ODD_SUBSET)
 def test_odd_rows(spark, folders, name):
     if folders["odd"] is None:
-        pytest.skip("no odd-rows folder beside the data folder")
+        pytest.skip("no odd-rows folder in or beside the data folder")
     assert diff(plan(name)(spark, folders["odd"]), duck(folders["odd"]), ORACLES[name]) is None
