@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from depthgauge.config import DEFAULTS, DEPTH_EXCLUDE_FLAGS
 from depthgauge.functions.cigar import cigar_blocks
 from depthgauge.functions.rounding import int_div
+from depthgauge.session import spread_for_cpu
 
 SAMPLE_KEY = ("run_id", "barcode")
 ALIGNMENT_COLUMNS = ("run_id", "barcode", "ref_id", "source_file", "read_id", "flag", "contig", "pos",
@@ -70,7 +71,7 @@ def depth_events(alignments: DataFrame, bin_size: int = DEFAULTS.bin_size,
     partial aggregation, so reads that start at the same place (amplicons)
     collapse before the shuffle.
     """
-    counted = filter_alignments(alignments)
+    counted = spread_for_cpu(filter_alignments(alignments).select(*keys, "contig", "pos", "cigar"))
     blocks = counted.select(*keys, "contig", F.inline(cigar_blocks("pos", "cigar")))
     blocks = blocks.filter(F.col("hi") > F.col("lo"))
     first_bin = _bin_of(F.col("lo"), bin_size)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthgauge.config import FLAG_REVERSE, FLAG_UNMAPPED
+from depthgauge.session import spread_for_cpu
 from depthgauge.sources.fasta import sequence_lines
 
 K = 15
@@ -66,7 +67,7 @@ def read_seeds(reads: DataFrame, k: int = K, stride: int = STRIDE) -> DataFrame:
     seq = F.upper(F.col("seq"))
     rc = F.reverse(F.translate(seq, "ACGT", "TGCA"))
     keys = ["run_id", "barcode", "ref_id", "path", "record_no", "read_id", "read_length"]
-    both = reads.select(
+    both = spread_for_cpu(reads).select(
         "run_id", "barcode", "ref_id", "path", "record_no", "read_id", F.length("seq").alias("read_length"),
         F.explode(F.array(F.struct(F.lit(0).alias("strand"), seq.alias("text")),
                           F.struct(F.lit(1).alias("strand"), rc.alias("text")))).alias("s"),

@@ -78,3 +78,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A small input can arrive as fewer splits than cores (a Parquet file with
+    few row groups); then the rows are spread round-robin first.  A large
+    input already has more splits than cores and passes through unchanged, so
+    no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
