@@ -201,15 +201,20 @@ def genome_pieces(events: DataFrame, sample_ctgs: DataFrame, bin_size: int = DEF
         F.col("depth").cast("long"))
 
 
-def dense_depth(pieces: DataFrame) -> DataFrame:
-    """Per-base depth: run_id, barcode, contig, pos, depth for every genome position."""
-    return pieces.select(*SAMPLE_KEY, "contig", F.explode(F.sequence("start", "stop")).alias("pos"), "depth")
+def dense_depth(pieces: DataFrame, keep_bin: bool = False) -> DataFrame:
+    """Per-base depth: run_id, barcode, contig, pos, depth for every genome position.
+
+    The expansion multiplies rows by the piece widths, so the pieces are first
+    spread over all cores when they arrive in fewer partitions.
+    """
+    cols = [*SAMPLE_KEY, "contig"] + (["bin"] if keep_bin else [])
+    return spread_for_cpu(pieces).select(*cols, F.explode(F.sequence("start", "stop")).alias("pos"), "depth")
 
 
 def stride_positions(pieces: DataFrame, stride: int) -> DataFrame:
     """Per-base depth at positions that are multiples of ``stride`` only, generated directly."""
     first = int_div(F.col("start") + (stride - 1), F.lit(stride)) * stride
-    return pieces.filter(first <= F.col("stop")).select(
+    return spread_for_cpu(pieces).filter(first <= F.col("stop")).select(
         *SAMPLE_KEY, "contig", F.explode(F.sequence(first, F.col("stop"), F.lit(stride).cast("long"))).alias("pos"),
         "depth")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depthgauge.operators import summary as sm
 from depthgauge.operators import tracks as tr
-from depthgauge.operators.depth import SAMPLE_KEY
+from depthgauge.operators.depth import SAMPLE_KEY, dense_depth
 from depthgauge.plans.context import Context
 from depthgauge.session import work_dir
 from depthgauge.sources import sinks
@@ -68,8 +68,7 @@ class QcReport:
         self._materialize_depth()
         ctx.sheets.violations().write.mode("overwrite").parquet(f"{self.out}/violations")
         sinks.write_sheet_snapshot(ctx.sheets.clean, f"{self.out}/sheets")
-        dense = ctx.depth.pieces.select(*SAMPLE_KEY, "contig", "bin",
-                                        F.explode(F.sequence("start", "stop")).alias("pos"), "depth")
+        dense = dense_depth(ctx.depth.pieces, keep_bin=True)
         sinks.write_depth(dense.join(ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord"),
                                      [*SAMPLE_KEY, "contig"]), f"{self.out}/depth")
         sinks.publish_tables(self.tables(), self.out, report_date=self.report_date)

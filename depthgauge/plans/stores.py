@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depthgauge.operators import progress as pg
 from depthgauge.operators import store as so
-from depthgauge.operators.depth import SAMPLE_KEY
+from depthgauge.operators.depth import SAMPLE_KEY, dense_depth
 from depthgauge.plans.context import Context
 from depthgauge.session import work_dir
 from depthgauge.sources import sinks
@@ -46,8 +46,7 @@ def depth_store_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write per-base depth of every sample as TSV partitioned by run and barcode; returns the rows with contig_ord."""
     ctx = Context(spark, data_dir)
     ords = ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord")
-    dense = ctx.depth.pieces.select(*SAMPLE_KEY, "contig", "bin", F.explode(F.sequence("start", "stop")).alias("pos"),
-                                    "depth").join(ords, [*SAMPLE_KEY, "contig"])
+    dense = dense_depth(ctx.depth.pieces, keep_bin=True).join(ords, [*SAMPLE_KEY, "contig"])
     sinks.write_depth(dense, out_dir or work_dir(spark, "depth_store"))
     return dense.select("run_id", "barcode", "contig", "contig_ord", "pos", "depth")
 
