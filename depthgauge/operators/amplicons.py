@@ -56,3 +56,17 @@ def amplicon_dropouts(coverage: DataFrame, runs: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SAMPLE_KEY)
     return low.select(*SAMPLE_KEY, "region_ord", "contig", "mean_depth",
                       F.count("*").over(w).cast("long").alias("dropouts_in_sample"))
+
+
+def region_dropout_counts(coverage: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run and region: samples measured, samples whose region mean stays below the threshold, and their share.
+
+    A region that drops out in many samples of a run points at a failing
+    primer pair rather than at weak samples.  Columns: run_id, region_ord,
+    contig, samples, dropouts, percent_dropped (rounded half up).
+    """
+    c = with_settings(coverage, runs).filter(F.col("positions") > 0)
+    low = F.col("depth_sum") < F.col("threshold").cast("long") * F.col("positions")
+    agg = c.groupBy("run_id", "region_ord", "contig").agg(
+        F.count("*").alias("samples"), F.sum(F.when(low, 1).otherwise(0)).cast("long").alias("dropouts"))
+    return agg.withColumn("percent_dropped", percent_half_up(F.col("dropouts"), F.col("samples")))

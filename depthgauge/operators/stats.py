@@ -150,3 +150,37 @@ def approx_distinct_reads(alignments: DataFrame, rsd: float = 0.004) -> DataFram
         F.count("*").alias("records"),
         F.approx_count_distinct("read_id", rsd).cast("long").alias("distinct_reads"),
     )
+
+
+def depth_uniformity(histogram: DataFrame) -> DataFrame:
+    """How evenly each sample's depth is spread over its genome, from the depth histogram.
+
+    Columns: run_id, barcode, genome_length, mean_coverage (rounded), p20_depth
+    (the depth that 80 % of positions reach: rank max(1, ceil(0.2 N))),
+    fold_80_penalty (mean / p20_depth, rounded; null when p20_depth is 0),
+    percent_within_20pct_of_mean (positions whose depth is within 20 % of the
+    unrounded mean) and zero_positions.  All comparisons are exact integer
+    arithmetic: |d - S/N| <= S/(5N) is tested as 5 |d N - S| <= S.
+    """
+    per = histogram.groupBy(*SAMPLE_KEY, "depth").agg(F.sum("positions").cast("long").alias("n"))
+    w = Window.partitionBy(*SAMPLE_KEY)
+    wo = w.orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per.select(*SAMPLE_KEY, "depth", "n", F.sum("n").over(wo).alias("cum"),
+                     F.sum("n").over(w).alias("total"),
+                     F.sum(F.col("depth") * F.col("n")).over(w).alias("depth_sum"))
+    within = F.abs(F.col("depth") * F.col("total") - F.col("depth_sum")) * 5 <= F.col("depth_sum")
+    agg = cum.groupBy(*SAMPLE_KEY).agg(
+        F.max("total").alias("genome_length"), F.max("depth_sum").alias("depth_sum"),
+        F.min(F.when(F.col("cum") >= F.greatest(F.lit(1), F.ceil(F.col("total") * 0.2)), F.col("depth")))
+        .alias("p20_depth"),
+        F.sum(F.when(within, F.col("n")).otherwise(0)).cast("long").alias("within"),
+        F.sum(F.when(F.col("depth") == 0, F.col("n")).otherwise(0)).cast("long").alias("zero_positions"),
+    )
+    return agg.select(
+        *SAMPLE_KEY, F.col("genome_length").cast("long"),
+        round_ratio_half_up(F.col("depth_sum"), F.col("genome_length")).alias("mean_coverage"),
+        F.col("p20_depth").cast("long"),
+        round_ratio_half_up(F.col("depth_sum"), F.col("genome_length") * F.col("p20_depth")).alias("fold_80_penalty"),
+        percent_half_up(F.col("within"), F.col("genome_length")).alias("percent_within_20pct_of_mean"),
+        "zero_positions",
+    )

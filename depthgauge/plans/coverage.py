@@ -116,3 +116,8 @@ def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_summary(ctx: Context) -> DataFrame:
     return ctx.qc_summary.orderBy("run_id", "barcode", F.col("sheet_ord").asc_nulls_last())
+
+
+def depth_uniformity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evenness of each sample's depth: fold-80 penalty and share of positions near the mean."""
+    return st.depth_uniformity(Context(spark, data_dir).histogram)

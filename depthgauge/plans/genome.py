@@ -118,3 +118,10 @@ def amplicon_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context(spark, data_dir)
     cov = amp.amplicon_coverage(ctx.depth.pieces, ctx.depth.contigs, ctx.run_regions, ctx.t.seq_runs)
     return amp.amplicon_dropouts(cov, ctx.t.seq_runs)
+
+
+def region_dropout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and amplicon region, how many samples dropped out, to spot failing primer pairs."""
+    ctx = Context(spark, data_dir)
+    cov = amp.amplicon_coverage(ctx.depth.pieces, ctx.depth.contigs, ctx.run_regions, ctx.t.seq_runs)
+    return amp.region_dropout_counts(cov, ctx.t.seq_runs)

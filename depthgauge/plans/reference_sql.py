@@ -837,6 +837,33 @@ SELECT * FROM workflow
 WHERE run_id NOT IN (SELECT run_id FROM bad_sheet) AND run_id IN (SELECT run_id FROM one_folder)
 """
 
+DEPTH_UNIFORMITY_SQL = _STATS_PREFIX + """,
+ranked AS (
+  SELECT d.run_id, d.barcode, d.depth, row_number() OVER (PARTITION BY d.run_id, d.barcode ORDER BY d.depth) AS rk,
+         count(*) OVER (PARTITION BY d.run_id, d.barcode) AS n,
+         sum(d.depth) OVER (PARTITION BY d.run_id, d.barcode) AS s
+  FROM dense d
+),
+agg AS (
+  SELECT run_id, barcode, any_value(n) AS n, any_value(s) AS s,
+         any_value(depth) FILTER (WHERE rk = greatest(1, ceil(0.2 * n))) AS p20,
+         count(*) FILTER (WHERE 5 * abs(depth * n - s) <= s) AS within,
+         count(*) FILTER (WHERE depth = 0) AS zero_positions
+  FROM ranked GROUP BY run_id, barcode
+)
+SELECT run_id, barcode, n AS genome_length, ((200 * s + n) // (2 * n)) / 100.0 AS mean_coverage,
+       CAST(p20 AS BIGINT) AS p20_depth,
+       CASE WHEN p20 > 0 THEN ((200 * s + n * p20) // (2 * n * p20)) / 100.0 END AS fold_80_penalty,
+       ((20000 * within + n) // (2 * n)) / 100.0 AS percent_within_20pct_of_mean, zero_positions
+FROM agg"""
+
+REGION_DROPOUT_COUNTS_SQL = _with(_RUNS, _CONTIGS, _DEPTH, _LAYOUT, _REGIONS, _AMPLICONS) + """
+SELECT run_id, region_ord, contig, count(*) AS samples,
+       count(*) FILTER (WHERE depth_sum < threshold * positions) AS dropouts,
+       ((20000 * count(*) FILTER (WHERE depth_sum < threshold * positions) + count(*)) // (2 * count(*))) / 100.0
+         AS percent_dropped
+FROM amp_cov WHERE positions > 0 GROUP BY run_id, region_ord, contig"""
+
 ORACLES: dict[str, str] = {
     "filter_alignments": FILTER_ALIGNMENTS_SQL,
     "aligned_blocks": ALIGNED_BLOCKS_SQL,
@@ -915,4 +942,6 @@ ORACLES: dict[str, str] = {
     "time_to_qc_pass": TIME_TO_QC_PASS_SQL,
     "publish_report": PUBLISH_REPORT_SQL,
     "run_setup": RUN_SETUP_SQL,
+    "depth_uniformity": DEPTH_UNIFORMITY_SQL,
+    "region_dropout_counts": REGION_DROPOUT_COUNTS_SQL,
 }
