@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthgauge.config import DEFAULTS
 from depthgauge.functions.rounding import percent_half_up, round_ratio_half_up
 from depthgauge.operators.depth import SAMPLE_KEY
 from depthgauge.operators.intervals import overlap_join

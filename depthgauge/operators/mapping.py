@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthgauge.config import FLAG_REVERSE, FLAG_UNMAPPED
-from depthgauge.session import spread_for_cpu
+from depthgauge.session import sized_broadcast, spread_for_cpu
 from depthgauge.sources.fasta import sequence_lines
 
 K = 15
 STRIDE = 4
+MAX_BROADCAST_KMERS = 2_000_000
 
 
 def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
@@ -89,7 +90,10 @@ def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k:
     (source_file is the read file's path), one per read.
     """
     seeds = read_seeds(reads, k, stride)
-    hits = seeds.join(kmers.withColumnRenamed("fasta_path", "ref_id"), ["ref_id", "kmer"])
+    # The k-mer table grows with the genome library, not with the reads: broadcast
+    # it when a bounded count shows it is small, otherwise shuffle-join.
+    genome = sized_broadcast(kmers.withColumnRenamed("fasta_path", "ref_id"), MAX_BROADCAST_KMERS)
+    hits = seeds.join(genome, ["ref_id", "kmer"])
     rkey = ["path", "record_no"]
     ckey = [*rkey, "strand", "contig"]
     wd = Window.partitionBy(*ckey).orderBy("diag", "qpos")

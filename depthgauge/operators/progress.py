@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,47 +23,113 @@ def file_order(alignments: DataFrame, run_files: DataFrame) -> DataFrame:
                         F.count("*").over(Window.partitionBy(*SAMPLE_KEY)).alias("files_total"))
 
 
+# Bin size for the progress sweep: a group holds one sample's changes on one
+# stretch of this many bases, whatever the number of files.
+PROGRESS_BIN = 10_000
+
+_CROSSING_SCHEMA = "run_id string, barcode string, step long, crossed long"
+
+
+def _crossings(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one (sample, contig, bin) group: how many positions first reach the threshold at each step.
+
+    Rows hold the file step (``step``), position (``pos``) and depth change
+    (``delta``) of every file, plus the group's ``stop`` (last position) and
+    ``threshold``.  Positions are swept in order while a Fenwick tree keeps each
+    step's depth; after the changes at a position, the stretch up to the next
+    change has constant per-step depths, and its first crossing step is the
+    least f whose prefix sum reaches the threshold (found in O(log files)).
+    """
+    steps = int(pdf["files_total"].iloc[0])
+    threshold = int(pdf["threshold"].iloc[0])
+    stop = int(pdf["stop"].iloc[0])
+    tree = [0] * (steps + 1)
+    total = 0
+    top = 1 << steps.bit_length()
+    crossed: dict[int, int] = {}
+    pdf = pdf.sort_values("pos", kind="stable")
+    pos = pdf["pos"].to_numpy()
+    step = pdf["step"].to_numpy()
+    delta = pdf["delta"].to_numpy()
+    n = len(pos)
+    i = 0
+    while i < n:
+        here = int(pos[i])
+        while i < n and pos[i] == here:
+            j = int(step[i])
+            d = int(delta[i])
+            total += d
+            while j <= steps:
+                tree[j] += d
+                j += j & (-j)
+            i += 1
+        end = int(pos[i]) - 1 if i < n else stop
+        if end >= here and total >= threshold:
+            # Least f with prefix(f) >= threshold: descend the tree.
+            at, acc, bit = 0, 0, top
+            while bit:
+                nxt = at + bit
+                if nxt <= steps and acc + tree[nxt] < threshold:
+                    at, acc = nxt, acc + tree[nxt]
+                bit >>= 1
+            crossed[at + 1] = crossed.get(at + 1, 0) + end - here + 1
+    first = pdf.iloc[0]
+    return pd.DataFrame({
+        "run_id": pd.Series([str(first["run_id"])] * len(crossed), dtype="object"),
+        "barcode": pd.Series([str(first["barcode"])] * len(crossed), dtype="object"),
+        "step": pd.Series(list(crossed.keys()), dtype="int64"),
+        "crossed": pd.Series(list(crossed.values()), dtype="int64"),
+    })
+
+
 def coverage_progress(alignments: DataFrame, run_files: DataFrame, sample_ctgs: DataFrame, runs: DataFrame,
-                      bin_size: int = DEFAULTS.bin_size) -> DataFrame:
+                      bin_size: int = PROGRESS_BIN) -> DataFrame:
     """Mean depth and breadth of each sample after each of its files, in arrival order.
 
-    Depth changes are summed per file, then each file's changes are counted
-    toward its own step and every later step of the sample, and a running sum
-    per (sample, step, contig, bin) gives the depth after that step.  Work is
-    proportional to depth breakpoints times files per sample; no per-base
-    table is built.
+    Depth after step f is the sum of the depth of files 1..f.  The depth sum
+    per step is additive, so each file's covered bases are summed once and
+    accumulated over steps.  Breadth needs, for every position, the first step
+    at which its depth reaches the threshold; that is found per (sample,
+    contig, bin) by a sweep over the files' depth changes (see
+    :func:`_crossings`), so the work grows with depth changes times the log of
+    the file count, not with their product.  No per-base table is built.
     """
     order = file_order(alignments, run_files)
     ev = depth_events(alignments, bin_size, keys=(*SAMPLE_KEY, "source_file"))
     lengths = sample_ctgs.select(*SAMPLE_KEY, "contig", "length")
     ev = ev.join(lengths, [*SAMPLE_KEY, "contig"]).filter(F.col("pos") <= F.col("length"))
-    ev = ev.join(order.select(*SAMPLE_KEY, "source_file", "files_so_far", "files_total"),
+    ev = ev.join(order.select(*SAMPLE_KEY, "source_file", F.col("files_so_far").alias("step"), "files_total"),
                  [*SAMPLE_KEY, "source_file"])
-    steps = ev.select(*SAMPLE_KEY, "contig", "bin", "pos", "delta", "length",
-                      F.explode(F.sequence(F.col("files_so_far"), F.col("files_total"))).alias("step"))
-    # Changes of different files at one position are not summed first: a range
-    # frame gives tied positions the same running sum, and the zero-width
-    # pieces between ties are dropped, which saves a shuffle of the replicated rows.
-    w = Window.partitionBy(*SAMPLE_KEY, "step", "contig", "bin").orderBy("pos")
-    bin_end = F.least((F.col("bin") + 1) * bin_size, F.col("length"))
-    pieces = steps.select(
-        *SAMPLE_KEY, "step", "pos",
-        F.least(F.coalesce(F.lead("pos").over(w) - 1, bin_end), bin_end).alias("stop"),
-        F.sum("delta").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("depth"),
-    ).filter((F.col("depth") > 0) & (F.col("stop") >= F.col("pos")))
-    pieces = with_settings(pieces, runs)
-    width = F.col("stop") - F.col("pos") + 1
-    per_step = pieces.groupBy(*SAMPLE_KEY, "step").agg(
-        F.sum(F.col("depth") * width).cast("long").alias("depth_sum"),
-        F.sum(F.when((F.col("depth") >= F.col("threshold")), width).otherwise(0)).cast("long").alias("at_pos"))
+    stop = F.least((F.col("bin") + 1) * bin_size, F.col("length"))
+    ev = with_settings(ev, runs).withColumn("stop", stop)
+
+    # Covered bases each file adds: for a bin, the sum over positions of the
+    # running depth is sum(-delta * pos) plus the depth left open at the bin's
+    # end times (stop + 1).
+    per_bin = ev.groupBy(*SAMPLE_KEY, "step", "contig", "bin").agg(
+        F.sum(-F.col("delta") * F.col("pos")).alias("_a"), F.sum("delta").alias("_open"), F.max("stop").alias("_stop"))
+    added = per_bin.groupBy(*SAMPLE_KEY, "step").agg(
+        F.sum(F.col("_a") + F.col("_open") * (F.col("_stop") + 1)).cast("long").alias("added"))
+
+    sweep = ev.filter(F.col("threshold") > 0).select(
+        *SAMPLE_KEY, "contig", "bin", "step", "pos", "delta", "files_total", "threshold", "stop")
+    crossed = (sweep.groupBy(*SAMPLE_KEY, "contig", "bin").applyInPandas(_crossings, _CROSSING_SCHEMA)
+               .groupBy(*SAMPLE_KEY, "step").agg(F.sum("crossed").alias("crossed")))
+
     genome = sample_ctgs.groupBy(*SAMPLE_KEY).agg(F.sum("length").cast("long").alias("genome_length"))
-    out = (order.join(per_step.withColumnRenamed("step", "files_so_far"), [*SAMPLE_KEY, "files_so_far"], "left")
-           .join(genome, list(SAMPLE_KEY), "left"))
-    out = with_settings(out, runs)
-    at = F.when(F.col("threshold") <= 0, F.col("genome_length")).otherwise(F.coalesce("at_pos", F.lit(0)))
+    steps = (order.join(added.withColumnRenamed("step", "files_so_far"), [*SAMPLE_KEY, "files_so_far"], "left")
+             .join(crossed.withColumnRenamed("step", "files_so_far"), [*SAMPLE_KEY, "files_so_far"], "left"))
+    upto = Window.partitionBy(*SAMPLE_KEY).orderBy("files_so_far").rowsBetween(Window.unboundedPreceding,
+                                                                                 Window.currentRow)
+    steps = steps.select(
+        *SAMPLE_KEY, "source_file", "arrived_at", "files_so_far",
+        F.sum(F.coalesce("added", F.lit(0))).over(upto).alias("depth_sum"),
+        F.sum(F.coalesce("crossed", F.lit(0))).over(upto).alias("at_pos"))
+    out = with_settings(steps.join(genome, list(SAMPLE_KEY), "left"), runs)
+    at = F.when(F.col("threshold") <= 0, F.col("genome_length")).otherwise(F.col("at_pos"))
     return out.select(
         *SAMPLE_KEY, "source_file", "arrived_at", "files_so_far",
-        round_ratio_half_up(F.coalesce("depth_sum", F.lit(0)), F.col("genome_length")).alias("mean_coverage"),
+        round_ratio_half_up(F.col("depth_sum"), F.col("genome_length")).alias("mean_coverage"),
         percent_half_up(at, F.col("genome_length")).alias("percent_over_threshold"),
     )
 

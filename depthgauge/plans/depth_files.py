@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from depthgauge.operators import depth_files as dfo
 from depthgauge.operators import summary as sm
-from depthgauge.operators import tracks as tr
 from depthgauge.operators.stats import with_settings
 from depthgauge.plans.context import Context
 from depthgauge.session import work_dir

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from depthgauge.operators import mapping as mp
 from depthgauge.operators import reads as rd
@@ -37,7 +36,7 @@ def mapped_reads(ctx: Context) -> DataFrame:
     """Alignment rows for every matched read of runs kept as reads."""
     reads = ctx.matched_reads.join(ctx.sample_refs, ["run_id", "barcode"], "left").select(
         "run_id", "barcode", "ref_id", "path", "record_no", "read_id", "seq")
-    kmers = mp.genome_kmers(ctx.t.genome_lines)
+    kmers = mp.genome_kmers(ctx.t.genome_lines).cache()
     return mp.map_reads(reads, kmers, ctx.contigs.select("fasta_path", "contig", "length"))
 
 

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthgauge.operators import summary as sm
 from depthgauge.operators import tracks as tr
 from depthgauge.operators.depth import SAMPLE_KEY, dense_depth
 from depthgauge.plans.context import Context

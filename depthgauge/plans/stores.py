@@ -75,11 +75,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
 def coverage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean depth and breadth of each sample after each arriving alignment file."""
     ctx = Context(spark, data_dir)
-    return pg.coverage_progress(ctx.t.alignments, ctx.t.run_files, ctx.depth.contigs, ctx.t.seq_runs, ctx.bin_size)
+    return pg.coverage_progress(ctx.t.alignments, ctx.t.run_files, ctx.depth.contigs, ctx.t.seq_runs)
 
 
 def time_to_qc_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each sample first reached 90 percent breadth, and after how many files."""
     ctx = Context(spark, data_dir)
-    prog = pg.coverage_progress(ctx.t.alignments, ctx.t.run_files, ctx.depth.contigs, ctx.t.seq_runs, ctx.bin_size)
+    prog = pg.coverage_progress(ctx.t.alignments, ctx.t.run_files, ctx.depth.contigs, ctx.t.seq_runs)
     return pg.time_to_qc_pass(prog, ctx.t.seq_runs)
