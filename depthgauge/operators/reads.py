@@ -98,8 +98,11 @@ def duplicate_input_files(records: DataFrame) -> DataFrame:
     w = Window.partitionBy("records", "_h1", "_h2")
     grouped = prints.withColumn("original", F.min("path").over(w)).filter(F.col("path") != F.col("original"))
     cand = grouped.select("path", "original", "records")
-    mine = records.select("path", "record_no", F.struct("header", "seq", "qual").alias("_mine"))
-    theirs = records.select(F.col("path").alias("original"), "record_no", F.struct("header", "seq", "qual").alias("_theirs"))
+    # Only records of candidate copies and of their originals take part in the check.
+    mine = records.join(cand.select("path"), "path", "left_semi").select(
+        "path", "record_no", F.struct("header", "seq", "qual").alias("_mine"))
+    theirs = records.join(cand.select(F.col("original").alias("path")).distinct(), "path", "left_semi").select(
+        F.col("path").alias("original"), "record_no", F.struct("header", "seq", "qual").alias("_theirs"))
     checked = (cand.join(mine, "path").join(theirs, ["original", "record_no"])
                .groupBy("path", "original", "records")
                .agg(F.sum(F.when(F.col("_mine") == F.col("_theirs"), 1).otherwise(0)).alias("_same")))
