@@ -87,8 +87,17 @@ class QcState:
     ``ledger/batch_id=N`` the (run_id, barcode, path) of every consumed file.
     A batch always overwrites its own partitions, so replaying it changes
     nothing; totals are sums over batches, so batch boundaries do not matter.
+
+    :meth:`compact` folds all batches up to N into one snapshot and records N
+    in a small manifest, written after the snapshot; readers then take the
+    latest snapshot plus the batches after it, so the cost of a refresh stays
+    bounded as a run goes on.  Nothing is deleted.
     """
 
+    EVENT_SCHEMA = "run_id string, barcode string, contig string, bin long, pos long, delta long"
+    SAMPLE_SCHEMA = "run_id string, barcode string, ref_id string"
+    LEDGER_SCHEMA = "run_id string, barcode string, path string, batch_id long"
+
     def __init__(self, spark: SparkSession, path: str, bin_size: int = DEFAULTS.bin_size):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -98,17 +107,31 @@ class QcState:
         (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{self.path}/{name}"))
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, path: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.parquet(f"{self.path}/{name}")
+            return self.spark.read.parquet(path)
         except Exception as exc:  # nothing written yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def compacted_upto(self) -> int | None:
+        """Greatest batch id folded into a snapshot, or None."""
+        manifest = self._read(f"{self.path}/manifest", "upto long")
+        return manifest.agg(F.max("upto")).first()[0]
+
+    def _current(self, name: str, schema: str) -> DataFrame:
+        """Rows of the latest snapshot plus those of later batches (batch_id kept where it exists)."""
+        upto = self.compacted_upto()
+        batches = self._read(f"{self.path}/{name}", schema + ", batch_id long")
+        if upto is None:
+            return batches
+        snap = self._read(f"{self.path}/snapshot/upto={upto}/{name}", schema + ", batch_id long")
+        return snap.unionByName(batches.filter(F.col("batch_id") > upto))
+
     def ledger(self) -> DataFrame:
         """Consumed files: run_id, barcode, path, batch_id."""
-        return self._read("ledger", "run_id string, barcode string, path string, batch_id long")
+        return self._current("ledger", "run_id string, barcode string, path string")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Fold a batch of alignment rows in, skipping files an earlier batch already consumed."""
@@ -124,15 +147,29 @@ class QcState:
             fresh.unpersist()
 
     def events(self) -> DataFrame:
-        ev = self._read("events", "run_id string, barcode string, contig string, bin long, pos long, delta long, "
-                                  "batch_id long")
+        ev = self._current("events", self.EVENT_SCHEMA)
         return ev.groupBy(*SAMPLE_KEY, "contig", "bin", "pos").agg(F.sum("delta").alias("delta")).filter(
             F.col("delta") != 0)
 
     def samples(self) -> DataFrame:
-        s = self._read("samples", "run_id string, barcode string, ref_id string, batch_id long")
+        s = self._current("samples", self.SAMPLE_SCHEMA)
         return s.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id"))
 
+    def compact(self, upto: int) -> None:
+        """Fold every batch up to ``upto`` into one snapshot, then record it in the manifest."""
+        target = f"{self.path}/snapshot/upto={upto}"
+        keep = F.col("batch_id") <= upto
+        ev = self._current("events", self.EVENT_SCHEMA).filter(keep)
+        (ev.groupBy(*SAMPLE_KEY, "contig", "bin", "pos").agg(F.sum("delta").alias("delta"))
+         .filter(F.col("delta") != 0).withColumn("batch_id", F.lit(upto).cast("long"))
+         .write.mode("overwrite").parquet(f"{target}/events"))
+        sm = self._current("samples", self.SAMPLE_SCHEMA).filter(keep)
+        (sm.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id")).withColumn("batch_id", F.lit(upto).cast("long"))
+         .write.mode("overwrite").parquet(f"{target}/samples"))
+        self._current("ledger", "run_id string, barcode string, path string").filter(keep).write.mode(
+            "overwrite").parquet(f"{target}/ledger")
+        self.spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.path}/manifest")
+
     def segments(self) -> DataFrame:
         return segments_from_events(self.events(), self.bin_size)
 

@@ -37,13 +37,15 @@ class Reference:
 
 class _Monitor:
     def __init__(self, spark: SparkSession, incoming: str, work: str, ref: Reference,
-                 files_per_trigger: int = 1, bin_size: int = DEFAULTS.bin_size, refresh: bool = True):
+                 files_per_trigger: int = 1, bin_size: int = DEFAULTS.bin_size, refresh: bool = True,
+                 compact_every: int = 100):
         self.spark = spark
         self.incoming = incoming
         self.work = work.rstrip("/")
         self.ref = ref
         self.files_per_trigger = files_per_trigger
         self.refresh = refresh
+        self.compact_every = compact_every
         self.state = QcState(spark, f"{self.work}/state", bin_size)
 
     @property
@@ -68,6 +70,8 @@ class _Monitor:
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         self.state.add(self._alignments(batch), batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.state.compact(batch_id)
         if self.refresh:
             self.publish()
 
