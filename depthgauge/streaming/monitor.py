@@ -152,3 +152,23 @@ def run_waves(waves: list[Callable[[], None]], start: Callable[[], StreamingQuer
     for deliver in waves:
         deliver()
         start().awaitTermination()
+
+
+def watch_run(monitor: _Monitor, finished: Callable[[], bool], poll_seconds: float = 60.0,
+              processing_time: str = "60 seconds") -> DataFrame:
+    """Keep ``monitor`` running until ``finished()`` reports the run's end marker, then drain and publish.
+
+    ``finished`` is typically a look at :func:`depthgauge.operators.runs.run_completion_status`
+    over a fresh listing of the run folder.  Files that arrive together with the
+    marker are still consumed by the final drain, which runs on the same
+    checkpoint, so none is missed and none is counted twice.
+    """
+    import time
+
+    query = monitor.start(processing_time=processing_time)
+    try:
+        while not finished():
+            time.sleep(poll_seconds)
+    finally:
+        query.stop()
+    return monitor.drain()
