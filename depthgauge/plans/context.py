@@ -29,7 +29,9 @@ def genome_contigs(spark: SparkSession, genome_lines: DataFrame, key: str) -> Da
 
     The table has one row per contig, so it is small however large the genomes
     are; caching it spares every query the shuffles of the FASTA scan.  A lost
-    cached block is recomputed from its lineage.
+    cached block is recomputed from its lineage.  The cache is keyed by the
+    session and the data folder: a genome library replaced in place during a
+    session needs a new folder name (or a new session) to be read again.
     """
     cache_key = (spark.sparkContext.applicationId, key)
     if cache_key not in _GENOME_CACHE:
