@@ -13,6 +13,7 @@ from depthgauge.operators.sheets import SheetChecks
 from depthgauge.operators.stats import contig_histogram, run_settings, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
 from depthgauge.operators import reads as reads_ops
+from depthgauge.operators.mapping import genome_kmers
 from depthgauge.operators import runs as runs_ops
 from depthgauge.operators import tracks
 from depthgauge.sources.run_files import scan_run_files
@@ -39,8 +40,25 @@ def genome_contigs(spark: SparkSession, genome_lines: DataFrame, key: str) -> Da
     return _GENOME_CACHE[cache_key]
 
 
+_CONTEXTS: dict[tuple[str, str], "Context"] = {}
+
+
 class Context:
-    """Lazily built tables shared by the plans of one data folder."""
+    """Lazily built tables shared by the plans of one data folder.
+
+    :meth:`of` returns one shared instance per session and folder, so plans
+    built for different queries reuse the same lazy DataFrames instead of
+    rebuilding them (building a plan costs a round trip to the JVM per
+    expression).  A job that swaps a table for a materialized copy makes its
+    own instance with ``Context(...)``.
+    """
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "Context":
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+        if key not in _CONTEXTS:
+            _CONTEXTS[key] = cls(spark, data_dir)
+        return _CONTEXTS[key]
 
     def __init__(self, spark: SparkSession, data_dir: str, bin_size: int = DEFAULTS.bin_size):
         self.spark = spark
@@ -139,5 +157,10 @@ class Context:
         return self.workflow.join(refs, ["run_id", "sheet_ord"]).groupBy("run_id", "barcode").agg(
             F.min("ref_id").alias("ref_id"))
 
+    @cached_property
+    def kmers(self) -> DataFrame:
+        """Every 15-mer of the genome library with its position, cached: the seed table of read mapping."""
+        return genome_kmers(self.t.genome_lines).cache()
+
     def runs_with(self, column: str) -> DataFrame:
         return self.t.seq_runs.filter(F.col(column).isNotNull())

@@ -15,19 +15,19 @@ from depthgauge.sources import sinks
 
 def scan_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth rows of '.depth' files with run and barcode taken from the path."""
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     return dfo.scan_depth(ctx.t.seq_runs, ctx.t.depth_files).drop("path")
 
 
 def depth_file_mean_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean depth and breadth per sample straight from kept depth files."""
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     return dfo.depth_file_stats(dfo.scan_depth(ctx.t.seq_runs, ctx.t.depth_files), ctx.t.seq_runs)
 
 
 def stack_sample_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sample statistics from alignments and from depth files in one table."""
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     files = dfo.depth_file_stats(dfo.scan_depth(ctx.t.seq_runs, ctx.t.depth_files), ctx.t.seq_runs)
     return sm.stack_sample_stats({"alignments": ctx.stats, "depth_files": files})
 
@@ -64,7 +64,7 @@ def qc_report_from_depth_files(spark: SparkSession, data_dir: str, out_dir: str
     ``out_dir`` (a fresh folder in the shared checkpoint folder by default) and
     returns the all-samples table read back from its Parquet output.
     """
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     scanned = dfo.scan_depth(ctx.t.seq_runs, ctx.t.depth_files)
     stats = dfo.depth_file_stats(scanned, ctx.t.seq_runs, per_file=True)
     scope = scanned.select("run_id").distinct()

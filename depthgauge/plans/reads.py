@@ -14,40 +14,39 @@ from depthgauge.plans.context import Context
 
 def scan_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
     """FASTQ records as typed reads with a validity flag and start time."""
-    return Context(spark, data_dir).typed_reads
+    return Context.of(spark, data_dir).typed_reads
 
 
 def sample_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads, bases, longest read and N50 per matched sample."""
-    return rd.sample_yield(Context(spark, data_dir).matched_reads)
+    return rd.sample_yield(Context.of(spark, data_dir).matched_reads)
 
 
 def read_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read-length quartiles per matched sample."""
-    return rd.read_length_quantiles(Context(spark, data_dir).matched_reads, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return rd.read_length_quantiles(Context.of(spark, data_dir).matched_reads, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
 def duplicate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """FASTQ files that repeat another file's records under another name."""
-    return rd.duplicate_input_files(Context(spark, data_dir).t.reads)
+    return rd.duplicate_input_files(Context.of(spark, data_dir).t.reads)
 
 
 def mapped_reads(ctx: Context) -> DataFrame:
     """Alignment rows for every matched read of runs kept as reads."""
     reads = ctx.matched_reads.join(ctx.sample_refs, ["run_id", "barcode"], "left").select(
         "run_id", "barcode", "ref_id", "path", "record_no", "read_id", "seq")
-    kmers = mp.genome_kmers(ctx.t.genome_lines).cache()
-    return mp.map_reads(reads, kmers, ctx.contigs.select("fasta_path", "contig", "length"))
+    return mp.map_reads(reads, ctx.kmers, ctx.contigs.select("fasta_path", "contig", "length"))
 
 
 def map_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each matched FASTQ read on its sample's genome (either strand) as alignment rows."""
-    return mapped_reads(Context(spark, data_dir))
+    return mapped_reads(Context.of(spark, data_dir))
 
 
 def qc_report_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage QC per sample of runs kept as reads: map, count depth, join the sheet, give a verdict."""
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     aln = mapped_reads(ctx)
     model = DepthModel(aln, ctx.contigs, ctx.bin_size)
     stats = sample_stats(contig_histogram(model.pieces), ctx.t.seq_runs)

@@ -15,7 +15,7 @@ from depthgauge.sources import sinks
 
 def alignment_store_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load alignments into a per-sample store in genome-coordinate order; returns the stored rows."""
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     path = out_dir or work_dir(spark, "alignment_store")
     so.write_alignment_store(so.sort_alignments(ctx.t.alignments, ctx.contigs), path)
     return spark.read.parquet(path).select(
@@ -29,7 +29,7 @@ def merge_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The store first holds the rows of files the run's ledger records; the
     rows of all other files are then appended, without deduplication.
     """
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     path = (out_dir or work_dir(spark, "merged_store")).rstrip("/")
     ledger = ctx.t.processed_files
     consumed = ledger.select("run_id", F.col("path").alias("source_file")).distinct()
@@ -44,7 +44,7 @@ def merge_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def depth_store_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write per-base depth of every sample as TSV partitioned by run and barcode; returns the rows with contig_ord."""
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     ords = ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord")
     dense = dense_depth(ctx.depth.pieces, keep_bin=True).join(ords, [*SAMPLE_KEY, "contig"])
     sinks.write_depth(dense, out_dir or work_dir(spark, "depth_store"))
@@ -58,7 +58,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
     the run's remaining alignment files are then consumed as batch 1, which
     appends them to the ledger, and the QC tables are rewritten.
     """
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     path = (out_dir or work_dir(spark, "resume")).rstrip("/")
     ledger = ctx.t.processed_files
     stopped = ledger.select("run_id").distinct().join(ctx.alignment_runs, "run_id", "left_semi")
@@ -74,12 +74,12 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def coverage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean depth and breadth of each sample after each arriving alignment file."""
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     return pg.coverage_progress(ctx.t.alignments, ctx.t.run_files, ctx.depth.contigs, ctx.t.seq_runs)
 
 
 def time_to_qc_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each sample first reached 90 percent breadth, and after how many files."""
-    ctx = Context(spark, data_dir)
+    ctx = Context.of(spark, data_dir)
     prog = pg.coverage_progress(ctx.t.alignments, ctx.t.run_files, ctx.depth.contigs, ctx.t.seq_runs)
     return pg.time_to_qc_pass(prog, ctx.t.seq_runs)

@@ -65,15 +65,16 @@ def test_listing_a_run_folder(spark, scratch):
 
     base = os.path.join(scratch, "run1", "exp", "flow")
     os.makedirs(os.path.join(base, "fastq_pass", "barcode01"))
+    record = "@r\nACGT\n+\n!!!!\n"
     with open(os.path.join(base, "fastq_pass", "barcode01", "a.fastq"), "w") as fh:
-        fh.write("@r\nACGT\n+\n!!!!\n")
+        fh.write(record)
     with open(os.path.join(base, "sequencing_summary_x.txt"), "w") as fh:
         fh.write("done\n")
     open(os.path.join(base, "final_summary_x.txt"), "w").close()  # empty file
     listed = list_files(spark, [os.path.join(scratch, "run1")])
     runs = spark.createDataFrame([Row(run_id="R", run_root=os.path.join(scratch, "run1"))])
     cat = {os.path.basename(r.path): r for r in scan_run_files(runs, listed).collect()}
-    assert cat["a.fastq"].folder == "barcode01" and cat["a.fastq"].length == 19
+    assert cat["a.fastq"].folder == "barcode01" and cat["a.fastq"].length == len(record)
     assert cat["a.fastq"].base_dir == base
     assert cat["sequencing_summary_x.txt"].base_dir is None
     # The binary-file source leaves out empty files; the listing reflects that.
