@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode every task runs in the driver's JVM; the 1 GB default is too small.
+        conf["spark.driver.memory"] = "4g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
