@@ -19,6 +19,7 @@ def aln(barcode, contig, flag, pos, cigar, copies=1):
 
 @pytest.fixture(scope="module")
 def golden(spark, tmp_path_factory):
+    # A made-up run: two tiny contigs, three samples and a three-line region file.
     folder = str(tmp_path_factory.mktemp("golden"))
     rows = (aln("NB01", "zeta", 0, 1, "10M") + aln("NB01", "zeta", 16, 6, "2S3M2D3M1I2M")
             + aln("NB01", "zeta", 2048, 14, "5H2=1X2N2M") + aln("NB01", "zeta", 256, 1, "20M")

@@ -12,6 +12,7 @@ from tests.tables import T0, fasta_lines, sheet_lines, write_tables
 def sheets(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("sheets"))
     genome = fasta_lines("/refs/a.fa", [("a", "ACGT" * 5)])
+    # Sample sheets made up for the test, with the messy cells real sheets contain.
     return write_tables(
         spark, folder,
         seq_runs=[
