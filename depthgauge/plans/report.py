@@ -70,8 +70,13 @@ class QcReport:
         dense = dense_depth(ctx.depth.pieces, keep_bin=True)
         sinks.write_depth(dense.join(ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord"),
                                      [*SAMPLE_KEY, "contig"]), f"{self.out}/depth")
-        sinks.publish_tables(self.tables(), self.out, report_date=self.report_date)
-        return self.spark.read.parquet(f"{self.out}/all_samples")
+        tables = self.tables()
+        sinks.publish_tables({"all_samples": tables.pop("all_samples")}, self.out, report_date=self.report_date)
+        published = self.spark.read.parquet(f"{self.out}/all_samples")
+        # Failing samples come from the written table rather than a second computation.
+        tables["failing_samples"] = published.drop("report_date").filter(~F.col("passes"))
+        sinks.publish_tables(tables, self.out, report_date=self.report_date)
+        return published
 
     def row_counts(self) -> DataFrame:
         """Rows per published table and run (0 for a run without a region file)."""
