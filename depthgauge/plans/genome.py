@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depthgauge.operators import amplicons as amp
 from depthgauge.operators import tracks as tr
-from depthgauge.operators.depth import SAMPLE_KEY
+from depthgauge.config import DEFAULTS
+from depthgauge.operators.depth import SAMPLE_KEY, stride_positions
 from depthgauge.plans.context import Context
 from depthgauge.sources import fasta
 
@@ -44,9 +45,8 @@ def cap_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-base depth at every tenth position of each contig."""
-    from depthgauge.operators.depth import stride_positions
     ctx = Context.of(spark, data_dir)
-    return stride_positions(ctx.depth.pieces, 10)
+    return stride_positions(ctx.depth.pieces, DEFAULTS.stride)
 
 
 def coverage_track(spark: SparkSession, data_dir: str) -> DataFrame:
