@@ -15,7 +15,9 @@ PLAN_MODULES = ["coverage", "genome", "runs", "reads", "depth_files", "stores",
 SKIP = {"stream_depth", "stream_reads", "live_alignment_monitor"}
 ODD_SUBSET = ["base_depth", "dense_depth", "qc_summary_from_alignments", "sample_summary", "scan_sample_sheets",
               "sheet_violations", "workflow_table", "scan_fasta", "coverage_track", "region_track",
-              "amplicon_coverage", "low_coverage_intervals", "duplicate_input_files", "coverage_progress"]
+              "amplicon_coverage", "low_coverage_intervals", "duplicate_input_files", "coverage_progress",
+              "alignment_store_build", "resume_after_stop", "qc_report_from_depth_files", "sample_yield",
+              "depth_uniformity"]
 
 
 def plan(name: str):
