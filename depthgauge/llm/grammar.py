@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depthgauge.llm.frames import id_and_text, own_id, text_blocks
+from depthgauge.llm.frames import id_and_text, own_id, text_blocks, write_parquet
 from depthgauge.llm.tokens import word_tokenizer
 from depthgauge.llm.words import ragged
 
@@ -137,8 +137,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if held:
             yield close()
 
-    (id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(shards, SHARDS).write.parquet(path))
+    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    write_parquet(ordered.mapInArrow(shards, SHARDS), path)
 
 
 SHARD_TYPES = pa.schema([("task", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),

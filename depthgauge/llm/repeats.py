@@ -194,8 +194,8 @@ def repeated_ranges(docs: DataFrame, judge: Callable[[pa.Table], tuple[pa.Array,
             merged = [merge_ranges(rows) for rows in batch.column("ranges").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(merged, RANGE_TYPE)], names=[*keys, "removed"])
 
-    return (ranges.groupBy(*keys).agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
-            .mapInArrow(merge, f"doc_id long, text_key long, removed {RANGES}"))
+    merged = ranges.groupBy(*keys).agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    return stored(merged.mapInArrow(merge, f"doc_id long, text_key long, removed {RANGES}"), "ranges")
 
 
 RUN_TYPES = {x.split()[0]: {"long": np.int64, "int": np.int32}[x.split()[1]] for x in RUNS.split(", ")}
