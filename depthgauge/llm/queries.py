@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthgauge.llm.byte_bpe import decode_ids, encode_texts
+from depthgauge.llm.embedding_dedup import link_embeddings
 from depthgauge.llm.frames import table
 from depthgauge.llm.grammar import read_token_files, write_token_files
+from depthgauge.llm.near_duplicates import near_duplicates
+from depthgauge.llm.nearest_neighbours import nearest_neighbours
 from depthgauge.llm.packing import pack_documents
 from depthgauge.llm.personal_data import personal_spans
 from depthgauge.llm.suffix_dedup import find_repeated_bytes
@@ -74,3 +77,19 @@ def byte_level_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and components of documents that share four fifths of their five-word n-grams."""
+    return near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and components of embeddings of one label with a cosine of at least 0.93."""
+    return link_embeddings(table(spark, sf_dir, "embeddings"))

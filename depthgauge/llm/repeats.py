@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthgauge.llm.frames import NO_ID, id_and_text, stored, text_blocks
+from depthgauge.llm.frames import NO_ID, discard, id_and_text, stored, text_blocks
 from depthgauge.llm.words import grams_hash, prefix_hash, range_hash, word_spans
 
 RUNS = "anchor long, content long, doc_id long, text_key long, first int, windows int, weight int"
@@ -38,36 +38,58 @@ def sliding_min(x: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(x[:n], x[size - step:size - step + n])
 
 
-def join_ranks(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of pairs of numbers, and the order that sorts them; equal pairs keep their order."""
-    n = len(left)
-    bits = max(n, int(left.max()) + 1, int(right.max()) + 1).bit_length()
-    if 3 * bits <= 64:  # pair and position fit one number, which sorts several times faster
-        b = np.uint64(bits)
-        keys = (left.astype(np.uint64) << b | right.astype(np.uint64)) << b | np.arange(n, dtype=np.uint64)
-        keys.sort()
-        order, keys = (keys & np.uint64((1 << bits) - 1)).astype(np.int64), keys >> b
-    else:
-        order = np.lexsort((right, left))
-        keys = np.stack([left[order], right[order]], 1)
-    new = keys[1:] != keys[:-1]
-    ranks = np.zeros(n, np.int64)
-    ranks[order[1:]] = np.cumsum(new if new.ndim == 1 else new.any(1))
-    return ranks, order
-
-
-def window_order(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorts the suffixes of ``symbols`` by their first ``length`` symbols, by prefix doubling.
-
-    Returns each suffix's rank (equal if and only if these symbols are) and the order.  Suffixes shorter than that get
+def suffix_ranks(symbols: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of all suffixes by their first ``length`` symbols, equal if and only if these are; by prefix multiplying.
+
+    A round sorts each suffix by the ranks of several stretches in a row, packed into one number with its position: few
+    suffixes have small ranks, so more stretches fit and fewer rounds are needed.  Suffixes shorter than ``length`` get
     ranks without meaning.
     """
-    ranks, order, known = symbols.astype(np.int64), np.arange(len(symbols)), 1
+    n, known = len(symbols), 1
+    ranks, place = symbols.astype(np.uint64), np.arange(n, dtype=np.uint64)
+    bits = np.uint64(max(1, (n - 1).bit_length()))
     while known < length:
-        shift = min(known, length - known)
-        ranks, order = join_ranks(ranks, np.append(ranks[shift:], np.zeros(min(shift, len(ranks)), np.int64)))
-        known += shift
-    return ranks, order
+        width = int(ranks.max()).bit_length() or 1
+        stretches = min((64 - int(bits)) // width, -(-length // known))
+        if stretches < 2:  # too many suffixes for one number
+            shifted = np.append(ranks[min(known, length - known):], np.zeros(min(known, length - known, n), np.uint64))[:n]
+            order = np.lexsort((shifted, ranks))
+            new = (ranks[order][1:] != ranks[order][:-1]) | (shifted[order][1:] != shifted[order][:-1])
+            known = min(2 * known, length)
+        else:
+            keys = ranks.copy()
+            for k in range(1, stretches):
+                shift = min(k * known, length - known)
+                keys <<= np.uint64(width)
+                keys[:max(0, n - shift)] |= ranks[shift:]
+            keys = keys << bits | place
+            keys.sort()
+            order, keys = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), keys >> bits
+            new = keys[1:] != keys[:-1]
+            known = min(stretches * known, length)
+        ranks = np.zeros(n, np.uint64)
+        ranks[order[1:]] = np.cumsum(new)
+    return ranks.astype(np.int64)
+
+
+def window_ranks(symbols: np.ndarray, length: int, edges: np.ndarray, size: int = 30_000) -> np.ndarray:
+    """``suffix_ranks`` for groups that begin at ``edges``: ranks grow from group to group, and are told apart within each.
+
+    Groups are sorted some ``size`` symbols at a time, which stay in the processor's cache.
+    """
+    ranks, start, base = np.zeros(len(symbols), np.int64), 0, 0
+    edges = np.append(edges[edges > 0], len(symbols))
+    while start < len(symbols):
+        stop = int(edges[max(np.searchsorted(edges, start + size, "right") - 1, np.searchsorted(edges, start, "right"))])
+        ranks[start:stop] = base + suffix_ranks(symbols[start:stop], length)
+        start, base = stop, int(ranks[start:stop].max()) + 1
+    return ranks
+
+
+def anchor_edges(table: pa.Table, sizes: np.ndarray) -> np.ndarray:
+    """Where the strings of each anchor begin, if all stand end to end with these sizes."""
+    anchors = table["anchor"].to_numpy()
+    return (np.cumsum(sizes) - sizes)[np.append(True, anchors[1:] != anchors[:-1])]
 
 
 def symbols_of(data: np.ndarray, offsets: np.ndarray, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -174,11 +196,13 @@ def repeated_ranges(docs: DataFrame, judge: Callable[[pa.Table], tuple[pa.Array,
     all_runs = stored(texts.mapInArrow(runs, RUNS), "runs")
     anchors = all_runs.groupBy("anchor").agg(repeated.alias("repeated")).where("repeated").select("anchor")
     copies = stored(all_runs.join(anchors, "anchor", "left_semi"), "copies")
+    discard(all_runs)
     variants = (copies.groupBy("anchor", "content")
                 .agg(F.min(F.struct(*keys, "first", "windows")).alias("one"), F.count("*").alias("copies"))
                 .groupBy(*[F.col(f"one.{k}").alias(k) for k in keys])
                 .agg(F.collect_list(F.struct("anchor", "content", "one.first", "one.windows", "copies")).alias("variants")))
-    found = (texts.join(variants, keys).select(*keys, "text", "variants").mapInArrow(strings, VARIANTS)
+    # Both joins with the texts shuffle whatever the size, so that cost grows evenly with the input.
+    found = (texts.join(variants.hint("merge"), keys).select(*keys, "text", "variants").mapInArrow(strings, VARIANTS)
              .repartition("anchor").sortWithinPartitions("anchor", *keys, "first").mapInArrow(compare, FOUND))
     copy, found = copies.alias("copy"), found.alias("found")
     full = F.array(F.struct(F.col("copy.first").alias("start"),
@@ -217,5 +241,5 @@ def with_removed(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every row of ``docs``, as the struct ``row``, with its ``text`` (missing: empty) and ranges ``removed`` (none: empty)."""
     own = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"),
                       F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"))
-    return (own.withColumn("text_key", F.xxhash64("text")).join(ranges, ["doc_id", "text_key"], "left")
+    return (own.withColumn("text_key", F.xxhash64("text")).join(ranges.hint("merge"), ["doc_id", "text_key"], "left")
             .select("row", "text", F.coalesce("removed", F.array().cast(RANGES)).alias("removed")))

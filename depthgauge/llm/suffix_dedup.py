@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from depthgauge.llm.repeats import marked_ranges, repeated_ranges, window_order, with_removed
+from depthgauge.llm.repeats import anchor_edges, marked_ranges, repeated_ranges, window_ranks, with_removed
 
 
 def previous_smaller(positions: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -60,8 +60,7 @@ def repeated_byte_ranges(docs: DataFrame, length: int = 200, keep_first: bool =
         rows = np.repeat(np.arange(len(sizes)), windows)
         offset = np.arange(len(rows)) - np.repeat(np.cumsum(windows) - windows, windows)
         at = offset + np.repeat(np.cumsum(sizes) - sizes, windows)
-        ranks, _ = window_order(data, length)
-        ranks = ranks[at]
+        ranks = window_ranks(data, length, anchor_edges(table, sizes))[at]
         if keep_first:
             marked = has_previous_factor(ranks, np.argsort(ranks, kind="stable"))
         else:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthgauge.llm.repeats import RANGES, marked_ranges, repeated_ranges, window_order, with_removed
+from depthgauge.llm.repeats import RANGES, anchor_edges, marked_ranges, repeated_ranges, window_ranks, with_removed
 
 
 def repeated_word_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -26,7 +26,7 @@ def repeated_word_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
         words = np.array([numbers.setdefault(w, len(numbers)) for s in packed for w in s])
         rows = np.repeat(np.arange(len(sizes)), windows)
         offset = np.arange(len(rows)) - np.repeat(np.cumsum(windows) - windows, windows)
-        ranks = window_order(words, length)[0][offset + np.repeat(np.cumsum(sizes) - sizes, windows)]
+        ranks = window_ranks(words, length, anchor_edges(table, sizes))[offset + np.repeat(np.cumsum(sizes) - sizes, windows)]
         doc = table["doc_id"].to_numpy()[rows]
         least = np.full(int(ranks.max()) + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, ranks, doc)
