@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from depthgauge.config import DEFAULTS, DEPTH_EXCLUDE_FLAGS
 from depthgauge.functions.cigar import cigar_blocks
 from depthgauge.functions.rounding import int_div
-from depthgauge.session import spread_for_cpu
 
 SAMPLE_KEY = ("run_id", "barcode")
 ALIGNMENT_COLUMNS = ("run_id", "barcode", "ref_id", "source_file", "read_id", "flag", "contig", "pos",
@@ -71,7 +70,7 @@ def depth_events(alignments: DataFrame, bin_size: int = DEFAULTS.bin_size,
     partial aggregation, so reads that start at the same place (amplicons)
     collapse before the shuffle.
     """
-    counted = spread_for_cpu(filter_alignments(alignments).select(*keys, "contig", "pos", "cigar"))
+    counted = filter_alignments(alignments).select(*keys, "contig", "pos", "cigar")
     blocks = counted.select(*keys, "contig", F.inline(cigar_blocks("pos", "cigar")))
     blocks = blocks.filter(F.col("hi") > F.col("lo"))
     first_bin = _bin_of(F.col("lo"), bin_size)
@@ -202,19 +201,15 @@ def genome_pieces(events: DataFrame, sample_ctgs: DataFrame, bin_size: int = DEF
 
 
 def dense_depth(pieces: DataFrame, keep_bin: bool = False) -> DataFrame:
-    """Per-base depth: run_id, barcode, contig, pos, depth for every genome position.
-
-    The expansion multiplies rows by the piece widths, so the pieces are first
-    spread over all cores when they arrive in fewer partitions.
-    """
+    """Per-base depth: run_id, barcode, contig, pos, depth for every genome position."""
     cols = [*SAMPLE_KEY, "contig"] + (["bin"] if keep_bin else [])
-    return spread_for_cpu(pieces).select(*cols, F.explode(F.sequence("start", "stop")).alias("pos"), "depth")
+    return pieces.select(*cols, F.explode(F.sequence("start", "stop")).alias("pos"), "depth")
 
 
 def stride_positions(pieces: DataFrame, stride: int) -> DataFrame:
     """Per-base depth at positions that are multiples of ``stride`` only, generated directly."""
     first = int_div(F.col("start") + (stride - 1), F.lit(stride)) * stride
-    return spread_for_cpu(pieces).filter(first <= F.col("stop")).select(
+    return pieces.filter(first <= F.col("stop")).select(
         *SAMPLE_KEY, "contig", F.explode(F.sequence(first, F.col("stop"), F.lit(stride).cast("long"))).alias("pos"),
         "depth")
 

@@ -4,7 +4,7 @@ This is a seed-and-cluster placement in the spirit of minimap2, not a
 base-level aligner:
 
 1. every k-mer of the genome (upper-cased, only A/C/G/T) with its position;
-2. every ``stride``-th k-mer of each read and of its reverse complement;
+2. every k-mer of each read and of its reverse complement;
 3. an equi-join of the two on (genome, k-mer) - no candidate is dropped;
 4. per read, strand and contig, hits ordered by diagonal (genome position
    minus read position) are cut into clusters wherever the diagonal jumps by
@@ -23,33 +23,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthgauge.config import FLAG_REVERSE, FLAG_UNMAPPED
-from depthgauge.session import sized_broadcast, spread_for_cpu
 from depthgauge.sources.fasta import sequence_lines
 
 K = 15
-STRIDE = 4
-MAX_BROADCAST_KMERS = 2_000_000
 
 
 def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
     """Every k-mer of every contig: fasta_path, contig, gpos (1-based start), kmer.
 
-    Each sequence line is extended with the first k-1 bases of the next two
-    lines so k-mers that cross a line break are kept.  Lines are numbered by a
+    Each sequence line is extended with the k-1 bases after it, over as many
+    lines as that takes, so k-mers that cross line breaks are kept.  Lines are numbered by a
     window per contig, which suits reference genomes of bacterial size and
     larger contigs split into files of their own.
     """
-    lines = sequence_lines(genome_lines)
+    lines = sequence_lines(genome_lines).filter(F.length("bases") > 0)
     w = Window.partitionBy("fasta_path", "contig_ord").orderBy("line_no")
     lines = lines.select(
         "fasta_path", "contig", "contig_ord", F.upper("bases").alias("bases"),
         F.coalesce(F.sum(F.length("bases")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("offset"),
-        F.concat(F.upper("bases"), F.coalesce(F.upper(F.lead("bases", 1).over(w)), F.lit("")),
-                 F.coalesce(F.upper(F.lead("bases", 2).over(w)), F.lit(""))).alias("text"),
+        F.upper(F.array_join(F.collect_list("bases").over(w.rowsBetween(0, k - 1)), "")).alias("text"),
     )
     starts = F.sequence(F.lit(1), F.length("bases"))
-    kmers = lines.filter(F.length("bases") > 0).select(
+    kmers = lines.select(
         "fasta_path", "contig", "offset", "text", F.explode(starts).alias("i"))
     out = kmers.select(
         "fasta_path", "contig", (F.col("offset") + F.col("i")).cast("long").alias("gpos"),
@@ -57,30 +53,28 @@ def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
     return out.filter((F.length("kmer") == k) & F.col("kmer").rlike("^[ACGT]+$"))
 
 
-def read_seeds(reads: DataFrame, k: int = K, stride: int = STRIDE) -> DataFrame:
+def read_seeds(reads: DataFrame, k: int = K) -> DataFrame:
     """Seeds of both strands: read key columns, strand (0 forward, 1 reverse), qpos (0-based), kmer, read_length.
 
-    Every ``stride``-th k-mer of the read and of its reverse complement is a
-    seed.  The genome side holds every k-mer, so any error-free read k-mer
-    finds its place; sampling only thins the read side, as minimizers would,
-    without hashing every position.
+    Every k-mer of the read and of its reverse complement is a seed, so any
+    error-free stretch of k bases finds its place on the genome.
     """
     seq = F.upper(F.col("seq"))
     rc = F.reverse(F.translate(seq, "ACGT", "TGCA"))
     keys = ["run_id", "barcode", "ref_id", "path", "record_no", "read_id", "read_length"]
-    both = spread_for_cpu(reads).select(
+    both = reads.select(
         "run_id", "barcode", "ref_id", "path", "record_no", "read_id", F.length("seq").alias("read_length"),
         F.explode(F.array(F.struct(F.lit(0).alias("strand"), seq.alias("text")),
                           F.struct(F.lit(1).alias("strand"), rc.alias("text")))).alias("s"),
     ).select(*keys, F.col("s.strand").alias("strand"), F.col("s.text").alias("text"))
     last = F.length("text") - k
     seeds = both.filter(last >= 0).select(
-        *keys, "strand", "text", F.explode(F.sequence(F.lit(0), last, F.lit(stride))).alias("qpos"))
+        *keys, "strand", "text", F.explode(F.sequence(F.lit(0), last)).alias("qpos"))
     seeds = seeds.select(*keys, "strand", "qpos", F.substring("text", F.col("qpos") + 1, k).alias("kmer"))
     return seeds.filter(F.col("kmer").rlike("^[ACGT]+$"))
 
 
-def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k: int = K, stride: int = STRIDE,
+def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k: int = K,
               max_gap: int = 50, min_hits: int = 3) -> DataFrame:
     """Alignment rows for reads placed on their sample's genome.
 
@@ -89,11 +83,8 @@ def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k:
     fasta_path, contig, length.  Returns rows shaped like the alignments table
     (source_file is the read file's path), one per read.
     """
-    seeds = read_seeds(reads, k, stride)
-    # The k-mer table grows with the genome library, not with the reads: broadcast
-    # it when a bounded count shows it is small, otherwise shuffle-join.
-    genome = sized_broadcast(kmers.withColumnRenamed("fasta_path", "ref_id"), MAX_BROADCAST_KMERS)
-    hits = seeds.join(genome, ["ref_id", "kmer"])
+    seeds = read_seeds(reads, k)
+    hits = seeds.join(kmers.withColumnRenamed("fasta_path", "ref_id"), ["ref_id", "kmer"])
     rkey = ["path", "record_no"]
     ckey = [*rkey, "strand", "contig"]
     wd = Window.partitionBy(*ckey).orderBy("diag", "qpos")

@@ -82,7 +82,7 @@ def missing_sheet_columns(columns: DataFrame, modes: DataFrame) -> DataFrame:
     joined = required.join(present, "run_id", "left").withColumn(
         "present_columns", F.coalesce("present_columns", F.array().cast("array<string>")))
     return joined.select("run_id", F.explode("required").alias("missing"), "present_columns").filter(
-        ~F.array_contains("present_columns", F.col("missing")))
+        ~F.coalesce(F.array_contains("present_columns", F.col("missing")), F.lit(False)))  # null: a blank header cell
 
 
 def sheet_violations(missing: DataFrame, invalid: DataFrame, duplicates: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -60,23 +61,18 @@ def sort_alignments(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
 
 def write_alignment_store(sorted_rows: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write the store partitioned by run and barcode; files are contiguous ranges of sort_ord."""
-    n = max(1, sorted_rows.sparkSession.sparkContext.defaultParallelism)
-    (sorted_rows.repartitionByRange(n, "run_id", "barcode", "sort_ord")
+    (sorted_rows.repartitionByRange("run_id", "barcode", "sort_ord")
      .sortWithinPartitions("run_id", "barcode", "sort_ord")
      .write.mode(mode).partitionBy("run_id", "barcode").parquet(path))
     return path
 
 
-def merge_counts(alignments: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per sample of runs with a ledger: stored_rows (files in the ledger), new_rows, total_rows."""
-    consumed = ledger.select("run_id", F.col("path").alias("source_file")).distinct().withColumn("_stored", F.lit(1))
-    a = alignments.join(ledger.select("run_id").distinct(), "run_id", "left_semi").join(
-        consumed, ["run_id", "source_file"], "left")
-    agg = a.groupBy(*SAMPLE_KEY).agg(
-        F.sum(F.when(F.col("_stored").isNotNull(), 1).otherwise(0)).cast("long").alias("stored_rows"),
-        F.sum(F.when(F.col("_stored").isNull(), 1).otherwise(0)).cast("long").alias("new_rows"),
-    )
-    return agg.withColumn("total_rows", F.col("stored_rows") + F.col("new_rows"))
+def merge_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per sample of a store read before and after an append: stored_rows, new_rows, total_rows."""
+    stored = before.groupBy(*SAMPLE_KEY).agg(F.count("*").alias("stored_rows"))
+    total = after.groupBy(*SAMPLE_KEY).agg(F.count("*").alias("total_rows"))
+    found = total.join(stored, list(SAMPLE_KEY), "left").withColumn("stored_rows", F.coalesce("stored_rows", F.lit(0).cast("long")))
+    return found.select(*SAMPLE_KEY, "stored_rows", (F.col("total_rows") - F.col("stored_rows")).alias("new_rows"), "total_rows")
 
 
 class QcState:
@@ -84,19 +80,22 @@ class QcState:
 
     ``events/batch_id=N`` holds the summed depth changes of the batch's
     alignment rows, ``samples/batch_id=N`` each sample's genome, and
-    ``ledger/batch_id=N`` the (run_id, barcode, path) of every consumed file.
+    ``ledger/batch_id=N`` the (run_id, barcode, path) of every consumed file with
+    its number of rows and a digest of them.
     A batch always overwrites its own partitions, so replaying it changes
     nothing; totals are sums over batches, so batch boundaries do not matter.
 
     :meth:`compact` folds all batches up to N into one snapshot and records N
     in a small manifest, written after the snapshot; readers then take the
     latest snapshot plus the batches after it, so the cost of a refresh stays
-    bounded as a run goes on.  Nothing is deleted.
+    bounded as a run goes on.  Every snapshot has a folder of its own, so a stop
+    at any point leaves the one in use whole.  Nothing is deleted.
     """
 
     EVENT_SCHEMA = "run_id string, barcode string, contig string, bin long, pos long, delta long"
     SAMPLE_SCHEMA = "run_id string, barcode string, ref_id string"
-    LEDGER_SCHEMA = "run_id string, barcode string, path string, batch_id long"
+    LEDGER_SCHEMA = "run_id string, barcode string, path string, n_rows long, digest string"
+    MANIFEST_SCHEMA = "upto long, folder string"
 
     def __init__(self, spark: SparkSession, path: str, bin_size: int = DEFAULTS.bin_size):
         self.spark = spark
@@ -109,42 +108,64 @@ class QcState:
 
     def _read(self, path: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:  # nothing written yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def _snapshot(self) -> tuple[int | None, str | None]:
+        """Greatest batch id folded into a snapshot and the snapshot's folder, or (None, None)."""
+        last = self._read(f"{self.path}/manifest", self.MANIFEST_SCHEMA).orderBy(F.desc("upto"), "folder").first()
+        return (last.upto, last.folder) if last else (None, None)
+
     def compacted_upto(self) -> int | None:
         """Greatest batch id folded into a snapshot, or None."""
-        manifest = self._read(f"{self.path}/manifest", "upto long")
-        return manifest.agg(F.max("upto")).first()[0]
+        return self._snapshot()[0]
 
     def _current(self, name: str, schema: str) -> DataFrame:
         """Rows of the latest snapshot plus those of later batches (batch_id kept where it exists)."""
-        upto = self.compacted_upto()
+        upto, folder = self._snapshot()
         batches = self._read(f"{self.path}/{name}", schema + ", batch_id long")
         if upto is None:
             return batches
-        snap = self._read(f"{self.path}/snapshot/upto={upto}/{name}", schema + ", batch_id long")
+        snap = self._read(f"{folder}/{name}", schema + ", batch_id long")
         return snap.unionByName(batches.filter(F.col("batch_id") > upto))
 
     def ledger(self) -> DataFrame:
-        """Consumed files: run_id, barcode, path, batch_id."""
-        return self._current("ledger", "run_id string, barcode string, path string")
+        """Consumed files: run_id, barcode, path, n_rows, digest, batch_id."""
+        return self._current("ledger", self.LEDGER_SCHEMA)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Fold a batch of alignment rows in, skipping files an earlier batch already consumed."""
-        earlier = self.ledger().filter(F.col("batch_id") != batch_id).select(
-            "run_id", "barcode", F.col("path").alias("source_file"))
-        fresh = rows.join(earlier, ["run_id", "barcode", "source_file"], "left_anti").persist()
+        """Fold a batch of alignment rows in, each source file once however often it is delivered.
+
+        Column ``drop_file``, if there is one, names the delivery a row came with.  A delivery that
+        equals an earlier one, of this batch or another, is skipped.  One that brings other rows for a
+        known file is an error: part of the file's rows would be lost or counted twice.
+        """
+        key = ["run_id", "barcode", "source_file"]
+        if "drop_file" not in rows.columns:
+            rows = rows.withColumn("drop_file", F.lit(""))
+        content = sorted(c for c in rows.columns if c != "drop_file")
+        deliveries = rows.groupBy(*key, "drop_file").agg(
+            F.count("*").alias("n_rows"), F.sum(F.xxhash64(*content).cast("decimal(20,0)")).cast("string").alias("digest")).persist()
+        earlier = self.ledger().filter(F.col("batch_id") != batch_id).withColumnRenamed("path", "source_file")
+        both = deliveries.select(*key, "n_rows", "digest").unionByName(earlier.select(*key, "n_rows", "digest"))
+        differ = both.groupBy(*key).agg(F.countDistinct("n_rows", "digest").alias("n")).filter(F.col("n") > 1).first()
+        if differ:
+            deliveries.unpersist()
+            raise ValueError(f"{differ.source_file} was delivered with different rows than before")
+        once = deliveries.join(earlier, key, "left_anti").groupBy(*key).agg(
+            F.min("drop_file").alias("drop_file"), F.first("n_rows").alias("n_rows"), F.first("digest").alias("digest"))
+        fresh = rows.join(once.select(*key, "drop_file"), [*key, "drop_file"], "left_semi").persist()
         try:
             self._write(depth_events(fresh, self.bin_size), "events", batch_id)
             self._write(fresh.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id")), "samples", batch_id)
-            self._write(fresh.select("run_id", "barcode", F.col("source_file").alias("path")).distinct(), "ledger",
+            self._write(once.select("run_id", "barcode", F.col("source_file").alias("path"), "n_rows", "digest"), "ledger",
                         batch_id)
         finally:
             fresh.unpersist()
+            deliveries.unpersist()
 
     def events(self) -> DataFrame:
         ev = self._current("events", self.EVENT_SCHEMA)
@@ -156,8 +177,11 @@ class QcState:
         return s.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id"))
 
     def compact(self, upto: int) -> None:
-        """Fold every batch up to ``upto`` into one snapshot, then record it in the manifest."""
-        target = f"{self.path}/snapshot/upto={upto}"
+        """Fold every batch up to ``upto`` into one snapshot, then record it; a recorded one isn't made again."""
+        done = self.compacted_upto()
+        if done is not None and done >= upto:
+            return
+        target = f"{self.path}/snapshot/upto={upto}-{uuid.uuid4().hex[:12]}"
         keep = F.col("batch_id") <= upto
         ev = self._current("events", self.EVENT_SCHEMA).filter(keep)
         (ev.groupBy(*SAMPLE_KEY, "contig", "bin", "pos").agg(F.sum("delta").alias("delta"))
@@ -166,9 +190,9 @@ class QcState:
         sm = self._current("samples", self.SAMPLE_SCHEMA).filter(keep)
         (sm.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id")).withColumn("batch_id", F.lit(upto).cast("long"))
          .write.mode("overwrite").parquet(f"{target}/samples"))
-        self._current("ledger", "run_id string, barcode string, path string").filter(keep).write.mode(
+        self.ledger().filter(keep).write.mode(
             "overwrite").parquet(f"{target}/ledger")
-        self.spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.path}/manifest")
+        self.spark.createDataFrame([(upto, target)], self.MANIFEST_SCHEMA).write.mode("append").parquet(f"{self.path}/manifest")
 
     def segments(self) -> DataFrame:
         return segments_from_events(self.events(), self.bin_size)

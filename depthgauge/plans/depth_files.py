@@ -70,11 +70,11 @@ def qc_report_from_depth_files(spark: SparkSession, data_dir: str, out_dir: str
     scope = scanned.select("run_id").distinct()
     summary = sm.with_verdict(sm.sample_summary(stats, ctx.sheets.clean, scope), ctx.settings)
     path = (out_dir or work_dir(spark, "qc_from_depth_files")).rstrip("/")
-    sinks.publish_tables({
+    stored = sinks.publish_tables({
         "all_samples": summary,
         "failing_samples": summary.filter(~F.col("passes")),
         "coverage_track": depth_file_track(ctx, scanned),
     }, path)
-    return spark.read.parquet(f"{path}/all_samples").select(
+    return stored["all_samples"].select(
         "run_id", "barcode", "sheet_ord", "sample_id", "reference", "mean_coverage", "percent_over_threshold",
         "passes")

@@ -42,8 +42,9 @@ class QcReport:
         a lost executor does not send the job back to the start.
         """
         path = f"{self.out}/depth_pieces"
-        self.ctx.depth.pieces.write.mode("overwrite").parquet(path)
-        self.ctx.depth.pieces = self.spark.read.parquet(path)
+        pieces = self.ctx.depth.pieces
+        pieces.write.mode("overwrite").parquet(path)
+        self.ctx.depth.pieces = self.spark.read.schema(pieces.schema).parquet(path)
         for cached in ("histogram", "stats", "summary", "qc_summary", "samples_layout"):
             self.ctx.__dict__.pop(cached, None)
 
@@ -71,19 +72,19 @@ class QcReport:
         sinks.write_depth(dense.join(ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord"),
                                      [*SAMPLE_KEY, "contig"]), f"{self.out}/depth")
         tables = self.tables()
-        sinks.publish_tables({"all_samples": tables.pop("all_samples")}, self.out, report_date=self.report_date)
-        published = self.spark.read.parquet(f"{self.out}/all_samples")
+        self.stored = sinks.publish_tables({"all_samples": tables.pop("all_samples")}, self.out, report_date=self.report_date)
+        published = self.stored["all_samples"]
         # Failing samples come from the written table rather than a second computation.
         tables["failing_samples"] = published.drop("report_date").filter(~F.col("passes"))
-        sinks.publish_tables(tables, self.out, report_date=self.report_date)
+        self.stored |= sinks.publish_tables(tables, self.out, report_date=self.report_date)
         return published
 
     def row_counts(self) -> DataFrame:
-        """Rows per published table and run (0 for a run without a region file)."""
-        runs = self.spark.read.parquet(f"{self.out}/all_samples").select("run_id", "threshold").distinct()
+        """Rows per published table and run (0 for a run without a region file); call after :meth:`publish`."""
+        runs = self.stored["all_samples"].select("run_id", "threshold").distinct()
         parts = []
         for name in REPORT_TABLES:
-            counts = self.spark.read.parquet(f"{self.out}/{name}").groupBy("run_id").agg(F.count("*").alias("rows"))
+            counts = self.stored[name].groupBy("run_id").agg(F.count("*").alias("rows"))
             parts.append(runs.join(counts, "run_id", "left").select(
                 "run_id", F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                 "threshold"))

@@ -17,8 +17,9 @@ def alignment_store_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Load alignments into a per-sample store in genome-coordinate order; returns the stored rows."""
     ctx = Context.of(spark, data_dir)
     path = out_dir or work_dir(spark, "alignment_store")
-    so.write_alignment_store(so.sort_alignments(ctx.t.alignments, ctx.contigs), path)
-    return spark.read.parquet(path).select(
+    rows = so.sort_alignments(ctx.t.alignments, ctx.contigs)
+    so.write_alignment_store(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(
         "run_id", "barcode", "ref_id", "source_file", "read_id", "flag", "contig", "pos", "mapq", "cigar",
         "contig_ord", "sort_ord")
 
@@ -37,9 +38,9 @@ def merge_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     rows = ctx.t.alignments.join(runs, "run_id", "left_semi")
     stored = rows.join(consumed, ["run_id", "source_file"], "left_semi")
     new = rows.join(consumed, ["run_id", "source_file"], "left_anti")
-    stored.write.mode("overwrite").partitionBy("run_id", "barcode").parquet(path)
-    new.write.mode("append").partitionBy("run_id", "barcode").parquet(path)
-    return so.merge_counts(ctx.t.alignments, ledger)
+    before = sinks.write_partitioned(stored, path, "run_id", "barcode")  # lists the files of this moment
+    after = sinks.write_partitioned(new, path, "run_id", "barcode", mode="append")
+    return so.merge_counts(before, after)
 
 
 def depth_store_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,8 +48,8 @@ def depth_store_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     ctx = Context.of(spark, data_dir)
     ords = ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord")
     dense = dense_depth(ctx.depth.pieces, keep_bin=True).join(ords, [*SAMPLE_KEY, "contig"])
-    sinks.write_depth(dense, out_dir or work_dir(spark, "depth_store"))
-    return dense.select("run_id", "barcode", "contig", "contig_ord", "pos", "depth")
+    stored = sinks.read_depth_tsv(spark, sinks.write_depth(dense, out_dir or work_dir(spark, "depth_store")))
+    return stored.join(ords, [*SAMPLE_KEY, "contig"]).select("run_id", "barcode", "contig", "contig_ord", "pos", "depth")
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
     state.add(rows.join(consumed, ["run_id", "source_file"], "left_anti"), 1)
     qc = state.qc_summary(ctx.contigs, ctx.t.seq_runs, ctx.sheets.clean, ctx.settings, stopped)
     qc.write.mode("overwrite").parquet(f"{path}/all_samples")
-    return spark.read.parquet(f"{path}/all_samples")
+    return spark.read.schema(qc.schema).parquet(f"{path}/all_samples")
 
 
 def coverage_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
-"""Session helpers: recommended settings, the shared work folder and checked broadcasts."""
+"""Session helpers: recommended settings, the shared work folder."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings the library is tuned for.  Adaptive execution re-plans joins with
 # runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -70,28 +69,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="depthgauge-"))
     return f"{base.rstrip('/')}/depthgauge/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def sized_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however big
-    the table is.  Beyond the bound the frame is returned unhinted and the
-    optimizer picks a shuffle join (or adaptive execution converts it at runtime).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A small input can arrive as fewer splits than cores (a Parquet file with
-    few row groups); then the rows are spread round-robin first.  A large
-    input already has more splits than cores and passes through unchanged, so
-    no shuffle is added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -9,13 +9,19 @@ genomes); split larger genomes into one file per contig first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _path() -> Column:
+    """Path of the file a row came from, as listed: without the scheme and with special characters decoded."""
+    encoded = F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "")
+    return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+
+
 def _whole_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     df = spark.read.text(paths, wholetext=True)
-    return df.select(F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("file"), "value")
+    return df.select(_path().alias("file"), "value")
 
 
 def _lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -40,11 +46,12 @@ def read_sheet_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """CSV or TSV sample sheets as sample_sheets rows: sheet_path, line_no (0 = header), cells.
 
     Files ending in .tsv or .txt split on tabs, others on commas; empty cells
-    become null.  Quoted fields holding the separator are not supported.
+    become null.  A quoted cell may hold the separator and doubled quotes, but no line break.
     """
     lines = _lines(spark, paths).filter(F.trim("line") != "")
-    sep = F.when(F.lower("file").rlike(r"\.(tsv|txt)$"), F.lit("\t")).otherwise(F.lit(","))
-    cells = F.split(F.col("line"), sep)
+    outside = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'  # an even number of quotes follows
+    cells = F.when(F.lower("file").rlike(r"\.(tsv|txt)$"), F.split("line", "\t" + outside)).otherwise(F.split("line", "," + outside))
+    cells = F.transform(cells, lambda c: F.when(c.rlike('^".*"$'), F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
     return lines.select(
         F.col("file").alias("sheet_path"), (F.col("line_no") - 1).cast("int").alias("line_no"),
         F.transform(cells, lambda c: F.when(c != "", c)).alias("cells"))
@@ -77,7 +84,7 @@ def read_sam(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     caller to attach (for instance from the file's folder).
     """
     df = spark.read.text(paths).select(
-        F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("source_file"), "value")
+        _path().alias("source_file"), "value")
     f = F.split(F.col("value"), "\t")
     return df.filter(~F.col("value").startswith("@") & (F.length("value") > 0)).select(
         "source_file", f[0].alias("read_id"), f[1].try_cast("int").alias("flag"), f[2].alias("contig"),
@@ -87,5 +94,5 @@ def read_sam(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 def read_depth_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Headerless per-base depth TSV files as depth_files rows: path, contig, pos, depth."""
     df = (spark.read.schema("contig string, pos long, depth long").option("sep", "\t").csv(paths))
-    return df.select(F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("path"),
+    return df.select(_path().alias("path"),
                      "contig", "pos", "depth")

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 SNAPSHOT_COLUMNS = ("sheet_ord", "barcode", "sample_id", "reference")
+# Cells keep outer spaces, tabs, quotes and line breaks; an empty text is written as "" and a missing value as NA,
+# so a cell with the text NA can't be told from a missing one.
+SNAPSHOT_FORMAT = {"sep": "\t", "header": True, "nullValue": "NA", "escape": '"',
+                   "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_sheet_snapshot(clean: DataFrame, out_dir: str) -> str:
@@ -20,16 +24,14 @@ def write_sheet_snapshot(clean: DataFrame, out_dir: str) -> str:
     (clean.select("run_id", *SNAPSHOT_COLUMNS).repartition("run_id")
      .sortWithinPartitions("run_id", "sheet_ord")
      .write.mode("overwrite").partitionBy("run_id")
-     .option("sep", "\t").option("header", True).option("nullValue", "NA").option("emptyValue", "")
-     .csv(out_dir))
+     .options(**SNAPSHOT_FORMAT).csv(out_dir))
     return out_dir
 
 
 def read_sheet_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read snapshots back as written: every value a string (no type guessing), NA as null."""
     schema = StructType([StructField(c, StringType()) for c in (*SNAPSHOT_COLUMNS, "run_id")])
-    df = (spark.read.schema(schema).option("sep", "\t").option("header", True).option("nullValue", "NA")
-          .csv(path))
+    df = spark.read.schema(schema).options(**SNAPSHOT_FORMAT).option("emptyValue", "").option("multiLine", True).csv(path)
     return df.select("run_id", F.col("sheet_ord").cast("int").alias("sheet_ord"), "barcode", "sample_id",
                      "reference")
 
@@ -58,13 +60,21 @@ def read_depth_tsv(spark: SparkSession, path: str) -> DataFrame:
         "run_id", "barcode", "contig", "pos", "depth")
 
 
+def write_partitioned(df: DataFrame, path: str, *keys: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as Parquet partitioned by ``keys`` and read it back with its own types.
+
+    The explicit schema keeps a run named ``007`` a text, and lets a table without rows be read.
+    """
+    df.write.mode(mode).partitionBy(*keys).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def publish_tables(tables: dict[str, DataFrame], out_dir: str, threshold_col: str = "threshold",
-                   report_date: _dt.date | None = None) -> dict[str, str]:
-    """Write each result table as Parquet partitioned by run, stamped with the report date."""
+                   report_date: _dt.date | None = None) -> dict[str, DataFrame]:
+    """Write each result table as Parquet partitioned by run, stamped with the report date; returns what was stored."""
     day = report_date or _dt.date.today()
-    paths = {}
+    stored = {}
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.withColumn("report_date", F.lit(day)).write.mode("overwrite").partitionBy("run_id").parquet(path)
-        paths[name] = path
-    return paths
+        stored[name] = write_partitioned(df.withColumn("report_date", F.lit(day)), path, "run_id")
+    return stored

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depthgauge.config import DEFAULTS
@@ -96,12 +97,13 @@ class AlignmentMonitor(_Monitor):
 
     Files hold rows shaped like the alignments table (Parquet); each file is
     consumed once, and a source file re-delivered under another drop name is
-    skipped because the state's ledger already records it.
+    skipped, also when both arrive in one batch.
     """
 
     def _stream(self) -> DataFrame:
         return (self.spark.readStream.schema(ALIGNMENT_SCHEMA)
-                .option("maxFilesPerTrigger", self.files_per_trigger).parquet(self.incoming))
+                .option("maxFilesPerTrigger", self.files_per_trigger).parquet(self.incoming)
+                .select("*", F.col("_metadata.file_path").alias("drop_file")))
 
     def _alignments(self, batch: DataFrame) -> DataFrame:
         return batch
