@@ -204,7 +204,8 @@ def repeated_ranges(docs: DataFrame, judge: Callable[[pa.Table], tuple[pa.Array,
     # Both joins with the texts shuffle whatever the size, so that cost grows evenly with the input.
     found = (texts.join(variants.hint("merge"), keys).select(*keys, "text", "variants").mapInArrow(strings, VARIANTS)
              .repartition("anchor").sortWithinPartitions("anchor", *keys, "first").mapInArrow(compare, FOUND))
-    copy, found = copies.alias("copy"), found.alias("found")
+    # Stored here, so that the texts' and strings' shuffle files go before the copies are shuffled.
+    copy, found = copies.alias("copy"), stored(found, "found").alias("found")
     full = F.array(F.struct(F.col("copy.first").alias("start"),
                             (F.col("copy.first") + F.col("copy.windows") + F.lit(length - 1)).alias("end")))
     part = F.zip_with("starts", "ends", lambda a, b: F.struct(
