@@ -60,7 +60,7 @@ class ByteBPE:
         self.letters = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         merges = np.array([(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                            for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks], np.int32)
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
         self._load("merges", first=merges[:, 0], second=merges[:, 1], merged=merges[:, 2])
         # One character for each byte, so that pieces of characters are text too.
         self._load("pieces", token=np.array(list(ranks.values()), np.int32), piece=[t.decode("latin-1") for t in ranks])
@@ -77,8 +77,8 @@ class ByteBPE:
         parts = [[p.encode() for p in self.split.findall(w.decode("utf-8", "replace"))] for w in words]
         distinct = list({p: None for own in parts for p in own})
         tokens = {}
-        for i in range(0, len(distinct), 50_000):
-            some = distinct[i:i + 50_000]
+        for i in range(0, len(distinct), 20_000):
+            some = distinct[i:i + 20_000]
             tokens.update(zip(some, self._merge(some), strict=True))
         ids = [np.concatenate([tokens[p] for p in own]) if len(own) != 1 else tokens[own[0]] for own in parts]
         return np.concatenate(ids), np.array([len(x) for x in ids])
@@ -136,8 +136,8 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(ranks)
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
+            for i in range(0, batch.num_rows, 200):
+                part = batch.slice(i, 200)
                 ids = part.column("ids").fill_null([])
                 sizes = ids.value_lengths().to_numpy()
                 texts = bpe.decode(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
