@@ -69,3 +69,24 @@ def region_dropout_counts(coverage: DataFrame, runs: DataFrame) -> DataFrame:
     agg = c.groupBy("run_id", "region_ord", "contig").agg(
         F.count("*").alias("samples"), F.sum(F.when(low, 1).otherwise(0)).cast("long").alias("dropouts"))
     return agg.withColumn("percent_dropped", percent_half_up(F.col("dropouts"), F.col("samples")))
+
+
+def region_dropout_history(counts: DataFrame, regions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each amplicon region's dropouts run by run, to spot a primer pair that degrades.
+
+    ``counts`` comes from :func:`region_dropout_counts`.  ``earlier_percent`` is the share over all the region's earlier
+    runs together; ``worse`` tells whether this run's share is greater, compared as fractions.  Both are null for a
+    region's first run.
+    """
+    c = counts.select("run_id", "region_ord", "samples", "dropouts").join(
+        runs.select("run_id", F.col("region_file").alias("bed_file"), "submitted_at"), "run_id").join(
+        regions, ["bed_file", "region_ord"])
+    w = Window.partitionBy("bed_file", "region_ord").orderBy("submitted_at", "run_id")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    c = c.select("*", F.row_number().over(w).cast("long").alias("run_no"),
+                 F.sum("samples").over(before).alias("_samples"), F.sum("dropouts").over(before).alias("_dropouts"))
+    return c.select(
+        "bed_file", "region_ord", "run_id", "contig", "start", "stop", "submitted_at", "run_no", "samples", "dropouts",
+        (F.col("dropouts") * 100 / F.col("samples")).alias("dropout_percent"),
+        (F.col("_dropouts") * 100 / F.col("_samples")).alias("earlier_percent"),
+        (F.col("dropouts") * F.col("_samples") > F.col("_dropouts") * F.col("samples")).alias("worse"))

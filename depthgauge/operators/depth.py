@@ -170,33 +170,34 @@ def sample_contigs(samples: DataFrame, contigs: DataFrame) -> DataFrame:
     ).select(*SAMPLE_KEY, "ref_id", "contig", "contig_ord", "length")
 
 
-def genome_pieces(events: DataFrame, sample_ctgs: DataFrame, bin_size: int = DEFAULTS.bin_size) -> DataFrame:
+def genome_pieces(events: DataFrame, sample_ctgs: DataFrame, bin_size: int = DEFAULTS.bin_size,
+                  keys: Sequence[str] = SAMPLE_KEY) -> DataFrame:
     """Constant-depth pieces covering every position of each sample's genome, zeros included.
 
-    Columns: run_id, barcode, contig, bin, start, stop, depth.  Every position
+    Columns: the keys, contig, bin, start, stop, depth.  Every position
     1..length of every contig lies in exactly one piece; pieces never cross a
     bin edge, and neighbors inside a bin differ in depth.  Events on contigs
     outside the sample's genome or past a contig's end are dropped.
     """
-    lengths = sample_ctgs.select(*SAMPLE_KEY, "contig", "length")
-    inside = events.join(lengths, [*SAMPLE_KEY, "contig"]).filter(F.col("pos") <= F.col("length"))
+    lengths = sample_ctgs.select(*keys, "contig", "length")
+    inside = events.join(lengths, [*keys, "contig"]).filter(F.col("pos") <= F.col("length"))
     bins = lengths.filter(F.col("length") > 0).select(
-        *SAMPLE_KEY, "contig", "length",
+        *keys, "contig", "length",
         F.explode(F.sequence(F.lit(0).cast("long"), int_div(F.col("length") - 1, F.lit(bin_size)))).alias("bin"))
-    markers = bins.select(*SAMPLE_KEY, "contig", "bin", (F.col("bin") * bin_size + 1).alias("pos"),
+    markers = bins.select(*keys, "contig", "bin", (F.col("bin") * bin_size + 1).alias("pos"),
                           F.lit(0).cast("long").alias("delta"), "length")
-    allev = inside.select(*SAMPLE_KEY, "contig", "bin", "pos", "delta", "length").unionByName(markers)
-    w = Window.partitionBy(*SAMPLE_KEY, "contig", "bin").orderBy("pos")
+    allev = inside.select(*keys, "contig", "bin", "pos", "delta", "length").unionByName(markers)
+    w = Window.partitionBy(*keys, "contig", "bin").orderBy("pos")
     bin_end = F.least((F.col("bin") + 1) * bin_size, F.col("length"))
     pieces = allev.select(
-        *SAMPLE_KEY, "contig", "bin", F.col("pos").alias("start"),
+        *keys, "contig", "bin", F.col("pos").alias("start"),
         F.least(F.coalesce(F.lead("pos").over(w) - 1, bin_end), bin_end).alias("stop"),
         # A range frame gives tied positions (an event on a bin's first position
         # and the bin's marker) the same running sum.
         F.sum("delta").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("depth"),
     )
     return pieces.filter(F.col("stop") >= F.col("start")).select(
-        *SAMPLE_KEY, "contig", "bin", F.col("start").cast("long"), F.col("stop").cast("long"),
+        *keys, "contig", "bin", F.col("start").cast("long"), F.col("stop").cast("long"),
         F.col("depth").cast("long"))
 
 

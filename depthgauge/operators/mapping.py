@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthgauge.config import FLAG_REVERSE, FLAG_UNMAPPED
+from depthgauge.config import FLAG_REVERSE, FLAG_UNMAPPED, NON_PRIMARY_FLAGS
 from depthgauge.sources.fasta import sequence_lines
 
 K = 15
@@ -85,7 +85,7 @@ def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k:
     """
     seeds = read_seeds(reads, k)
     hits = seeds.join(kmers.withColumnRenamed("fasta_path", "ref_id"), ["ref_id", "kmer"])
-    rkey = ["path", "record_no"]
+    rkey = ["path", "record_no", "ref_id"]
     ckey = [*rkey, "strand", "contig"]
     wd = Window.partitionBy(*ckey).orderBy("diag", "qpos")
     hits = hits.withColumn("diag", F.col("gpos") - F.col("qpos"))
@@ -99,8 +99,8 @@ def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k:
     ).filter(F.col("hits") >= min_hits)
     wb = Window.partitionBy(*rkey).orderBy(F.col("hits").desc(), "contig", "min_gpos", "strand")
     best = clusters.withColumn("_rank", F.row_number().over(wb)).filter(F.col("_rank") == 1).join(
-        contig_lengths.select(F.col("contig"), F.col("length"), F.col("fasta_path").alias("ref_id")), "contig")
-    placed = best.join(reads.select("path", "record_no", "ref_id"), [*rkey, "ref_id"]).select(
+        contig_lengths.select(F.col("contig"), F.col("length"), F.col("fasta_path").alias("ref_id")), ["ref_id", "contig"])
+    placed = best.select(
         *rkey, "contig", "strand",
         F.greatest(F.col("first_diag"), F.lit(1)).alias("start"),
         F.least(F.col("last_end"), F.col("length")).alias("end"))
@@ -116,3 +116,32 @@ def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k:
         F.when(mapped, F.concat((F.col("end") - F.col("start") + 1).cast("string"), F.lit("M")))
         .otherwise(F.lit("*")).alias("cigar"),
     )
+
+
+def mapping_accuracy(records: DataFrame, typed_reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame) -> DataFrame:
+    """Placements by :func:`map_reads` beside an aligner's, per genome.
+
+    ``records`` are the aligner's, with ref_id and source_file.  Compared are reads with exactly one primary record and
+    one FASTQ record.  Columns: ref_id, reads, aligned (mapped by the aligner), same_place (same contig and strand),
+    same_percent, median_start_error (of the leftmost positions, over same_place) and only_here (mapped by map_reads alone).
+    """
+    key = ["ref_id", "source_file", "read_id"]
+    primary = records.filter(F.col("flag").bitwiseAND(F.lit(NON_PRIMARY_FLAGS)) == 0).groupBy(*key).agg(
+        F.count("*").alias("n"), *[F.first(c).alias(f"known_{c}") for c in ("flag", "contig", "pos")]).filter("n = 1").drop("n")
+    single = typed_reads.groupBy(F.col("path").alias("source_file"), "read_id").agg(
+        F.count("*").alias("n"), F.first("record_no").alias("record_no"), F.first("seq").alias("seq")).filter("n = 1").drop("n")
+    compared = primary.join(single, ["source_file", "read_id"])
+    reads = compared.select(F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("string").alias("barcode"), "ref_id",
+                            F.col("source_file").alias("path"), "record_no", "read_id", "seq")
+    both = map_reads(reads, kmers, contig_lengths).join(primary, key)
+    aligned = F.col("known_flag").bitwiseAND(F.lit(FLAG_UNMAPPED)) == 0
+    here = F.col("flag") != FLAG_UNMAPPED
+    same = aligned & here & (F.col("contig") == F.col("known_contig")) & (
+        F.col("flag").bitwiseAND(F.lit(FLAG_REVERSE)) == F.col("known_flag").bitwiseAND(F.lit(FLAG_REVERSE)))
+    out = both.groupBy("ref_id").agg(
+        F.count("*").alias("reads"), F.count_if(aligned).alias("aligned"), F.count_if(same).alias("same_place"),
+        F.median(F.when(same, F.abs(F.col("pos") - F.col("known_pos")))).alias("median_start_error"),
+        F.count_if(here & ~aligned).alias("only_here"))
+    return out.select("ref_id", "reads", "aligned", "same_place",
+                      F.when(F.col("aligned") > 0, F.col("same_place") * 100 / F.col("aligned")).alias("same_percent"),
+                      "median_start_error", "only_here")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthgauge.operators import depth as dep
+from depthgauge.operators import pooling
 from depthgauge.operators import stats as st
 from depthgauge.operators import summary as sm
 from depthgauge.plans.context import Context
@@ -121,3 +122,9 @@ def entry_summary(ctx: Context) -> DataFrame:
 def depth_uniformity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evenness of each sample's depth: fold-80 penalty and share of positions near the mean."""
     return st.depth_uniformity(Context.of(spark, data_dir).histogram)
+
+
+def pooled_sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether all libraries of a sample together pass QC where single ones fail."""
+    ctx = Context.of(spark, data_dir)
+    return pooling.pooled_sample_coverage(ctx.depth, ctx.histogram, ctx.sheets.clean, ctx.t.seq_runs)

@@ -124,3 +124,9 @@ def region_dropout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = Context.of(spark, data_dir)
     cov = amp.amplicon_coverage(ctx.depth.pieces, ctx.depth.contigs, ctx.run_regions, ctx.t.seq_runs)
     return amp.region_dropout_counts(cov, ctx.t.seq_runs)
+
+
+def region_dropout_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each amplicon region dropped out, run after run."""
+    ctx = Context.of(spark, data_dir)
+    return amp.region_dropout_history(region_dropout_counts(spark, data_dir), ctx.regions, ctx.t.seq_runs)

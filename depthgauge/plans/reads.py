@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from depthgauge.operators import consensus
 from depthgauge.operators import mapping as mp
 from depthgauge.operators import reads as rd
-from depthgauge.operators.depth import DepthModel
+from depthgauge.operators.depth import DepthModel, sample_contigs, sample_genomes
 from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
 from depthgauge.plans.context import Context
+from depthgauge.sources.files import sam_records
 
 
 def scan_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +55,20 @@ def qc_report_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = sample_stats(contig_histogram(model.pieces), ctx.t.seq_runs)
     scope = ctx.matched_reads.select("run_id").distinct()
     return with_verdict(sample_summary(stats, ctx.sheets.clean, scope), ctx.settings)
+
+
+def mapping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read placement checked against an aligner's SAM files of the same reads."""
+    ctx = Context.of(spark, data_dir)
+    records = sam_records(ctx.t.sam_lines.select("ref_id", "source_file", "line"))
+    return mp.mapping_accuracy(records, ctx.typed_reads, ctx.kmers, ctx.contigs.select("fasta_path", "contig", "length"))
+
+
+def consensus_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's consensus genome from the SAM files of its reads."""
+    ctx = Context.of(spark, data_dir)
+    files = ctx.derived.filter(F.col("barcode").isNotNull()).select("run_id", "barcode", F.col("path").alias("source_file"))
+    lines = ctx.t.sam_lines.select("source_file", "ref_id", "line").join(files, "source_file")
+    contigs = sample_contigs(sample_genomes(lines), ctx.contigs)
+    return consensus.consensus_genomes(consensus.letter_counts(sam_records(lines)), contigs,
+                                       mp.genome_kmers(ctx.t.genome_lines, 1), ctx.t.seq_runs)

@@ -864,6 +864,47 @@ SELECT run_id, region_ord, contig, count(*) AS samples,
          AS percent_dropped
 FROM amp_cov WHERE positions > 0 GROUP BY run_id, region_ord, contig"""
 
+REGION_DROPOUT_HISTORY_SQL = _with(_RUNS, _CONTIGS, _DEPTH, _LAYOUT, _REGIONS, _AMPLICONS) + """,
+per_run AS (
+  SELECT q.region_file AS bed_file, a.region_ord, a.run_id, q.submitted_at, count(*) AS samples,
+         count(*) FILTER (WHERE a.depth_sum < a.threshold * a.positions) AS dropouts
+  FROM amp_cov a JOIN seq_runs q USING (run_id) WHERE a.positions > 0 GROUP BY ALL
+)
+SELECT p.bed_file, p.region_ord, p.run_id, x.contig, x.start, x.stop, p.submitted_at,
+       1 + count(e.run_id) AS run_no, p.samples, p.dropouts, 100.0::DOUBLE * p.dropouts / p.samples AS dropout_percent,
+       100.0::DOUBLE * sum(e.dropouts) / sum(e.samples) AS earlier_percent,
+       p.dropouts * sum(e.samples) > sum(e.dropouts) * p.samples AS worse
+FROM per_run p JOIN regions x ON x.bed_file = p.bed_file AND x.region_ord = p.region_ord
+LEFT JOIN per_run e ON e.bed_file = p.bed_file AND e.region_ord = p.region_ord
+                   AND (e.submitted_at, e.run_id) < (p.submitted_at, p.run_id)
+GROUP BY p.bed_file, p.region_ord, p.run_id, x.contig, x.start, x.stop, p.submitted_at, p.samples, p.dropouts"""
+
+POOLED_SAMPLE_COVERAGE_SQL = _with(_RUNS, _SHEETS, _CONTIGS, _DEPTH) + """,
+libraries AS (
+  SELECT DISTINCT c.sample_id, s.ref_id, d.run_id, d.barcode, COALESCE(r.threshold, 30) AS own
+  FROM (SELECT DISTINCT run_id, barcode FROM dense) d JOIN samples s USING (run_id, barcode)
+  JOIN clean c USING (run_id, barcode) LEFT JOIN runs r USING (run_id)
+),
+pools AS (SELECT sample_id, ref_id, count(*) AS libraries, max(own) AS threshold FROM libraries GROUP BY ALL),
+joint AS (
+  SELECT l.sample_id, l.ref_id, d.contig, d.pos, sum(d.depth) AS depth
+  FROM libraries l JOIN dense d USING (run_id, barcode) GROUP BY ALL
+),
+alone AS (
+  SELECT l.sample_id, l.ref_id, l.run_id, l.barcode, count(*) FILTER (WHERE d.depth >= p.threshold) AS n
+  FROM libraries l JOIN pools p USING (sample_id, ref_id) JOIN dense d USING (run_id, barcode) GROUP BY ALL
+),
+sums AS (
+  SELECT sample_id, ref_id, p.libraries, p.threshold, count(*) AS n, sum(depth) AS s,
+         count(*) FILTER (WHERE depth >= p.threshold) AS k
+  FROM joint JOIN pools p USING (sample_id, ref_id) GROUP BY ALL
+)
+SELECT sample_id, ref_id, libraries, threshold, ((200 * s + n) // (2 * n)) / 100.0 AS mean_coverage,
+       ((20000 * k + n) // (2 * n)) / 100.0 AS percent_over_threshold, (20000 * k + n) // (2 * n) >= 9000 AS passes,
+       ((20000 * (SELECT max(a.n) FROM alone a WHERE a.sample_id = sums.sample_id AND a.ref_id = sums.ref_id) + n)
+         // (2 * n)) / 100.0 AS best_single
+FROM sums"""
+
 ORACLES: dict[str, str] = {
     "filter_alignments": FILTER_ALIGNMENTS_SQL,
     "aligned_blocks": ALIGNED_BLOCKS_SQL,
@@ -944,4 +985,6 @@ ORACLES: dict[str, str] = {
     "run_setup": RUN_SETUP_SQL,
     "depth_uniformity": DEPTH_UNIFORMITY_SQL,
     "region_dropout_counts": REGION_DROPOUT_COUNTS_SQL,
+    "region_dropout_history": REGION_DROPOUT_HISTORY_SQL,
+    "pooled_sample_coverage": POOLED_SAMPLE_COVERAGE_SQL,
 }

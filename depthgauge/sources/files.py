@@ -77,18 +77,24 @@ def read_fastq(spark: SparkSession, paths: list[str] | str) -> DataFrame:
             .filter(F.col("header").isNotNull()))
 
 
+def sam_records(lines: DataFrame, column: str = "line") -> DataFrame:
+    """SAM record lines as columns read_id, flag, contig, pos, mapq, cigar and seq, beside the other columns of ``lines``.
+
+    Header lines ('@') and empty lines are skipped.
+    """
+    f = F.split(F.col(column), "\t")
+    return lines.filter(~F.col(column).startswith("@") & (F.length(column) > 0)).select(
+        *[c for c in lines.columns if c != column], f[0].alias("read_id"), f[1].try_cast("int").alias("flag"),
+        f[2].alias("contig"), f[3].try_cast("long").alias("pos"), f[4].try_cast("int").alias("mapq"), f[5].alias("cigar"),
+        F.get(f, F.lit(9)).alias("seq"))
+
+
 def read_sam(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """SAM files as alignment columns: source_file, read_id, flag, contig, pos, mapq, cigar.
 
-    Header lines ('@') are skipped; run_id, barcode and ref_id are for the
-    caller to attach (for instance from the file's folder).
+    run_id, barcode and ref_id are for the caller to attach (for instance from the file's folder).
     """
-    df = spark.read.text(paths).select(
-        _path().alias("source_file"), "value")
-    f = F.split(F.col("value"), "\t")
-    return df.filter(~F.col("value").startswith("@") & (F.length("value") > 0)).select(
-        "source_file", f[0].alias("read_id"), f[1].try_cast("int").alias("flag"), f[2].alias("contig"),
-        f[3].try_cast("long").alias("pos"), f[4].try_cast("int").alias("mapq"), f[5].alias("cigar"))
+    return sam_records(spark.read.text(paths).select(_path().alias("source_file"), "value"), "value").drop("seq")
 
 
 def read_depth_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:

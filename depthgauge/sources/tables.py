@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "seq_runs", "sample_sheets", "run_files", "reads", "alignments", "depth_files",
-    "processed_files", "genome_lines", "amplicon_beds",
+    "processed_files", "genome_lines", "amplicon_beds", "sam_lines",
 )
 
 
@@ -72,3 +72,7 @@ class Tables:
     @cached_property
     def amplicon_beds(self) -> DataFrame:
         return self.table("amplicon_beds")
+
+    @cached_property
+    def sam_lines(self) -> DataFrame:
+        return self.table("sam_lines")
