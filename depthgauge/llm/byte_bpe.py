@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding by recursive SQL, run by DuckDB inside each Spark partition.
 
-Every distinct word of a partition becomes rows of (word, position, token).  Each step of the recursive query joins
+Every distinct word of a partition becomes rows of (word, position, token), with positions that run on from word to word.  Each step of the recursive query joins
 neighbouring tokens with the merge table and contracts each word's leftmost pair of minimum rank; words without such a
 pair are done.  Decoding joins ids with their bytes and strings them together by an ordered aggregate.
 """
@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from depthgauge.llm.frames import id_and_text, own_id, text_blocks
-from depthgauge.llm.words import WordEncoder, spaced_spans
+from depthgauge.llm.words import WordEncoder, ragged, spaced_spans
 
 #: The split pattern of the rank files: contractions, words, numbers and other signs with a space before, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,8 +28,9 @@ WITH RECURSIVE step(word, pos, token, done) AS (
     SELECT word, pos, token, false FROM letters
     UNION ALL
     (WITH near AS (
-        SELECT word, pos, token, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos
-        FROM step WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos)),
+        SELECT word, pos, token, CASE WHEN lead(word) OVER w = word THEN lead(token) OVER w END AS next_token,
+            lead(pos) OVER w AS next_pos
+        FROM step WHERE NOT done WINDOW w AS (ORDER BY pos)),
     pair AS (
         SELECT near.*, (merged::BIGINT << 32) | pos AS rank
         FROM near LEFT JOIN merges ON first = token AND second = next_token),
@@ -74,25 +75,23 @@ class ByteBPE:
         self.sql.unregister("rows_in")
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [[p.encode() for p in self.split.findall(w.decode("utf-8", "replace"))] for w in words]
-        distinct = list({p: None for own in parts for p in own})
-        tokens = {}
-        for i in range(0, len(distinct), 20_000):
-            some = distinct[i:i + 20_000]
-            tokens.update(zip(some, self._merge(some), strict=True))
-        ids = [np.concatenate([tokens[p] for p in own]) if len(own) != 1 else tokens[own[0]] for own in parts]
-        return np.concatenate(ids), np.array([len(x) for x in ids])
-
-    def _merge(self, words: list[bytes]) -> list[np.ndarray]:
-        sizes = np.array([len(w) for w in words])
-        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-        pos = (np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
+        parts = [self.split.findall(w.decode("utf-8", "replace")) for w in words]
+        number: dict[str, int] = {}
+        codes = np.array([number.setdefault(p, len(number)) for own in parts for p in own])
+        distinct = [p.encode() for p in number]
+        ids, sizes = map(np.concatenate, zip(
+            *(self._merge(distinct[i:i + 8_000]) for i in range(0, len(distinct), 8_000)), strict=True))
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])[np.cumsum([len(own) for own in parts])]
+        return ids[ragged((np.cumsum(sizes) - sizes)[codes], sizes[codes])], np.diff(ends, prepend=0)
+
+    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
         self.sql.register("letters", pa.table({
-            "word": word, "pos": pos, "token": self.letters[np.frombuffer(b"".join(words), np.uint8)]}))
+            "word": word, "pos": np.arange(len(word), dtype=np.int32),
+            "token": self.letters[np.frombuffer(b"".join(words), np.uint8)]}))
         found = self.sql.sql(ENCODE).to_arrow_table()
         self.sql.unregister("letters")
-        ends = np.searchsorted(found["word"].to_numpy(), np.arange(1, len(words)))
-        return np.split(found["token"].to_numpy(), ends)
+        return found["token"].to_numpy(), np.bincount(found["word"].to_numpy(), minlength=len(words))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The bytes of texts whose ids stand end to end."""
