@@ -3,7 +3,7 @@
 Vectors are scaled and get one more coordinate, so that the largest inner product is the smallest Euclidean distance.
 A table cuts space into cells by several random projections.  A query visits the cells around its own in the order of
 the estimated chance to hold a neighbour, until the chances add up to the wanted success.  Candidates of all tables are
-merged and ranked by the exact product of the original vectors.
+merged and ranked by the exact product of the original vectors.  How far neighbours are is measured on some queries.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthgauge.llm.vectors import matrix, meet, sample, usable
+from depthgauge.llm.vectors import SLICE, matrix, meet, usable
 
-FITTED = 2000  # vectors that the typical distance of neighbours is estimated from
+MEASURED = 200  # queries that are compared with every vector to learn how far neighbours are
 
 
 def below(x: np.ndarray) -> np.ndarray:
@@ -64,6 +64,26 @@ class StableHash:
         return row, self.key(np.floor(at)[row] + self.steps[order[row, rank]])
 
 
+def least_scores(members: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th largest product of each query with all members but itself, or the least if there are fewer."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = np.full((len(ids), k), -np.inf)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                scores = queries @ matrix(part["embedding"]).T
+                scores[ids[:, None] == part["id"].to_numpy()] = -np.inf
+                top = np.partition(np.hstack([top, scores]), -k, axis=1)[:, -k:]
+        query, place = np.nonzero(top > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(top[query, place])], names=["query", "score"])
+
+    first = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = (members.mapInArrow(best, "query long, score double").withColumn("rank", F.row_number().over(first))
+             .where(F.col("rank") <= k).groupBy("query").agg(F.min("score").alias("score")).toArrow())
+    return found["score"].to_numpy()
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2, success: float = 0.85) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -76,12 +96,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     size = members.agg(F.count("*").alias("n"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v)).alias("longest")).first()
     if not size.n:
         return asked.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
-    longest, some = math.sqrt(size.longest) * (1 + 1e-12), sample(members, FITTED)
+    longest = math.sqrt(size.longest) * (1 + 1e-12)
     bits = min(6, max(4, round(math.log(size.n / 2000 + 1, 3))))
-    some = np.column_stack([some / longest, np.sqrt(np.maximum(0, 1 - (some * some).sum(1) / longest**2))])
-    apart = np.sqrt(np.maximum(0, 2 - 2 * (some[:, :-1] @ some[:200, :-1].T) / np.maximum(np.linalg.norm(some[:200, :-1], axis=1), 1e-300)))
-    distance = max(float(np.quantile(apart, min(1, 2 * k / size.n))), 0.05)
-    hashes = [StableHash(some.shape[1] - 1, bits, longest, distance, seed) for seed in range(tables)]
+    some = asked.orderBy(F.xxhash64("id", "embedding")).limit(MEASURED).toArrow()
+    x = matrix(some["embedding"])
+    scores = least_scores(members, some["id"].to_numpy(), x / np.linalg.norm(x, axis=1)[:, None], k)
+    # Nearly all queries have their neighbours within this distance, also if most lie in a tight group.
+    distance = max(float(np.quantile(np.sqrt(np.maximum(0, 2 - 2 * scores / longest)), 0.95)) if len(scores) else 0, 0.05)
+    hashes = [StableHash(x.shape[1], bits, longest, distance, seed) for seed in range(tables)]
 
     def rows(batch: pa.RecordBatch, table: int, row: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         found = batch.take(pa.array(row))

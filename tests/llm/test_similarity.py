@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from depthgauge.llm.components import components, local_components
 from depthgauge.llm.embedding_dedup import link_embeddings
@@ -79,3 +81,30 @@ def test_nearest_vectors(spark):
         assert rows["rank"].tolist() == list(range(1, len(rows) + 1)) and rows.score.is_monotonic_decreasing
     assert found.query_id.nunique() == 45 and hits >= 0.9 * 45 * 20
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def recall(spark, x: np.ndarray, asked: np.ndarray) -> float:
+    """Share of the true 20 nearest that are found for the rows ``asked``."""
+    rows = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.float64()))})
+    vectors = spark.createDataFrame(rows)
+    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id").isin(asked.tolist()))).toPandas()
+    scores = x[asked] @ x.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    true = np.argpartition(-scores, 20, axis=1)[:, :20]
+    return np.mean([len(set(t) & set(found.vec_id[found.query_id == q])) / 20 for q, t in zip(asked, true, strict=True)])
+
+
+def unit_vectors(rng: np.random.Generator, n: int) -> np.ndarray:
+    x = rng.normal(size=(n, 16))
+    return x / np.linalg.norm(x, axis=1)[:, None]
+
+
+def test_nearest_vectors_of_a_large_table(spark):
+    assert recall(spark, unit_vectors(np.random.default_rng(5), 110_000), np.arange(0, 110_000, 1100)) >= 0.9
+
+
+def test_nearest_vectors_beside_a_tight_group(spark):
+    rng = np.random.default_rng(6)
+    x = unit_vectors(rng, 6000)
+    x[:2000] = x[0] + rng.normal(size=(2000, 16)) * 0.001
+    assert recall(spark, x, np.arange(0, 6000, 60)[34:]) >= 0.9
