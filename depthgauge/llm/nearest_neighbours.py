@@ -4,6 +4,7 @@ Vectors are scaled and get one more coordinate, so that the largest inner produc
 A table cuts space into cells by several random projections.  A query visits the cells around its own in the order of
 the estimated chance to hold a neighbour, until the chances add up to the wanted success.  Candidates of all tables are
 merged and ranked by the exact product of the original vectors.  How far neighbours are is measured on some queries.
+A query that meets too few candidates is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from depthgauge.llm.frames import stored
 from depthgauge.llm.vectors import SLICE, matrix, meet, usable
 
 MEASURED = 200  # queries that are compared with every vector to learn how far neighbours are
@@ -88,7 +90,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     """The ``k`` vectors with the largest inner product found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``; a query isn't its own neighbour.  ``success`` is the chance to find a
-    neighbour at the typical distance in one table.  Ties go to the smaller id, repeated rows count once.  Vectors that
+    neighbour at the typical distance in one table.  Every query gets ``k`` rows, or all other vectors if there are fewer.  Ties go to the smaller id, repeated rows count once.  Vectors that
     are null, zero, not finite or of an unusual size take no part, nor do null ids; other columns are ignored.
     """
     members = usable(vectors, "vec_id").withColumnRenamed("vec_id", "id")
@@ -139,9 +141,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
             out.append((np.full(len(best), query[i]), ids[near[best]], exact[best]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
-    schema = "table int, cell long, id long, embedding array<double>"
-    found = meet(members.mapInArrow(index, schema), asked.mapInArrow(probe, schema), ["table", "cell"], rank,
-                 "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    def best(found: DataFrame) -> DataFrame:
+        first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+
+    schema, result = "table int, cell long, id long, embedding array<double>", "query_id long, vec_id long, score double"
+    found = stored(best(meet(members.mapInArrow(index, schema), asked.mapInArrow(probe, schema), ["table", "cell"], rank, result)), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = stored(asked.join(full, "id", "left_anti"), "short")
+    if short.isEmpty():
+        return found
+    slices = -(-size.n // SLICE)
+    dealt = members.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
+    everywhere = short.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    rest = everywhere.groupBy("slice").cogroup(dealt.groupBy("slice")).applyInArrow(rank, result)
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(found.columns).union(best(rest))

@@ -108,3 +108,12 @@ def test_nearest_vectors_beside_a_tight_group(spark):
     x = unit_vectors(rng, 6000)
     x[:2000] = x[0] + rng.normal(size=(2000, 16)) * 0.001
     assert recall(spark, x, np.arange(0, 6000, 60)[34:]) >= 0.9
+
+
+def test_every_query_gets_all_its_neighbours(spark):
+    x = np.random.default_rng(8).normal(size=(320, 16))
+    x[:312] = x[0] + x[:312] * 0.001  # the other eight are far from everything
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for rows, n in ((vectors, 20), (vectors.where("vec_id >= 305"), 14)):
+        found = nearest_neighbours(rows, rows).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0 if n == 20 else 305, 320), n)
