@@ -1,6 +1,6 @@
 """Finds personal data by expanding anchors.
 
-One Aho-Corasick pass over a text finds at-signs, plus signs, digits, URL schemes and identifier cues.  From each anchor
+One Aho-Corasick pass over a text finds at-signs, plus signs, digits, URL schemes and identifier cues, the last two in any case.  From each anchor
 a small parser expands to the boundaries of an address or number and validates it, so text without anchors costs one
 step a character.  Matches of a kind don't overlap, and the leftmost wins.
 """
@@ -28,7 +28,7 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-IDENTIFIER = re.compile(r"(?: ?(?:no\.?|number|nr\.?))? ?[:=#]? ?([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
+IDENTIFIER = re.compile(r"(?: ?(?i:no\.?|number|nr\.?))? ?[:=#]? ?([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
 
 
 @lru_cache(maxsize=1)
@@ -39,12 +39,17 @@ def anchors() -> ahocorasick.Automaton:
     for scheme in ("http://", "https://", "ftp://", "ssh://"):
         found.add_word(scheme, ("scheme", len(scheme)))
     for cue in CUES:
-        for form in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(form, ("cue", len(form)))
+        found.add_word(cue, ("cue", len(cue)))
     found.make_automaton()
     return found
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, without the few letters that would grow longer by it."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(low if len(low := c.lower()) == 1 else c for c in text)
+
+
 def passes_luhn(digits: str) -> bool:
     """Whether a card number's check digit is right."""
     doubled = [int(d) * 2 for d in digits[-2::-2]]
@@ -56,7 +61,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     done = dict.fromkeys(KINDS, 0)  # where the last match of a kind ended, valid or not
     last_digit = -2
-    for at, (anchor, size) in anchors().iter(text):
+    for at, (anchor, size) in anchors().iter(lowered(text)):
         if anchor == "digit":
             first = at != last_digit + 1
             last_digit = at

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -99,6 +100,12 @@ def test_personal_data_against_patterns(spark):
     assert personal_spans(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("cue", ["Account Number: ", "Passport No. ", "Customer ID ", "User ID: ", "ACCOUNT NO ", "account number ", "\u0130 Iban: "])
+def test_identifier_cues_in_any_case(cue):
+    number = "X1234567"  # made up
+    assert find_spans(f"My {cue}{number}.") == [("account", 3 + len(cue), 3 + len(cue) + len(number))]
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up texts: every fourth one holds the word that marks it.
     rng = np.random.default_rng(2)
