@@ -23,6 +23,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BETWEEN = SPACE.copy()
 BETWEEN[:128] |= [not chr(c).isalnum() for c in range(128)]
+ENOUGH = 5  # calibration rows of either kind that a language needs for its own threshold
 PAD = 3  # zero rows after each text, as many as the widest filter has words
 
 
@@ -34,6 +35,7 @@ class TextCNN:
     size: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 12
+    threshold: float = 0.5  # of languages without their own
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -118,15 +120,29 @@ class TextCNN:
                 self.words[-1] = 0
 
     def calibrate(self, scores: np.ndarray, labels: np.ndarray, langs: np.ndarray) -> None:
-        """For each language the threshold with the fewest mistakes on these rows, halfway between scores."""
+        """The threshold with the fewest mistakes on all these rows, and one for each language with enough of both kinds.
+
+        A language's own threshold is drawn towards the common one, the more the fewer rows of its rarer kind there are.
+        """
+        self.threshold = best_cut(scores, labels)
         for lang in set(langs):
             own = langs == lang
-            order = np.argsort(scores[own])
-            s, y = scores[own][order], labels[own][order]
-            mistakes = np.concatenate([[0], np.cumsum(y == 1)]) + np.concatenate([np.cumsum((y == 0)[::-1])[::-1], [0]])
-            cuts = np.concatenate([[0], (s[1:] + s[:-1]) / 2, [1]])
-            best = np.flatnonzero(mistakes == mistakes.min())
-            self.thresholds[lang] = float(cuts[best[np.abs(cuts[best] - 0.5).argmin()]])
+            rarer = min((labels[own] == y).sum() for y in (0, 1))
+            if rarer >= ENOUGH:
+                share = rarer / (rarer + ENOUGH)
+                self.thresholds[lang] = float(share * best_cut(scores[own], labels[own]) + (1 - share) * self.threshold)
+
+
+def best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The cut halfway between two scores with the fewest mistakes, of equal ones the nearest to 0.5; 0.5 for a single kind."""
+    order = np.argsort(scores)
+    s, y = scores[order], labels[order]
+    between = np.flatnonzero(s[1:] > s[:-1])
+    if len(set(y)) < 2 or not len(between):
+        return 0.5
+    mistakes = np.cumsum(y == 1)[between] + np.cumsum((y == 0)[::-1])[::-1][between + 1]
+    cuts = ((s[1:] + s[:-1]) / 2)[between][mistakes == mistakes.min()]
+    return float(cuts[np.abs(cuts - 0.5).argmin()])
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -162,8 +178,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Text
 def score_toxicity(docs: DataFrame, model: TextCNN) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``is_toxic``: whether it reaches the threshold of the row's language.
 
-    Whole texts are scored, null and empty ones as texts without words.  A missing or unknown language has the threshold
-    0.5.  Every row and column stays.
+    Whole texts are scored, null and empty ones as texts without words.  A missing or rare language has the
+    threshold fitted to all languages.  Every row and column stays.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by the number of hash slots
 
@@ -176,4 +192,4 @@ def score_toxicity(docs: DataFrame, model: TextCNN) -> DataFrame:
 
     limits = [F.when(F.col("lang") == k, F.lit(v)) for k, v in model.thresholds.items()] if "lang" in docs.columns else []
     return (docs.withColumn("toxicity", score("text"))
-            .withColumn("is_toxic", F.col("toxicity") >= F.coalesce(*limits, F.lit(0.5))))
+            .withColumn("is_toxic", F.col("toxicity") >= F.coalesce(*limits, F.lit(model.threshold))))

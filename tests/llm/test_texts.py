@@ -16,7 +16,7 @@ from depthgauge.llm.grammar import Shard, compress, expansion_lengths, read_toke
 from depthgauge.llm.packing import pack_documents, plan_sequences
 from depthgauge.llm.personal_data import find_spans, mask_personal_data, personal_spans
 from depthgauge.llm.tokens import tokenizer_file
-from depthgauge.llm.toxicity import score_toxicity, train_toxicity
+from depthgauge.llm.toxicity import TextCNN, score_toxicity, train_toxicity
 
 TEXTS = ["Hello, World!  it's\n\n fine", "", " ", "x\xa0\n b　 c", "é" * 300, "word " * 3000, "tab\t \x1c z 'll", "Hello, World!", None]
 SCHEMA = "doc_id long, text string, ids string, piece string"
@@ -119,3 +119,14 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([(r.toxicity >= 0.5) == (r.doc_id % 4 == 0) for r in aside]) > 0.95
     assert all(0 <= r.toxicity <= 1 for r in scored) and len(scored) == 401
     assert train_toxicity(docs, labels.limit(0)).base < 0
+
+
+def test_thresholds_of_languages_with_one_kind_of_rows():
+    rng, model = np.random.default_rng(4), TextCNN()
+    labels = np.array([0, 1] * 40 + [0] * 8 + [1] * 8)
+    scores = np.where(labels == 1, 0.8, 0.1) + rng.uniform(0, 0.1, len(labels))
+    model.calibrate(scores, labels, np.array(["en"] * 80 + ["es"] * 8 + ["fr"] * 8))
+    for lang in ("en", "es", "fr", "it"):
+        assert 0.2 < model.thresholds.get(lang, model.threshold) < 0.8
+    model.calibrate(np.array([0.1, 0.2]), np.array([0, 0]), np.array(["es", "es"]))
+    assert model.threshold == 0.5
