@@ -75,10 +75,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
 
     N-grams are ``size`` words as white space separates them, compared as sets.  ``class_id`` is the smallest id with
     the same set, ``component_id`` the smallest that links reach, and ``kept`` marks the one document that stays of each
-    component.  Null and empty texts link with nothing.  Rows with equal ids count as one document.  Null ids take part
-    as one document that sorts first; other columns are ignored.
+    component.  Null and empty texts link with nothing.  Rows with equal ids and texts count as one document, which
+    ``doc_id`` and ``text_key`` (a hash of the text) tell from others.  Null ids sort first; other columns are ignored.
     """
-    texts = id_and_text(docs)
+    texts = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
     length = prefix_length(trees, depth, similarity, recall)
     factors = np.random.default_rng(5).integers(1, 2**63, (2, trees * length)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -97,39 +97,41 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
             for k in range(length):
                 prefix = mix(prefix + signature[k::length] + np.uint64(k + 1))
             lists = pa.ListArray.from_arrays(np.arange(0, trees * len(sizes) + 1, trees, dtype=np.int32), prefix.T.ravel().view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(content.view(np.int64)), pa.array(sizes), lists],
-                                             names=["doc_id", "content", "grams", "prefixes"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(content.view(np.int64)), pa.array(sizes), lists],
+                                             names=["doc_id", "text_key", "content", "grams", "prefixes"])
 
-    signed = stored(texts.mapInArrow(sign, "doc_id long, content long, grams long, prefixes array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(sign, "doc_id long, text_key long, content long, grams long, prefixes array<long>"), "signatures")
+    # Classes are numbered, as ids may be missing or repeat; the numbers hold because they are stored.
     classes = stored(signed.where("grams > 0").groupBy("content", "grams")
-                     .agg(F.min(F.struct("doc_id", "prefixes")).alias("one"), F.countDistinct("doc_id").alias("copies"))
-                     .select(F.col("one.doc_id").alias("class_id"), "content", "grams", "copies", "one.prefixes"), "classes")
-    leaves = classes.select("class_id", F.posexplode("prefixes").alias("tree", "prefix"))
-    met = leaves.groupBy("tree", "prefix").agg(F.min("class_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    clusters = components(leaves.join(met, ["tree", "prefix"]).select(F.col("class_id").alias("a"), "b"))
-    clusters = stored(clusters.select(F.col("id").alias("class_id"), F.col("component").alias("cluster")), "clusters")
+                     .agg(F.min(F.struct("doc_id", "text_key", "prefixes")).alias("one"), F.countDistinct("doc_id", "text_key").alias("copies"))
+                     .select(F.monotonically_increasing_id().alias("class"), F.struct("one.doc_id", "one.text_key").alias("first"),
+                             "content", "grams", "copies", "one.prefixes"), "classes")
+    leaves = classes.select("class", F.posexplode("prefixes").alias("tree", "prefix"))
+    met = leaves.groupBy("tree", "prefix").agg(F.min("class").alias("b"), F.count("*").alias("n")).where("n > 1")
+    clusters = components(leaves.join(met, ["tree", "prefix"]).select(F.col("class").alias("a"), "b"))
+    clusters = stored(clusters.select(F.col("id").alias("class"), F.col("component").alias("cluster")), "clusters")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (clusters.join(blocks, "cluster").join(classes.select("class_id", "copies"), "class_id")
-             .withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int")))
+    dealt = (clusters.join(blocks, "cluster").join(classes.select("class", "first.doc_id", "first.text_key", "copies"), "class")
+             .withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             grams, edges = ngram_sets(data, offsets, size)
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(k) for k in ("cluster", "class_id", "copies", "block", "blocks")],
+                [*[batch.column(k) for k in ("cluster", "class", "copies", "block", "blocks")],
                  pa.ListArray.from_arrays(edges.astype(np.int32), grams.view(np.int64))],
-                names=["cluster", "class_id", "copies", "block", "blocks", "grams"])
+                names=["cluster", "class", "copies", "block", "blocks", "grams"])
 
-    sets = texts.join(dealt.hint("merge"), texts["doc_id"] == dealt["class_id"]).select(
-        "cluster", "class_id", "copies", "block", "blocks", "text").mapInArrow(
-        gather, "cluster long, class_id long, copies long, block int, blocks int, grams array<long>")
+    sets = texts.join(dealt.hint("merge"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select(
+        "cluster", "class", "copies", "block", "blocks", "text").mapInArrow(
+        gather, "cluster long, class long, copies long, block int, blocks int, grams array<long>")
     # A cluster of many blocks sends each class to every pair of blocks that its own is in.
     met = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "class_id", "copies", "grams")
+        "block", "class", "copies", "grams")
 
     def verify(table: pa.Table) -> pa.Table:
-        ids, first = np.unique(table["class_id"].to_numpy(), return_index=True)
+        ids, first = np.unique(table["class"].to_numpy(), return_index=True)
         table = table.take(first)
         block, copies = table["block"].to_numpy(), table["copies"].to_numpy()
         grams = [x.values.to_numpy().view(np.uint64) for x in table["grams"]]
@@ -150,11 +152,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
 
     found = stored(met.groupBy("cluster", "low", "high").applyInArrow(verify, "id long, links long, root long"), "links")
     joined = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    outcome = (classes.select("class_id", "content", "grams", "copies")
-               .join(found.groupBy(F.col("id").alias("class_id")).agg(F.sum("links").alias("links")), "class_id", "left")
-               .join(joined.withColumnRenamed("id", "class_id"), "class_id", "left"))
-    return (signed.select("doc_id", "content", "grams").join(outcome, ["content", "grams"], "left").select(
-        own_id(), F.coalesce("class_id", "doc_id").alias("class_id"),
+    joined = joined.select(F.col("id").alias("class"), "component").join(classes.select("class", "first"), "class")
+    joined = joined.select("class", "component").join(joined.groupBy("component").agg(F.min("first").alias("least")), "component")
+    outcome = (classes.select("class", "first", "content", "grams", "copies")
+               .join(found.groupBy(F.col("id").alias("class")).agg(F.sum("links").alias("links")), "class", "left")
+               .join(joined.select("class", "least"), "class", "left")
+               .select("content", "grams", "copies", "links", "first", F.coalesce("least", "first").alias("least")))
+    return signed.select("doc_id", "text_key", "content", "grams").join(outcome, ["content", "grams"], "left").select(
+        own_id(), F.coalesce("first.doc_id", "doc_id").alias("class_id"),
         F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
-        F.coalesce("component", "class_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+        F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.struct("doc_id", "text_key") == F.col("least"), F.lit(True)).alias("kept"), "text_key")

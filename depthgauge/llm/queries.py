@@ -81,7 +81,7 @@ def byte_level_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and components of documents that share four fifths of their five-word n-grams."""
-    return near_duplicates(table(spark, sf_dir, "documents"))
+    return near_duplicates(table(spark, sf_dir, "documents")).drop("text_key")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from depthgauge.llm.components import components, local_components
 from depthgauge.llm.embedding_dedup import link_embeddings
 from depthgauge.llm.near_duplicates import near_duplicates
@@ -117,3 +118,15 @@ def test_every_query_gets_all_its_neighbours(spark):
     for rows, n in ((vectors, 20), (vectors.where("vec_id >= 305"), 14)):
         found = nearest_neighbours(rows, rows).groupBy("query_id").count().collect()
         assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0 if n == 20 else 305, 320), n)
+
+
+def test_documents_with_missing_or_repeated_ids(spark):
+    base = [[f"{name}{i}" for i in range(100)] for name in "abc"]
+    texts = [" ".join(words[:100 - cut]) for words in base for cut in (0, 1, 2)]
+    rows = [(None, t) for t in [*texts[:6], texts[0]]] + [(7, texts[6]), (7, texts[7]), (8, texts[8]), (9, texts[3]), (None, None), (7, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs).where("n_links > 0").collect()
+    assert sorted(r.n_links for r in found) == [2] * 7 + [3] * 4
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(None, None), (7, "other")} < set(kept)
+    assert sorted(t[0] for _, t in kept if t and t != "other") == ["a", "b", "c"]
