@@ -1,8 +1,7 @@
-"""Near-duplicate documents: a Jaccard join on word n-grams by a MinHash LSH forest with exact verification.
+"""Near-duplicate documents: a Jaccard join on word n-grams by MinHash bands with exact verification.
 
-Every tree of the forest orders documents by a signature of MinHash values.  Two documents meet in a tree if the first
-values agree; the matched prefix is shortened from the full depth until a pair at the threshold meets in some tree with
-the wanted probability.  Documents with equal n-grams are one class from the start.  Classes that meet form clusters,
+Every tree gives documents a signature of MinHash values.  Two documents meet in a tree if all of these agree; there are
+as many as still let a pair at the threshold meet in some tree with the wanted probability, the same for all documents.  Documents with equal n-grams are one class from the start.  Classes that meet form clusters,
 each of which compares the n-grams themselves, block by block.
 """
 
