@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depthgauge.llm.byte_bpe import decode_ids, encode_texts
 from depthgauge.llm.embedding_dedup import link_embeddings
+from depthgauge.llm.exact_dedup import exact_duplicates, normalised
 from depthgauge.llm.frames import table
 from depthgauge.llm.grammar import read_token_files, write_token_files
 from depthgauge.llm.near_duplicates import near_duplicates
@@ -93,3 +94,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and components of embeddings of one label with a cosine of at least 0.93."""
     return link_embeddings(table(spark, sf_dir, "embeddings"))
+
+
+def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for the case of A-Z, with a digest of each text."""
+    found = exact_duplicates(table(spark, sf_dir, "documents"), [F.sha2(normalised(), 256).alias("text_sha256")])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "carried.text_sha256")
