@@ -14,6 +14,7 @@ from depthgauge.llm.near_duplicates import near_duplicates
 from depthgauge.llm.nearest_neighbours import nearest_neighbours
 from depthgauge.llm.packing import pack_documents
 from depthgauge.llm.personal_data import personal_spans
+from depthgauge.llm.phrases import collocations
 from depthgauge.llm.suffix_dedup import find_repeated_bytes
 from depthgauge.llm.tokens import tokenizer_file
 from depthgauge.llm.toxicity import held_out, score_toxicity, train_toxicity
@@ -100,3 +101,8 @@ def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal but for the case of A-Z, with a digest of each text."""
     found = exact_duplicates(table(spark, sf_dir, "documents"), [F.sha2(normalised(), 256).alias("text_sha256")])
     return found.select("doc_id", "keep_id", "group_size", "kept", "carried.text_sha256")
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most prefer each other's company."""
+    return collocations(table(spark, sf_dir, "documents"))

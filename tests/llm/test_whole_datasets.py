@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from depthgauge.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from depthgauge.llm.manifest import dataset_manifest, document_digest, folded
+from depthgauge.llm.phrases import collocations, tile_counts
 
 SCHEMA = "doc_id long, source string, lang string, n_chars int, text string, kept string, tree string"
 
@@ -86,3 +89,51 @@ def test_manifests_of_few_rows(spark):
     assert dataset_manifest(docs.limit(0)).collect() == []
     lone = dataset_manifest(docs.where("source = 'lone'")).collect()[0]
     assert lone.leaf == lone.subroot == lone.root and lone.siblings == []
+
+
+def test_tile_counts():
+    rng = np.random.default_rng(5)
+    first, last = (rng.integers(0, 2500, 200_000) ** 2 // 2500 for _ in range(2))
+    pairs, times = tile_counts(first.astype(np.int32), last.astype(np.int32))
+    assert dict(zip(pairs.tolist(), times.tolist(), strict=True)) == Counter((first << 32 | last).tolist())
+    assert [len(x) for x in tile_counts(np.zeros(0, np.int32), np.zeros(0, np.int32))] == [0, 0]
+
+
+def plain_collocations(rows: list[tuple], least: int, top: int) -> list[tuple]:
+    times, n = Counter(), Counter()
+    for lang, text in rows:
+        lang = lang or "und"
+        for piece in re.split(r"[.,;:!?\n-\r]", lowered(text)):
+            words = re.findall(r"[^ \t]+", piece)
+            n[lang] += len(words)
+            times.update((lang, *words[i:i + k]) for k in range(1, 6) for i in range(len(words) - k + 1))
+    often = {p for p, a in times.items() if len(p) > 2 and a >= least}
+    inner = defaultdict(int)
+    for lang, *p in often:
+        for k in range(2, len(p)):
+            for i in range(len(p) - k + 1):
+                inner[(lang, *p[i:i + k])] = max(inner[(lang, *p[i:i + k])], times[(lang, *p)])
+    found = defaultdict(list)
+    for p in often:
+        lang, a = p[0], times[p]
+        cuts = [(1000 * a * n[lang] // (times[p[:k]] * times[(lang, *p[k:])]), k, times[p[:k]], times[(lang, *p[k:])]) for k in range(2, len(p))]
+        score, _, left, right = min(cuts)
+        if inner[p] < a:
+            found[lang].append((-score, -a, " ".join(p[1:]).encode(), left, right))
+    return sorted((lang, i + 1, x[2].decode(), -x[1], x[3], x[4], n[lang], -x[0]) for lang, all_ in found.items() for i, x in enumerate(sorted(all_)[:top]))
+
+
+def test_collocations(spark):
+    rng = random.Random(9)
+    common = [f"W{i}" for i in range(30)] + ["é", "É", "x\u00a0y", "%"]
+    fixed = ["new York city", "on the other hand side", "a a a a a a", "once upon a time"]
+    rows = []
+    for i in range(900):
+        parts = [rng.choice(fixed) if rng.random() < 0.3 else rng.choice(common) for _ in range(rng.randrange(40))]
+        rows.append((rng.choice(["en", "en", "fr", None]), "".join(p + rng.choice([" ", " ", "  ", "\t", ". ", "\n", ","]) for p in parts), i))
+    rows += [(None, None, 0), ("en", "", 0), ("de", "lone words", 0), rows[3], ("fr", "once upon a time " * 40_000, 0)]
+    docs = spark.createDataFrame(rows, "lang string, text string, rank int")
+    got = sorted(map(tuple, collocations(docs, least=20, top=60).collect()))
+    assert got == plain_collocations([r[:2] for r in rows], 20, 60)
+    assert {r[0] for r in got} == {"en", "fr", "und"}
+    assert collocations(docs.limit(0)).collect() == []
