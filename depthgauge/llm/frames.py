@@ -24,24 +24,24 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
+def write_parquet(df: DataFrame, path: str, **options: str) -> None:
     """Writes ``df`` and lets go of the shuffle files that only this needed."""
     conf = df.sparkSession.conf
     before = conf.get(CLEANUP, "false")
     conf.set(CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     finally:
         conf.set(CLEANUP, before)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps start from the files, so a lost executor costs only its own tasks.
     """
     path = work_dir(df.sparkSession, name)
-    write_parquet(df, path)
+    write_parquet(df, path, **options)
     found = df.sparkSession.read.schema(df.schema).parquet(path)
     found.stored_path = path
     return found

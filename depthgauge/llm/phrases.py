@@ -41,10 +41,14 @@ BLOCK, HELD = 1 << 22, 1 << 25
 #: Binary digits of a tile's side, and pairs from which on a tile is dense.
 SIDE, DENSE = 10, 1 << 15
 
+#: How Parquet writes rows of megabytes: by default it looks at a page's size only every 100 rows.
+LARGE = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1"}
+
 BLOCKS = "block long, lang string, words array<string>, times array<int>, codes binary"
-TEXTS = "block long, lang string, first binary, words binary"
+TEXTS = "block long, lang string, words binary, first binary"
 COUNTS = "block long, lang string, bucket int, pairs binary, times binary"
 FREQUENT = "lang string, bucket int, pair long, times long"
+DEALT = "lang string, bucket int, block long, pairs binary, ids binary"
 KNOWN = "block long, pairs binary, ids binary"
 
 
@@ -56,6 +60,17 @@ def _row(schema: str, *values) -> pa.RecordBatch:
                                        for v, (_, t) in zip(values, fields, strict=True)], [n for n, _ in fields])
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """The rows one at a time; their values are read where they are needed."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch[name][i] for name in batch.schema.names}
+
+
+def _numbers(value: pa.Scalar, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), kind)
+
+
 def _coded(data: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words of a text, how often each occurs, and the text as their numbers with -1 at the end of each piece."""
     starts, ends = word_spans(data, np.array([0, len(data)]), BETWEEN)
@@ -119,7 +134,9 @@ def tile_counts(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.nda
         pairs.append(((t >> 32 << SIDE) + (at >> SIDE)) << 32 | ((t & 0xFFFFFFFF) << SIDE) + (at & low))
         times.append(cells[at])
     rest, n = np.unique(first[sparse] << 32 | last[sparse], return_counts=True)
-    return np.concatenate([*pairs, rest]), np.concatenate([*times, n])
+    pairs, times = np.concatenate([*pairs, rest]), np.concatenate([*times, n])
+    order = np.argsort(pairs)  # in order, pairs compress to half
+    return pairs[order], times[order]
 
 
 def _added(pairs: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,9 +148,10 @@ def _added(pairs: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray
     return keys[heads], np.add.reduceat(n[order], heads) if len(keys) else n
 
 
-def _pair_codes(row: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pair_codes(row: dict[str, pa.Scalar], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where in a text pairs begin that make phrases of ``length`` words, and the two numbers of each."""
-    first, words = np.frombuffer(row["first"], np.int32), np.frombuffer(row["words"], np.int32)
+    words = _numbers(row["words"])
+    first = words if length == 2 else _numbers(row["first"])
     n = max(0, len(words) - length + 1)
     fits = (first[:n] >= 0) & (words[length - 1:][:n] >= 0)
     if length > 2:  # the last words are frequent together too
@@ -144,7 +162,7 @@ def _pair_codes(row: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _counted(length: int, buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in _rows(batches):
             pairs, times = tile_counts(*_pair_codes(row, length)[1:])
             bucket = (mix(pairs.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
@@ -152,7 +170,7 @@ def _counted(length: int, buckets: int) -> Callable:
             pairs, times = pairs[order], times[order].astype(np.int32)
             for k in np.flatnonzero(np.diff(edges)).tolist():
                 here = slice(edges[k], edges[k + 1])
-                yield _row(COUNTS, row["block"], row["lang"], k, pairs[here].tobytes(), times[here].tobytes())
+                yield _row(COUNTS, row["block"].as_py(), row["lang"].as_py(), k, pairs[here].tobytes(), times[here].tobytes())
     return run
 
 
@@ -168,12 +186,13 @@ def _summed(least: int) -> Callable:
                 yield pa.RecordBatch.from_arrays([pa.array([key[0]] * len(n), pa.string()), pa.array(np.full(len(n), key[1], np.int32)),
                                                   pa.array(keys), pa.array(n)], ["lang", "bucket", "pair", "times"])
 
-        for row in (r for b in batches for r in b.to_pylist()):
-            if (row["lang"], row["bucket"]) != key:
+        for row in _rows(batches):
+            own = row["lang"].as_py(), row["bucket"].as_py()
+            if own != key:
                 yield from frequent()
-                key, pairs, times = (row["lang"], row["bucket"]), [], []
-            pairs.append(np.frombuffer(row["pairs"], np.int64))
-            times.append(np.frombuffer(row["times"], np.int32).astype(np.int64))
+                key, pairs, times = own, [], []
+            pairs.append(_numbers(row["pairs"], np.int64).copy())
+            times.append(_numbers(row["times"]).astype(np.int64))
             if len(pairs) > 1 and sum(map(len, pairs[1:])) > max(1 << 20, len(pairs[0])):
                 (pairs, times) = ([x] for x in _added(pairs, times))
         yield from frequent()
@@ -181,41 +200,50 @@ def _summed(least: int) -> Callable:
 
 
 def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of a block that got a number, with these."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            pairs, known = np.frombuffer(batch["pairs"][i].as_py(), np.int64), batch["known"][i].values
-            numbered_pairs, ids = known.field("pair").to_numpy(), known.field("id").to_numpy()
-            at = np.minimum(np.searchsorted(numbered_pairs, pairs), len(numbered_pairs) - 1)
-            hit = numbered_pairs[at] == pairs
+    """The pairs of each block that got a number, with these; a bucket's row without a block comes first and tells them."""
+    bucket, known, numbers = None, None, None
+    for row in _rows(batches):
+        own, pairs = (row["lang"].as_py(), row["bucket"].as_py()), _numbers(row["pairs"], np.int64)
+        if not row["block"].is_valid:
+            bucket, known, numbers = own, pairs.copy(), _numbers(row["ids"]).copy()
+        elif own == bucket:
+            at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+            hit = known[at] == pairs
             if hit.any():
-                yield _row(KNOWN, batch["block"][i].as_py(), pairs[hit].tobytes(), ids[at[hit]].astype(np.int32).tobytes())
+                yield _row(KNOWN, row["block"].as_py(), pairs[hit].tobytes(), numbers[at[hit]].tobytes())
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbered pairs of each bucket, in order, as a row like those of the blocks."""
+    for row in _rows(batches):
+        pairs, ids = row["known"].values.field("pair").to_numpy(), row["known"].values.field("id").to_numpy()
+        yield _row(DEALT, row["lang"].as_py(), row["bucket"].as_py(), None, pairs.tobytes(), ids.astype(np.int32).tobytes())
 
 
 def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks with the words' frequency ranks in place of their own numbers, -1 for rare ones."""
-    for row in (r for b in batches for r in b.to_pylist()):
-        codes = np.frombuffer(row["codes"], np.int32)
+    for row in _rows(batches):
+        codes, known = _numbers(row["codes"]), row["ids"].values
         ids = np.full(max(int(codes.max(initial=0)) + 2, 2), -1, np.int32)  # the last one stands for the end of a piece
-        ids[[x["at"] for x in row["ids"]]] = [x["id"] for x in row["ids"]]
-        words = ids[codes].tobytes()
-        yield _row(TEXTS, row["block"], row["lang"], words, words)
+        ids[known.field("at").to_numpy()] = known.field("id").to_numpy()
+        yield _row(TEXTS, row["block"].as_py(), row["lang"].as_py(), ids[codes].tobytes(), None)
 
 
 def _phrase_numbers(length: int) -> Callable:
     """Blocks in which the numbers of phrases of ``length`` words take the place of those of their first words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
-            known = np.concatenate([np.frombuffer(x["pairs"], np.int64) for x in row["found"]])
-            ids = np.concatenate([np.frombuffer(x["ids"], np.int32) for x in row["found"]])
+        for row in _rows(batches):
+            found = row["found"].values
+            known = np.concatenate([_numbers(x, np.int64) for x in found.field("pairs")])
+            ids = np.concatenate([_numbers(x) for x in found.field("ids")])
             order = np.argsort(known)
             known, ids = known[order], ids[order]
             at, first, last = _pair_codes(row, length)
             pairs = first.astype(np.int64) << 32 | last
             place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-            numbers = np.full(len(row["words"]) // 4, -1, np.int32)
+            numbers = np.full(len(_numbers(row["words"])), -1, np.int32)
             numbers[at] = np.where(known[place] == pairs, ids[place], -1)
-            yield _row(TEXTS, row["block"], row["lang"], numbers.tobytes(), row["words"])
+            yield _row(TEXTS, row["block"].as_py(), row["lang"].as_py(), row["words"].as_py(), numbers.tobytes())
     return run
 
 
@@ -228,25 +256,27 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The added line break keeps a text's last piece apart from the next text.
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text"))
-    blocks = stored(texts.mapInArrow(_blocks, BLOCKS), "phrase_blocks")
+    blocks = stored(texts.mapInArrow(_blocks, BLOCKS), "phrase_blocks", **LARGE)
     words = blocks.select("lang", F.inline(F.arrays_zip("words", "times"))).groupBy("lang", "words").agg(F.sum("times").alias("times"))
     words = stored(words, "phrase_words")
     order = [F.desc("times"), "word"]
     found = [stored(numbered(words.where(F.col("times") >= least).withColumnRenamed("words", "word"), ["lang"], order, "id"), "phrase_word_numbers")]
     own = blocks.select("block", "lang", F.posexplode("words").alias("at", "word")).join(found[0], ["lang", "word"])
     own = own.groupBy("block").agg(F.collect_list(F.struct("at", (F.col("id") - 1).cast("int").alias("id"))).alias("ids"))
-    texts = stored(blocks.select("block", "lang", "codes").join(own, "block").mapInArrow(_word_numbers, TEXTS), "phrase_texts")
+    texts = stored(blocks.select("block", "lang", "codes").join(own, "block").mapInArrow(_word_numbers, TEXTS), "phrase_texts", **LARGE)
+    discard(blocks)
     for length in range(2, longest + 1):
-        counts = stored(texts.mapInArrow(_counted(length, buckets), COUNTS), "phrase_pairs")
+        counts = stored(texts.mapInArrow(_counted(length, buckets), COUNTS), "phrase_pairs", **LARGE)
         dealt = counts.drop("block").repartition("lang", "bucket").sortWithinPartitions("lang", "bucket")
         pairs = stored(dealt.mapInArrow(_summed(least), FREQUENT), "phrase_sums")
         pairs = stored(numbered(pairs, ["lang"], [F.desc("times"), "pair"], "id"), "phrase_numbers")
         found.append(pairs)
         if length < longest:
             known = pairs.groupBy("lang", "bucket").agg(F.sort_array(F.collect_list(F.struct("pair", (F.col("id") - 1).alias("id")))).alias("known"))
-            seen = counts.select("lang", "bucket", "block", "pairs").join(known, ["lang", "bucket"]).select("block", "pairs", "known")
+            seen = counts.select("lang", "bucket", "block", "pairs", F.lit(None).cast("binary").alias("ids")).unionByName(known.mapInArrow(_packed, DEALT))
+            seen = seen.repartition("lang", "bucket").sortWithinPartitions("lang", "bucket", F.col("block").asc_nulls_first())
             seen = seen.mapInArrow(_known, KNOWN).groupBy("block").agg(F.collect_list(F.struct("pairs", "ids")).alias("found"))
-            before, texts = texts, stored(texts.join(seen, "block").mapInArrow(_phrase_numbers(length), TEXTS), "phrase_texts")
+            before, texts = texts, stored(texts.join(seen, "block").mapInArrow(_phrase_numbers(length), TEXTS), "phrase_texts", **LARGE)
             discard(before)
         discard(counts)
     return _spelled(found), words.groupBy("lang").agg(F.sum("times").alias("n"))
