@@ -1,24 +1,31 @@
 """Placing raw reads on their sample's genome with a distributed seed join.
 
-This is a seed-and-cluster placement in the spirit of minimap2, not a
+This is a seed-and-chain placement in the spirit of minimap2, not a
 base-level aligner:
 
-1. every k-mer of the genome (upper-cased, only A/C/G/T) with its position;
-2. every k-mer of each read and of its reverse complement;
-3. an equi-join of the two on (genome, k-mer) - no candidate is dropped;
-4. per read, strand and contig, hits ordered by diagonal (genome position
-   minus read position) are cut into clusters wherever the diagonal jumps by
-   more than ``max_gap``;
-5. the cluster with most hits wins (ties: contig, position, strand) if it has
-   at least ``min_hits``; its span, extended to the read's ends, becomes one
-   M block with flag 0 or 16.  Other reads become unmapped rows (flag 4).
-
-The CIGAR describes covered genome positions only, which is what depth
-needs; it is not a base-level alignment.
+1. minimizers: of every ``WINDOW`` neighbouring k-mers, the one with the least
+   hash, a k-mer and its reverse complement being one.  Genome and reads are
+   thinned by the same rule, so a shared stretch gives shared seeds;
+2. an equi-join of both on (genome, seed) - no candidate is dropped;
+3. per read, strand and contig, seeds whose diagonals (genome position minus
+   read position) lie close together are chained: the longest series that
+   runs in the same order on both;
+4. the longest chain wins (ties: contig, position, strand).  Its span,
+   extended to the read's ends, becomes the alignment, with flag 0 or 16.
+   Where its diagonal jumps, the CIGAR has a deletion or an insertion.  Other
+   reads become unmapped rows (flag 4).
+
+The CIGAR describes covered genome positions, which is what depth needs; it
+is not a base-level alignment.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +33,17 @@ from depthgauge.config import FLAG_REVERSE, FLAG_UNMAPPED, NON_PRIMARY_FLAGS
 from depthgauge.sources.fasta import sequence_lines
 
 K = 15
+#: Neighbouring k-mers of which one becomes a seed; shorter reads than K + WINDOW - 1 bases have none.
+WINDOW = 5
+#: Genome lines that are cut into seeds together.
+CHUNK_LINES = 1000
+#: Seeds of one chain may shift by this many bases from one to the next in order of their diagonals.
+MAX_SHIFT = 500
+#: A shift from which on the CIGAR shows it.
+MIN_GAP = 20
+
+BASE = np.full(256, 4, np.int64)
+BASE[list(b"ACGTacgt")] = [0, 1, 2, 3] * 2
 
 
 def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
@@ -53,72 +71,177 @@ def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
     return out.filter((F.length("kmer") == k) & F.col("kmer").rlike("^[ACGT]+$"))
 
 
-def read_seeds(reads: DataFrame, k: int = K) -> DataFrame:
-    """Seeds of both strands: read key columns, strand (0 forward, 1 reverse), qpos (0-based), kmer, read_length.
+def minimizers(text: np.ndarray, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions, hashes and strands (1: the reverse complement was hashed) of the seeds of a sequence of letters.
+
+    Windows with anything but A, C, G and T have no seed.  Of equal hashes the leftmost counts.
+    """
+    base = BASE[text]
+    n = len(base) - k + 1
+    if n < window:
+        return (np.zeros(0, np.int64),) * 3
+    forward, backward, bad = np.zeros(n, np.int64), np.zeros(n, np.int64), np.concatenate([[0], np.cumsum(base > 3)])
+    for i in range(k):
+        forward = forward << 2 | base[i:i + n] & 3
+        backward |= (3 - base[i:i + n] & 3) << 2 * i
+    code, mask = np.minimum(forward, backward), (1 << 2 * k) - 1
+    for factor in (0x2C1B3C6D, 0x297A2D39):  # odd factors and shifts keep different k-mers different
+        code = code * factor & mask
+        code ^= code >> k
+    keys = code << 32 | np.arange(n)
+    least = keys[:n - window + 1]
+    for i in range(1, window):
+        least = np.minimum(least, keys[i:n - window + 1 + i])
+    least = least[bad[k + window - 1:] == bad[:len(least)]]
+    at = np.unique(least & 0xFFFFFFFF)
+    return at, code[at], (backward[at] < forward[at]).astype(np.int64)
+
+
+def _genome_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (r for b in batches for r in b.to_pylist()):
+        text = np.frombuffer((row["before"] + row["bases"] + row["after"]).encode("ascii", "replace"), np.uint8)
+        at, seed, strand = minimizers(text)
+        at -= len(row["before"])
+        own = (at >= 0) & (at < len(row["bases"]))
+        n = int(own.sum())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row["fasta_path"]] * n, pa.string()), pa.array([row["contig"]] * n, pa.string()),
+             pa.array(at[own] + row["start"] + 1), pa.array(seed[own]), pa.array(strand[own])], ["ref_id", "contig", "gpos", "seed", "gstrand"])
+
+
+def genome_seeds(genome_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The seeds of every contig: ref_id, contig, gpos (1-based start), seed, gstrand.
 
-    Every k-mer of the read and of its reverse complement is a seed, so any
-    error-free stretch of k bases finds its place on the genome.
+    Contigs are cut into chunks of lines that know the bases beside them, so a chromosome is spread over many tasks and
+    has the same seeds as in one piece.
     """
-    seq = F.upper(F.col("seq"))
-    rc = F.reverse(F.translate(seq, "ACGT", "TGCA"))
-    keys = ["run_id", "barcode", "ref_id", "path", "record_no", "read_id", "read_length"]
-    both = reads.select(
-        "run_id", "barcode", "ref_id", "path", "record_no", "read_id", F.length("seq").alias("read_length"),
-        F.explode(F.array(F.struct(F.lit(0).alias("strand"), seq.alias("text")),
-                          F.struct(F.lit(1).alias("strand"), rc.alias("text")))).alias("s"),
-    ).select(*keys, F.col("s.strand").alias("strand"), F.col("s.text").alias("text"))
-    last = F.length("text") - k
-    seeds = both.filter(last >= 0).select(
-        *keys, "strand", "text", F.explode(F.sequence(F.lit(0), last)).alias("qpos"))
-    seeds = seeds.select(*keys, "strand", "qpos", F.substring("text", F.col("qpos") + 1, k).alias("kmer"))
-    return seeds.filter(F.col("kmer").rlike("^[ACGT]+$"))
-
-
-def map_reads(reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame, k: int = K,
-              max_gap: int = 50, min_hits: int = 3) -> DataFrame:
+    lines = sequence_lines(genome_lines).filter(F.length("bases") > 0)
+    key = ["fasta_path", "contig_ord", "contig"]
+    ordered = F.array_sort(F.collect_list(F.struct("line_no", "bases")))
+    chunks = lines.groupBy(*key, F.expr(f"line_no div {chunk_lines}").alias("chunk")).agg(
+        F.array_join(F.transform(ordered, lambda x: x["bases"]), "").alias("bases"))
+    # One short row per chunk: its length and its outermost bases, which are all that its neighbours need.
+    reach = K + WINDOW - 2
+    edges = chunks.select(*key, "chunk", F.length("bases").alias("n"), F.left("bases", F.lit(reach)).alias("head"),
+                          F.right("bases", F.lit(WINDOW - 1)).alias("tail"))
+    w = Window.partitionBy(*key).orderBy("chunk")
+    edges = edges.select(
+        *key, "chunk", F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
+        F.right(F.array_join(F.collect_list("tail").over(w.rowsBetween(1 - WINDOW, -1)), ""), F.lit(WINDOW - 1)).alias("before"),
+        F.left(F.array_join(F.collect_list("head").over(w.rowsBetween(1, reach)), ""), F.lit(reach)).alias("after"))
+    rows = chunks.join(edges, [*key, "chunk"]).select("fasta_path", "contig", "start", "before", "bases", "after")
+    return rows.mapInArrow(_genome_seeds, "ref_id string, contig string, gpos long, seed long, gstrand long")
+
+
+def _read_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            text = np.frombuffer((batch["seq"][i].as_py() or "").encode("ascii", "replace"), np.uint8)
+            at, seed, strand = minimizers(text)
+            if len(at):
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array([batch[c][i].as_py()] * len(at), batch.schema.field(c).type) for c in ("ref_id", "path", "record_no")),
+                     pa.array(np.full(len(at), len(text))), pa.array(np.full(len(at), len(at))), pa.array(at), pa.array(seed), pa.array(strand)],
+                    ["ref_id", "path", "record_no", "read_length", "seeds", "qpos", "seed", "qstrand"])
+
+
+def longest_chain(gpos: np.ndarray, qpos: np.ndarray) -> np.ndarray:
+    """Indexes of the most seeds that ascend in both positions; ``gpos`` is sorted, equal ones by falling ``qpos``."""
+    if (np.diff(qpos) > 0).all():
+        return np.arange(len(qpos))
+    ends: list[int] = []
+    last: list[int] = []
+    before = [-1] * len(qpos)
+    for i, q in enumerate(qpos.tolist()):
+        k = bisect_left(ends, q)
+        before[i] = last[k - 1] if k else -1
+        ends[k:k + 1], last[k:k + 1] = [q], [i]
+    chain = [last[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return np.array(chain[::-1])
+
+
+def _cigar(gpos: np.ndarray, qpos: np.ndarray, start: int, end: int) -> str:
+    """Matches over the span, with a deletion or insertion behind each seed after which the diagonal jumps."""
+    shift, out = np.diff(gpos - qpos), []
+    for i in np.flatnonzero(np.abs(shift) >= MIN_GAP).tolist():
+        edge = int(gpos[i]) + K
+        out.append(f"{edge - start}M{abs(int(shift[i]))}{'D' if shift[i] > 0 else 'I'}")
+        start = edge + max(int(shift[i]), 0)
+    return "".join(out) + (f"{end - start + 1}M" if end >= start else "")
+
+
+def _place(hits: dict[str, np.ndarray], read_length: int, least: int) -> tuple | None:
+    """Contig, strand, position and CIGAR of a read by its hits, or None."""
+    contigs, contig = np.unique(hits["contig"], return_inverse=True)
+    gpos, strand = hits["gpos"], hits["gstrand"] ^ hits["qstrand"]
+    qpos = np.where(strand == 1, read_length - K - hits["qpos"], hits["qpos"])
+    diagonal = gpos - qpos
+    order = np.lexsort((diagonal, strand, contig))
+    new = (np.diff(contig[order]) != 0) | (np.diff(strand[order]) != 0) | (np.diff(diagonal[order]) > MAX_SHIFT)
+    groups, best = np.split(order, np.flatnonzero(new) + 1), None
+    for group in sorted(groups, key=len, reverse=True):
+        if len(group) < max(least, best[0][0] if best else 0):
+            break
+        group = group[np.lexsort((-qpos[group], gpos[group]))]
+        chain = group[longest_chain(gpos[group], qpos[group])]
+        rank = (len(chain), -int(contig[chain[0]]), -int(gpos[chain[0]]), -int(strand[chain[0]]))
+        if len(chain) >= least and (best is None or rank > best[0]):
+            best = rank, chain
+    if best is None:
+        return None
+    chain = best[1]
+    start = max(1, int(diagonal[chain[0]]))
+    end = min(int(gpos[chain[-1]] + read_length - qpos[chain[-1]]) - 1, int(hits["length"][chain[0]]))
+    return str(contigs[contig[chain[0]]]), int(strand[chain[0]]), start, _cigar(gpos[chain], qpos[chain], start, end)
+
+
+def _placed(min_seeds: int):
+    names = ["ref_id", "path", "record_no", "contig", "strand", "pos", "cigar"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                hits = batch["hits"][i].values
+                columns = {f.name: hits.field(f.name).to_numpy(zero_copy_only=False) for f in hits.type}
+                place = _place(columns, batch["read_length"][i].as_py(), min(min_seeds, batch["seeds"][i].as_py()))
+                if place:
+                    found.append((*(batch[c][i].as_py() for c in names[:3]), *place))
+            types = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int64(), pa.string()]
+            columns = zip(*found, strict=True) if found else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
+    return run
+
+
+def map_reads(reads: DataFrame, seeds: DataFrame, contig_lengths: DataFrame, min_seeds: int = 3) -> DataFrame:
     """Alignment rows for reads placed on their sample's genome.
 
     ``reads`` has run_id, barcode, ref_id, path, record_no, read_id, seq;
-    ``kmers`` comes from :func:`genome_kmers`; ``contig_lengths`` has
-    fasta_path, contig, length.  Returns rows shaped like the alignments table
+    ``seeds`` comes from :func:`genome_seeds`; ``contig_lengths`` has
+    fasta_path, contig, length.  A chain needs ``min_seeds`` seeds, or all of a
+    short read that has fewer.  Returns rows shaped like the alignments table
     (source_file is the read file's path), one per read.
     """
-    seeds = read_seeds(reads, k)
-    hits = seeds.join(kmers.withColumnRenamed("fasta_path", "ref_id"), ["ref_id", "kmer"])
-    rkey = ["path", "record_no", "ref_id"]
-    ckey = [*rkey, "strand", "contig"]
-    wd = Window.partitionBy(*ckey).orderBy("diag", "qpos")
-    hits = hits.withColumn("diag", F.col("gpos") - F.col("qpos"))
-    hits = hits.withColumn("_new", F.when(F.col("diag") - F.lag("diag").over(wd) <= max_gap, 0).otherwise(1))
-    hits = hits.withColumn("cluster", F.sum("_new").over(wd.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    clusters = hits.groupBy(*ckey, "cluster").agg(
-        F.count("*").alias("hits"),
-        F.min_by(F.col("diag"), F.col("qpos")).alias("first_diag"),
-        F.max_by(F.col("gpos") + (F.col("read_length") - F.col("qpos")) - 1, F.col("qpos")).alias("last_end"),
-        F.min("gpos").alias("min_gpos"),
-    ).filter(F.col("hits") >= min_hits)
-    wb = Window.partitionBy(*rkey).orderBy(F.col("hits").desc(), "contig", "min_gpos", "strand")
-    best = clusters.withColumn("_rank", F.row_number().over(wb)).filter(F.col("_rank") == 1).join(
-        contig_lengths.select(F.col("contig"), F.col("length"), F.col("fasta_path").alias("ref_id")), ["ref_id", "contig"])
-    placed = best.select(
-        *rkey, "contig", "strand",
-        F.greatest(F.col("first_diag"), F.lit(1)).alias("start"),
-        F.least(F.col("last_end"), F.col("length")).alias("end"))
+    own = reads.select("ref_id", "path", F.col("record_no").cast("int").alias("record_no"), "seq").where("ref_id IS NOT NULL")
+    own = own.mapInArrow(_read_seeds, "ref_id string, path string, record_no int, read_length long, seeds long, qpos long, seed long, qstrand long")
+    lengths = contig_lengths.select(F.col("fasta_path").alias("ref_id"), "contig", "length")
+    rkey = ["ref_id", "path", "record_no"]
+    hits = own.join(seeds.join(lengths, ["ref_id", "contig"]), ["ref_id", "seed"]).groupBy(*rkey, "read_length", "seeds").agg(
+        F.collect_list(F.struct("contig", "gpos", "gstrand", "qpos", "qstrand", "length")).alias("hits"))
+    placed = hits.mapInArrow(_placed(min_seeds), "ref_id string, path string, record_no int, contig string, strand int, pos long, cigar string")
     out = reads.select("run_id", "barcode", "ref_id", "path", "record_no", "read_id").join(placed, rkey, "left")
-    mapped = F.col("contig").isNotNull() & (F.col("end") >= F.col("start"))
+    mapped = F.col("contig").isNotNull()
     return out.select(
         "run_id", "barcode", "ref_id", F.col("path").alias("source_file"), "read_id",
         F.when(mapped, F.when(F.col("strand") == 1, F.lit(FLAG_REVERSE)).otherwise(F.lit(0)))
         .otherwise(F.lit(FLAG_UNMAPPED)).cast("int").alias("flag"),
-        F.when(mapped, F.col("contig")).otherwise(F.lit("*")).alias("contig"),
-        F.when(mapped, F.col("start")).otherwise(F.lit(0)).cast("long").alias("pos"),
-        F.lit(None).cast("int").alias("mapq"),
-        F.when(mapped, F.concat((F.col("end") - F.col("start") + 1).cast("string"), F.lit("M")))
-        .otherwise(F.lit("*")).alias("cigar"),
-    )
+        F.coalesce("contig", F.lit("*")).alias("contig"), F.coalesce("pos", F.lit(0)).cast("long").alias("pos"),
+        F.lit(None).cast("int").alias("mapq"), F.coalesce("cigar", F.lit("*")).alias("cigar"))
 
 
-def mapping_accuracy(records: DataFrame, typed_reads: DataFrame, kmers: DataFrame, contig_lengths: DataFrame) -> DataFrame:
+def mapping_accuracy(records: DataFrame, typed_reads: DataFrame, seeds: DataFrame, contig_lengths: DataFrame) -> DataFrame:
     """Placements by :func:`map_reads` beside an aligner's, per genome.
 
     ``records`` are the aligner's, with ref_id and source_file.  Compared are reads with exactly one primary record and
@@ -133,7 +256,7 @@ def mapping_accuracy(records: DataFrame, typed_reads: DataFrame, kmers: DataFram
     compared = primary.join(single, ["source_file", "read_id"])
     reads = compared.select(F.lit(None).cast("string").alias("run_id"), F.lit(None).cast("string").alias("barcode"), "ref_id",
                             F.col("source_file").alias("path"), "record_no", "read_id", "seq")
-    both = map_reads(reads, kmers, contig_lengths).join(primary, key)
+    both = map_reads(reads, seeds, contig_lengths).join(primary, key)
     aligned = F.col("known_flag").bitwiseAND(F.lit(FLAG_UNMAPPED)) == 0
     here = F.col("flag") != FLAG_UNMAPPED
     same = aligned & here & (F.col("contig") == F.col("known_contig")) & (

@@ -13,7 +13,7 @@ from depthgauge.operators.sheets import SheetChecks
 from depthgauge.operators.stats import contig_histogram, run_settings, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
 from depthgauge.operators import reads as reads_ops
-from depthgauge.operators.mapping import genome_kmers
+from depthgauge.operators.mapping import genome_seeds
 from depthgauge.operators import runs as runs_ops
 from depthgauge.operators import tracks
 from depthgauge.sources.run_files import scan_run_files
@@ -158,9 +158,9 @@ class Context:
             F.min("ref_id").alias("ref_id"))
 
     @cached_property
-    def kmers(self) -> DataFrame:
-        """Every 15-mer of the genome library with its position, cached: the seed table of read mapping."""
-        return genome_kmers(self.t.genome_lines).cache()
+    def seeds(self) -> DataFrame:
+        """The minimizers of the genome library with their positions, cached for read mapping."""
+        return genome_seeds(self.t.genome_lines).cache()
 
     def runs_with(self, column: str) -> DataFrame:
         return self.t.seq_runs.filter(F.col(column).isNotNull())

@@ -39,7 +39,7 @@ def mapped_reads(ctx: Context) -> DataFrame:
     """Alignment rows for every matched read of runs kept as reads."""
     reads = ctx.matched_reads.join(ctx.sample_refs, ["run_id", "barcode"], "left").select(
         "run_id", "barcode", "ref_id", "path", "record_no", "read_id", "seq")
-    return mp.map_reads(reads, ctx.kmers, ctx.contigs.select("fasta_path", "contig", "length"))
+    return mp.map_reads(reads, ctx.seeds, ctx.contigs.select("fasta_path", "contig", "length"))
 
 
 def map_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def mapping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read placement checked against an aligner's SAM files of the same reads."""
     ctx = Context.of(spark, data_dir)
     records = sam_records(ctx.t.sam_lines.select("ref_id", "source_file", "line"))
-    return mp.mapping_accuracy(records, ctx.typed_reads, ctx.kmers, ctx.contigs.select("fasta_path", "contig", "length"))
+    return mp.mapping_accuracy(records, ctx.typed_reads, ctx.seeds, ctx.contigs.select("fasta_path", "contig", "length"))
 
 
 def consensus_genomes(spark: SparkSession, data_dir: str) -> DataFrame:

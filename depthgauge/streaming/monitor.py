@@ -117,11 +117,11 @@ class ReadMonitor(_Monitor):
     """
 
     def __init__(self, spark: SparkSession, incoming: str, work: str, ref: Reference, files: DataFrame,
-                 kmers: DataFrame, **kw):
+                 seeds: DataFrame, **kw):
         super().__init__(spark, incoming, work, ref, **kw)
         self.files = files
         # The seed table depends only on the genome library; keep it across micro-batches.
-        self.kmers = kmers.cache()
+        self.seeds = seeds.cache()
 
     def _stream(self) -> DataFrame:
         return (self.spark.readStream.schema(READ_RECORD_SCHEMA)
@@ -130,7 +130,7 @@ class ReadMonitor(_Monitor):
     def _alignments(self, batch: DataFrame) -> DataFrame:
         reads = scan_fastq(batch).join(self.files, "path").select(
             "run_id", "barcode", "ref_id", "path", "record_no", "read_id", "seq")
-        return mp.map_reads(reads, self.kmers, self.ref.contigs.select("fasta_path", "contig", "length"))
+        return mp.map_reads(reads, self.seeds, self.ref.contigs.select("fasta_path", "contig", "length"))
 
 
 def stream_records(spark: SparkSession, incoming: str, files: DataFrame, sink: str, checkpoint: str,
