@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthgauge.config import DEFAULTS
 from depthgauge.functions.rounding import percent_half_up, round_ratio_half_up
-from depthgauge.operators.depth import SAMPLE_KEY, depth_events
+from depthgauge.operators.depth import SAMPLE_KEY, depth_events, sample_contigs
 from depthgauge.operators.stats import with_settings
 
 
@@ -23,63 +26,51 @@ def file_order(alignments: DataFrame, run_files: DataFrame) -> DataFrame:
                         F.count("*").over(Window.partitionBy(*SAMPLE_KEY)).alias("files_total"))
 
 
-# Bin size for the progress sweep: a group holds one sample's changes on one
-# stretch of this many bases, whatever the number of files.
+# Positions per group of the progress sweep: what a task holds at a time is one depth value for each.
 PROGRESS_BIN = 10_000
 
-_CROSSING_SCHEMA = "run_id string, barcode string, step long, crossed long"
-
 
-def _crossings(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one (sample, contig, bin) group: how many positions first reach the threshold at each step.
+def _crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many positions of a stretch first reach the threshold at each step.
 
-    Rows hold the file step (``step``), position (``pos``) and depth change
-    (``delta``) of every file, plus the group's ``stop`` (last position) and
-    ``threshold``.  Positions are swept in order while a Fenwick tree keeps each
-    step's depth; after the changes at a position, the stretch up to the next
-    change has constant per-step depths, and its first crossing step is the
-    least f whose prefix sum reaches the threshold (found in O(log files)).
+    Rows are in order of stretch and step and hold all depth changes of that step; depth only grows from step to step.
     """
-    steps = int(pdf["files_total"].iloc[0])
-    threshold = int(pdf["threshold"].iloc[0])
-    stop = int(pdf["stop"].iloc[0])
-    tree = [0] * (steps + 1)
-    total = 0
-    top = 1 << steps.bit_length()
-    crossed: dict[int, int] = {}
-    pdf = pdf.sort_values("pos", kind="stable")
-    pos = pdf["pos"].to_numpy()
-    step = pdf["step"].to_numpy()
-    delta = pdf["delta"].to_numpy()
-    n = len(pos)
-    i = 0
-    while i < n:
-        here = int(pos[i])
-        while i < n and pos[i] == here:
-            j = int(step[i])
-            d = int(delta[i])
-            total += d
-            while j <= steps:
-                tree[j] += d
-                j += j & (-j)
-            i += 1
-        end = int(pos[i]) - 1 if i < n else stop
-        if end >= here and total >= threshold:
-            # Least f with prefix(f) >= threshold: descend the tree.
-            at, acc, bit = 0, 0, top
-            while bit:
-                nxt = at + bit
-                if nxt <= steps and acc + tree[nxt] < threshold:
-                    at, acc = nxt, acc + tree[nxt]
-                bit >>= 1
-            crossed[at + 1] = crossed.get(at + 1, 0) + end - here + 1
-    first = pdf.iloc[0]
-    return pd.DataFrame({
-        "run_id": pd.Series([str(first["run_id"])] * len(crossed), dtype="object"),
-        "barcode": pd.Series([str(first["barcode"])] * len(crossed), dtype="object"),
-        "step": pd.Series(list(crossed.keys()), dtype="int64"),
-        "crossed": pd.Series(list(crossed.values()), dtype="int64"),
-    })
+    names = ["run_id", "barcode", "step", "crossed"]
+    key, depth, covered = None, np.zeros(0, np.int64), 0
+    for batch in batches:
+        found = []
+        for i in range(batch.num_rows):
+            run_id, barcode, contig, start, stop, step, threshold = (
+                batch[c][i].as_py() for c in ("run_id", "barcode", "contig", "start", "stop", "step", "threshold"))
+            if (run_id, barcode, contig, start) != key:
+                key, depth, covered = (run_id, barcode, contig, start), np.zeros(stop - start + 1, np.int64), 0
+            changes, delta = batch["changes"][i].values, np.zeros(len(depth), np.int64)
+            delta[changes.field("pos").to_numpy() - start] = changes.field("delta").to_numpy()
+            depth += np.cumsum(delta)
+            now = int(np.count_nonzero(depth >= threshold))
+            if now > covered:
+                found.append((run_id, barcode, step, now - covered))
+                covered = now
+        columns = zip(*found, strict=True) if found else [[]] * 4
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def positions_covered(events: DataFrame, runs: DataFrame, bin_size: int = PROGRESS_BIN) -> DataFrame:
+    """Positions that first reach the run's threshold at each step: run_id, barcode, step, crossed.
+
+    ``events`` are depth changes with their ``step`` and the contig's ``length``.  The changes of a step on a stretch of
+    ``bin_size`` bases travel as one row, and a task adds up steps as they pass, however many there are.
+    """
+    key = [*SAMPLE_KEY, "contig", "bin"]
+    start = F.col("bin") * bin_size + 1
+    per_step = with_settings(events, runs).filter(F.col("threshold") > 0).groupBy(*key, "step", "length", "threshold").agg(
+        F.collect_list(F.struct("pos", "delta")).alias("changes"))
+    rows = per_step.select(*key, "step", "threshold", start.alias("start"),
+                           F.least(start + bin_size - 1, F.col("length")).alias("stop"), "changes")
+    crossed = rows.repartition(*key).sortWithinPartitions(*key, "step").mapInArrow(
+        _crossings, "run_id string, barcode string, step long, crossed long")
+    return crossed.groupBy(*SAMPLE_KEY, "step").agg(F.sum("crossed").cast("long").alias("crossed"))
 
 
 def coverage_progress(alignments: DataFrame, run_files: DataFrame, sample_ctgs: DataFrame, runs: DataFrame,
@@ -88,20 +79,17 @@ def coverage_progress(alignments: DataFrame, run_files: DataFrame, sample_ctgs:
 
     Depth after step f is the sum of the depth of files 1..f.  The depth sum
     per step is additive, so each file's covered bases are summed once and
-    accumulated over steps.  Breadth needs, for every position, the first step
-    at which its depth reaches the threshold; that is found per (sample,
-    contig, bin) by a sweep over the files' depth changes (see
-    :func:`_crossings`), so the work grows with depth changes times the log of
-    the file count, not with their product.  No per-base table is built.
+    accumulated over steps.  Breadth adds up the positions that first reach the
+    threshold at each step (:func:`positions_covered`).
     """
     order = file_order(alignments, run_files)
     ev = depth_events(alignments, bin_size, keys=(*SAMPLE_KEY, "source_file"))
     lengths = sample_ctgs.select(*SAMPLE_KEY, "contig", "length")
     ev = ev.join(lengths, [*SAMPLE_KEY, "contig"]).filter(F.col("pos") <= F.col("length"))
-    ev = ev.join(order.select(*SAMPLE_KEY, "source_file", F.col("files_so_far").alias("step"), "files_total"),
+    ev = ev.join(order.select(*SAMPLE_KEY, "source_file", F.col("files_so_far").alias("step")),
                  [*SAMPLE_KEY, "source_file"])
     stop = F.least((F.col("bin") + 1) * bin_size, F.col("length"))
-    ev = with_settings(ev, runs).withColumn("stop", stop)
+    ev = ev.withColumn("stop", stop)
 
     # Covered bases each file adds: for a bin, the sum over positions of the
     # running depth is sum(-delta * pos) plus the depth left open at the bin's
@@ -111,10 +99,7 @@ def coverage_progress(alignments: DataFrame, run_files: DataFrame, sample_ctgs:
     added = per_bin.groupBy(*SAMPLE_KEY, "step").agg(
         F.sum(F.col("_a") + F.col("_open") * (F.col("_stop") + 1)).cast("long").alias("added"))
 
-    sweep = ev.filter(F.col("threshold") > 0).select(
-        *SAMPLE_KEY, "contig", "bin", "step", "pos", "delta", "files_total", "threshold", "stop")
-    crossed = (sweep.groupBy(*SAMPLE_KEY, "contig", "bin").applyInPandas(_crossings, _CROSSING_SCHEMA)
-               .groupBy(*SAMPLE_KEY, "step").agg(F.sum("crossed").alias("crossed")))
+    crossed = positions_covered(ev, runs, bin_size)
 
     genome = sample_ctgs.groupBy(*SAMPLE_KEY).agg(F.sum("length").cast("long").alias("genome_length"))
     steps = (order.join(added.withColumnRenamed("step", "files_so_far"), [*SAMPLE_KEY, "files_so_far"], "left")
@@ -145,3 +130,40 @@ def time_to_qc_pass(progress: DataFrame, runs: DataFrame, qc_percent: float = DE
     hours = (F.unix_micros(passed_at) - F.unix_micros("submitted_at")) / F.lit(3_600_000_000.0)
     return samples.select(*SAMPLE_KEY, passed_at.alias("passed_at"),
                           F.col("_first.files_so_far").alias("files_needed"), hours.alias("hours_from_start"))
+
+
+def report_log(events: DataFrame, samples: DataFrame, files: DataFrame, contigs: DataFrame, runs: DataFrame, clean_sheet: DataFrame,
+               bin_size: int = PROGRESS_BIN, stride: int = DEFAULTS.stride, qc_percent: float = DEFAULTS.qc_percent) -> DataFrame:
+    """What a run's report holds after each newly arrived file: run_id, step, samples, failing and track_rows.
+
+    ``files`` numbers the new files of each run from 1 (run_id, step).  ``events`` are the depth changes of each sample and
+    ``samples`` (run_id, barcode, ref_id, step) tells when each was first seen; step 0 stands for all that came earlier.
+    Everything a report counts only grows with more files, so the counts are sums over samples of the step at which
+    each appears and the step at which it passes, and no report is computed anew for each file.
+    """
+    own = sample_contigs(samples, contigs)
+    inside = events.join(own.select(*SAMPLE_KEY, "contig", "length"), [*SAMPLE_KEY, "contig"]).filter(F.col("pos") <= F.col("length"))
+    genome = own.groupBy(*SAMPLE_KEY).agg(F.sum("length").cast("long").alias("genome_length"),
+                                          F.sum(F.expr(f"length div {stride}")).alias("track_rows"))
+    upto = Window.partitionBy(*SAMPLE_KEY).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered = positions_covered(inside, runs, bin_size).withColumn("covered", F.sum("crossed").over(upto))
+    passed = covered.join(genome, list(SAMPLE_KEY)).filter(percent_half_up(F.col("covered"), F.col("genome_length")) >= qc_percent)
+    passed = passed.groupBy(*SAMPLE_KEY).agg(F.min("step").alias("passed"))
+    lines = clean_sheet.groupBy(*SAMPLE_KEY).agg(F.count("*").alias("lines"))
+    each = with_settings(samples, runs).join(genome, list(SAMPLE_KEY), "left").join(passed, list(SAMPLE_KEY), "left").join(
+        lines, list(SAMPLE_KEY), "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    at_once = (F.col("threshold") <= 0) & F.col("genome_length").isNotNull()  # positions without depth reach it too
+    none = F.lit(0).cast("long")
+    seen = each.select("run_id", "step", F.when(F.col("lines") == 0, 1).otherwise(0).alias("samples"), none.alias("passing"),
+                       F.coalesce("track_rows", none).alias("track_rows"))
+    good = each.select("run_id", F.when(at_once, F.col("step")).otherwise(F.col("passed")).alias("step"), none.alias("samples"),
+                       F.greatest("lines", F.lit(1)).alias("passing"), none.alias("track_rows")).filter("step IS NOT NULL")
+    listed = clean_sheet.join(files.select("run_id").distinct(), "run_id", "left_semi").groupBy("run_id").agg(F.count("*").alias("samples")).select(
+        "run_id", none.alias("step"), "samples", none.alias("passing"), none.alias("track_rows"))
+    steps = files.select("run_id", "step", none.alias("samples"), none.alias("passing"), none.alias("track_rows"))
+    counts = ("samples", "passing", "track_rows")
+    sums = steps.unionByName(seen).unionByName(good).unionByName(listed).groupBy("run_id", "step").agg(*[F.sum(c).alias(c) for c in counts])
+    so_far = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = sums.select("run_id", "step", *[F.sum(c).over(so_far).cast("long").alias(c) for c in counts])
+    return sums.join(files.select("run_id", "step"), ["run_id", "step"]).select(
+        "run_id", "step", "samples", (F.col("samples") - F.col("passing")).alias("failing"), "track_rows")

@@ -3,58 +3,29 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthgauge.config import DEFAULTS
-from depthgauge.functions.rounding import int_div
 from depthgauge.operators.depth import SAMPLE_KEY, depth_events, genome_pieces, sample_contigs, segments_from_events
+from depthgauge.operators.ranking import numbered
 from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
 
-# Rows of one sample are numbered in buckets of this many genome positions, so
-# a deeply sequenced sample is ranked by many tasks.
-SORT_BUCKET = 1_000
-
-
-def number_within(df: DataFrame, part: Sequence[str], lead: Sequence[Column], order: Sequence[Column],
-                  name: str) -> DataFrame:
-    """Rank rows 1..N within each ``part`` group in the order given by ``lead`` then ``order``.
-
-    ``lead`` must be a coarse prefix of the full order (rows with smaller lead
-    values come first).  Rows are ranked inside each (part, lead) group by a
-    window, and each group's offset comes from a table of group sizes, so a
-    large group is split over as many tasks as it has lead values.
-    """
-    lead_cols = [c.alias(f"_lead{i}") for i, c in enumerate(lead)]
-    lead_names = [f"_lead{i}" for i in range(len(lead))]
-    keyed = df.select("*", *lead_cols)
-    sizes = keyed.groupBy(*part, *lead_names).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_last() for c in lead_names]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*part, *lead_names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    cond = [keyed[c].eqNullSafe(offsets[c]) for c in [*part, *lead_names]]
-    joined = keyed.join(offsets, cond, "left").select(keyed["*"], offsets["_offset"])
-    inner = Window.partitionBy(*part, *lead_names).orderBy(*order)
-    return joined.withColumn(name, (F.col("_offset") + F.row_number().over(inner)).cast("long")).drop(
-        "_offset", *lead_names)
-
-
 def sort_alignments(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
     """Alignment rows with contig_ord (FASTA order of the row's contig in its ref_id) and sort_ord.
 
     sort_ord ranks rows within each sample by contig_ord (unplaced last), pos,
-    read_id, flag, cigar and source_file.
+    read_id, flag, cigar and source_file.  Rows are dealt by ranges of this whole
+    order, so reads that pile up at one position are spread over many tasks.
     """
     ords = contigs.select(F.col("fasta_path").alias("ref_id"), "contig", "contig_ord")
     a = alignments.join(ords, ["ref_id", "contig"], "left")
     a = a.withColumn("contig_ord", F.when(F.col("contig") != "*", F.col("contig_ord")))
-    lead = [F.col("contig_ord"), int_div(F.col("pos"), F.lit(SORT_BUCKET)),
-            F.when(F.col("pos") == 0, F.substring("read_id", 1, 2))]
     order = [F.col("contig_ord").asc_nulls_last(), "pos", "read_id", "flag", "cigar", "source_file"]
-    out = number_within(a, list(SAMPLE_KEY), lead, order, "sort_ord")
+    out = numbered(a, SAMPLE_KEY, order, "sort_ord")
     return out.select("run_id", "barcode", "ref_id", "source_file", "read_id", "flag", "contig", "pos", "mapq",
                       "cigar", "contig_ord", "sort_ord")
 
@@ -106,7 +77,8 @@ class QcState:
         (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{self.path}/{name}"))
 
-    def _read(self, path: str, schema: str) -> DataFrame:
+    def read_or_empty(self, path: str, schema: str) -> DataFrame:
+        """A table of the state, without rows before the first is written."""
         try:
             return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:  # nothing written yet
@@ -116,7 +88,7 @@ class QcState:
 
     def _snapshot(self) -> tuple[int | None, str | None]:
         """Greatest batch id folded into a snapshot and the snapshot's folder, or (None, None)."""
-        last = self._read(f"{self.path}/manifest", self.MANIFEST_SCHEMA).orderBy(F.desc("upto"), "folder").first()
+        last = self.read_or_empty(f"{self.path}/manifest", self.MANIFEST_SCHEMA).orderBy(F.desc("upto"), "folder").first()
         return (last.upto, last.folder) if last else (None, None)
 
     def compacted_upto(self) -> int | None:
@@ -126,26 +98,28 @@ class QcState:
     def _current(self, name: str, schema: str) -> DataFrame:
         """Rows of the latest snapshot plus those of later batches (batch_id kept where it exists)."""
         upto, folder = self._snapshot()
-        batches = self._read(f"{self.path}/{name}", schema + ", batch_id long")
+        batches = self.read_or_empty(f"{self.path}/{name}", schema + ", batch_id long")
         if upto is None:
             return batches
-        snap = self._read(f"{folder}/{name}", schema + ", batch_id long")
+        snap = self.read_or_empty(f"{folder}/{name}", schema + ", batch_id long")
         return snap.unionByName(batches.filter(F.col("batch_id") > upto))
 
     def ledger(self) -> DataFrame:
         """Consumed files: run_id, barcode, path, n_rows, digest, batch_id."""
         return self._current("ledger", self.LEDGER_SCHEMA)
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame, batch_id: int, then: Callable[[DataFrame], None] | None = None) -> None:
         """Fold a batch of alignment rows in, each source file once however often it is delivered.
 
         Column ``drop_file``, if there is one, names the delivery a row came with.  A delivery that
         equals an earlier one, of this batch or another, is skipped.  One that brings other rows for a
         known file is an error: part of the file's rows would be lost or counted twice.
+        ``then`` is called with the rows that were folded in.
         """
         key = ["run_id", "barcode", "source_file"]
         if "drop_file" not in rows.columns:
             rows = rows.withColumn("drop_file", F.lit(""))
+        rows = rows.persist()  # costly to make again where they come from read mapping
         content = sorted(c for c in rows.columns if c != "drop_file")
         deliveries = rows.groupBy(*key, "drop_file").agg(
             F.count("*").alias("n_rows"), F.sum(F.xxhash64(*content).cast("decimal(20,0)")).cast("string").alias("digest")).persist()
@@ -154,6 +128,7 @@ class QcState:
         differ = both.groupBy(*key).agg(F.countDistinct("n_rows", "digest").alias("n")).filter(F.col("n") > 1).first()
         if differ:
             deliveries.unpersist()
+            rows.unpersist()
             raise ValueError(f"{differ.source_file} was delivered with different rows than before")
         once = deliveries.join(earlier, key, "left_anti").groupBy(*key).agg(
             F.min("drop_file").alias("drop_file"), F.first("n_rows").alias("n_rows"), F.first("digest").alias("digest"))
@@ -163,17 +138,25 @@ class QcState:
             self._write(fresh.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id")), "samples", batch_id)
             self._write(once.select("run_id", "barcode", F.col("source_file").alias("path"), "n_rows", "digest"), "ledger",
                         batch_id)
+            if then:
+                then(fresh)
         finally:
-            fresh.unpersist()
-            deliveries.unpersist()
+            for kept in (fresh, deliveries, rows):
+                kept.unpersist()
 
-    def events(self) -> DataFrame:
+    def events(self, before: int | None = None) -> DataFrame:
+        """Summed depth changes of all batches, or of those before one."""
         ev = self._current("events", self.EVENT_SCHEMA)
+        if before is not None:
+            ev = ev.filter(F.col("batch_id") < before)
         return ev.groupBy(*SAMPLE_KEY, "contig", "bin", "pos").agg(F.sum("delta").alias("delta")).filter(
             F.col("delta") != 0)
 
-    def samples(self) -> DataFrame:
+    def samples(self, before: int | None = None) -> DataFrame:
+        """Samples with alignment rows and their genome, of all batches or of those before one."""
         s = self._current("samples", self.SAMPLE_SCHEMA)
+        if before is not None:
+            s = s.filter(F.col("batch_id") < before)
         return s.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id"))
 
     def compact(self, upto: int) -> None:

@@ -2,25 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depthgauge.config import END_MARKER
 from depthgauge.functions.text import ancestors, drop_trailing_slash
 
 FASTQ_PASS = "/fastq_pass/"
 
 
+def plain_path(column: str) -> Column:
+    """A file's path as it is listed: without the scheme of local files and with encoded characters restored."""
+    return F.url_decode(F.regexp_replace(F.regexp_replace(column, "^file:(//)?", ""), r"\+", "%2B"))
+
+
 def list_files(spark: SparkSession, roots: list[str]) -> DataFrame:
-    """List files on disk as (path, modified, length), reading no file contents.
+    """Files on disk as (path, modified, length), reading no file contents; empty files are among them.
 
-    Uses the binaryFile source with recursive lookup and keeps only metadata
-    columns, so Spark never loads the bytes.  Note that this source skips empty
-    files and names starting with '_' or '.'.
+    Spark lists the folders.  It plans no task for an empty file, so these are found as the listed names that bring no row,
+    and only they are looked up one by one.  Names that start with '_' or '.' are skipped, as Spark does.
     """
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
-          .select(F.regexp_replace("path", "^file:", "").alias("path"),
-                  F.col("modificationTime").alias("modified"), "length"))
-    return df
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
+    full = found.select(F.regexp_replace("path", "^file:(//)?", "").alias("path"), F.col("modificationTime").alias("modified"), "length")
+    names = spark.createDataFrame([(x,) for x in found.inputFiles()], "uri string").select("uri", plain_path("uri").alias("path"))
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    empty = []
+    for row in names.join(full, "path", "left_anti").toLocalIterator():
+        path = hadoop.Path(spark._jvm.java.net.URI(row.uri))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        empty.append((row.path, status.getModificationTime(), status.getLen()))
+    rest = spark.createDataFrame(empty, "path string, ms long, length long")
+    return full.unionByName(rest.select("path", F.timestamp_millis("ms").alias("modified"), "length"))
+
+
+def run_ended(spark: SparkSession, root: str) -> bool:
+    """Whether an end marker, empty or not, lies beside a fastq_pass folder at or below ``root``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folders = [hadoop.Path(root)]
+    fs = folders[0].getFileSystem(spark._jsc.hadoopConfiguration())
+    while folders:
+        folder = folders.pop()
+        inside = list(fs.listStatus(folder)) if fs.exists(folder) else []
+        names = {s.getPath().getName(): s.isDirectory() for s in inside}
+        if "fastq_pass" in names:  # a base folder: nothing below it holds another
+            if any(re.search(END_MARKER, n) and not is_folder for n, is_folder in names.items()):
+                return True
+        else:
+            folders += [s.getPath() for s in inside if s.isDirectory()]
+    return False
 
 
 def assign_runs(files: DataFrame, runs: DataFrame, path_col: str = "path") -> DataFrame:

@@ -12,14 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depthgauge.config import DEFAULTS
 from depthgauge.operators import mapping as mp
 from depthgauge.operators.reads import scan_fastq
+from depthgauge.operators.runs import run_completion_status
+from depthgauge.operators import tracks as tr
+from depthgauge.operators.depth import depth_events, genome_pieces, sample_contigs
+from depthgauge.operators.progress import PROGRESS_BIN, report_log
+from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.operators.store import QcState
+from depthgauge.operators.summary import sample_summary, with_verdict
+from depthgauge.sources.run_files import run_ended, scan_run_files
+from depthgauge.sources.versions import VersionedTables
 
 ALIGNMENT_SCHEMA = ("run_id string, barcode string, ref_id string, source_file string, read_id string, flag int, "
                     "contig string, pos bigint, mapq int, cigar string")
@@ -48,6 +56,7 @@ class _Monitor:
         self.refresh = refresh
         self.compact_every = compact_every
         self.state = QcState(spark, f"{self.work}/state", bin_size)
+        self.tables = VersionedTables(spark, f"{self.work}/report")
 
     @property
     def checkpoint(self) -> str:
@@ -58,10 +67,11 @@ class _Monitor:
         return self.state.qc_summary(self.ref.contigs, self.ref.runs, self.ref.clean_sheet, self.ref.settings)
 
     def publish(self) -> None:
-        self.qc().write.mode("overwrite").parquet(f"{self.work}/qc")
+        """Replace the published tables; readers see the old ones until the new ones are complete."""
+        self.tables.publish({"all_samples": self.qc()})
 
-    def published(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.work}/qc")
+    def published(self, table: str = "all_samples") -> DataFrame:
+        return self.tables.read(table)
 
     def _alignments(self, batch: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -109,6 +119,74 @@ class AlignmentMonitor(_Monitor):
         return batch
 
 
+class ReportMonitor(AlignmentMonitor):
+    """Keeps the whole report current: all samples, failing samples, coverage track, region track and a log.
+
+    The log has a row per run and consumed file that tells what the report held after it.  ``listing`` lists the run
+    folders' files (path, modified, length) at the moment; files of one batch count in order of arrival.
+    ``regions`` are the runs' regions, as :func:`depthgauge.operators.tracks.run_regions` gives them.
+    """
+
+    LOG = ("run_id string, source_file string, refresh_no long, arrived_at timestamp, samples long, failing long, "
+           "track_rows long, after_end boolean")
+
+    def __init__(self, spark: SparkSession, incoming: str, work: str, ref: Reference, listing: Callable[[], DataFrame],
+                 regions: DataFrame, **kw):
+        super().__init__(spark, incoming, work, ref, **{"bin_size": PROGRESS_BIN, **kw})
+        self.listing, self.regions = listing, regions
+
+    def _fold(self, batch: DataFrame, batch_id: int) -> None:
+        self.state.add(batch, batch_id, lambda fresh: self._log(fresh, batch_id))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.state.compact(batch_id)
+        if self.refresh:
+            self.publish()
+
+    def _log(self, fresh: DataFrame, batch_id: int) -> None:
+        earlier = self.log().filter(F.col("batch_id") < batch_id).groupBy("run_id").agg(F.max("refresh_no").alias("_earlier"))
+        listing = self.listing()
+        arrived = listing.select(F.col("path").alias("source_file"), F.col("modified").alias("arrived_at"))
+        ended = run_completion_status(self.ref.runs, scan_run_files(self.ref.runs, listing)).select("run_id", "ended_at")
+        files = fresh.select("run_id", "source_file").distinct().join(self.ref.runs.select("run_id"), "run_id", "left_semi").join(
+            arrived, "source_file", "left").join(ended, "run_id", "left")
+        order = Window.partitionBy("run_id").orderBy(F.col("arrived_at").asc_nulls_last(), "source_file")
+        files = files.withColumn("step", F.row_number().over(order).cast("long")).persist()
+        steps, key = files.select("run_id", "source_file", "step"), ["run_id", "barcode"]
+        new = depth_events(fresh, self.state.bin_size, (*key, "source_file")).join(steps, ["run_id", "source_file"]).drop("source_file")
+        before = F.lit(0).cast("long").alias("step")
+        seen = fresh.join(steps, ["run_id", "source_file"]).select(*key, "ref_id", "step").unionByName(
+            self.state.samples(batch_id).select(*key, "ref_id", before))
+        runs = files.select("run_id").distinct()
+        counts = report_log(
+            new.unionByName(self.state.events(batch_id).select(*new.columns[:-1], before)).join(runs, "run_id", "left_semi"),
+            seen.join(runs, "run_id", "left_semi").groupBy(*key).agg(F.min("ref_id").alias("ref_id"), F.min("step").alias("step")),
+            steps, self.ref.contigs, self.ref.runs, self.ref.clean_sheet, self.state.bin_size)
+        log = files.join(counts, ["run_id", "step"]).join(earlier, "run_id", "left").select(
+            "run_id", "source_file", (F.coalesce("_earlier", F.lit(0)) + F.col("step")).alias("refresh_no"), "arrived_at", "samples",
+            "failing", "track_rows", F.coalesce(F.col("arrived_at") > F.col("ended_at"), F.lit(False)).alias("after_end"))
+        log.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{self.work}/log")
+        files.unpersist()
+
+    def log(self) -> DataFrame:
+        """What the report held after each consumed file, with the batch that brought it."""
+        return self.state.read_or_empty(f"{self.work}/log", self.LOG + ", batch_id long")
+
+    def publish(self) -> None:
+        state, ref = self.state, self.ref
+        contigs = sample_contigs(state.samples(), ref.contigs)
+        pieces = genome_pieces(state.events(), contigs, state.bin_size).persist()
+        scope = state.samples().select("run_id").distinct().join(ref.runs.select("run_id"), "run_id", "left_semi")
+        qc = with_verdict(sample_summary(sample_stats(contig_histogram(pieces), ref.runs), ref.clean_sheet, scope), ref.settings)
+        layout = tr.sample_layout(contigs, tr.contig_layout(ref.contigs))
+        regions = tr.region_track(self.regions, tr.genome_index(ref.contigs), tr.contig_groups(ref.contigs))
+        self.tables.publish({
+            "all_samples": qc, "failing_samples": qc.filter(~F.col("passes")),
+            "coverage_track": tr.coverage_track(pieces, layout, ref.runs).join(scope, "run_id", "left_semi"),
+            "region_track": regions.join(scope, "run_id", "left_semi")})
+        pieces.unpersist()
+
+
 class ReadMonitor(_Monitor):
     """Maps FASTQ records as their files arrive and keeps per-sample QC current.
 
@@ -156,21 +234,21 @@ def run_waves(waves: list[Callable[[], None]], start: Callable[[], StreamingQuer
         start().awaitTermination()
 
 
-def watch_run(monitor: _Monitor, finished: Callable[[], bool], poll_seconds: float = 60.0,
+def watch_run(monitor: _Monitor, finished: Callable[[], bool] | str, poll_seconds: float = 60.0,
               processing_time: str = "60 seconds") -> DataFrame:
-    """Keep ``monitor`` running until ``finished()`` reports the run's end marker, then drain and publish.
+    """Keep ``monitor`` running until the run's end marker appears, then drain what is left and publish.
 
-    ``finished`` is typically a look at :func:`depthgauge.operators.runs.run_completion_status`
-    over a fresh listing of the run folder.  Files that arrive together with the
-    marker are still consumed by the final drain, which runs on the same
-    checkpoint, so none is missed and none is counted twice.
+    ``finished`` is the run's folder, which is then looked at every ``poll_seconds`` (an empty marker counts), or a function
+    that tells whether the run has ended.  The marker only starts the last drain, on the same checkpoint; so files that
+    arrive together with it are counted, and none is counted twice.
     """
-    import time
-
-    query = monitor.start(processing_time=processing_time)
-    try:
-        while not finished():
-            time.sleep(poll_seconds)
-    finally:
-        query.stop()
+    ended = (lambda: run_ended(monitor.spark, finished)) if isinstance(finished, str) else finished
+    if not ended():
+        query = monitor.start(processing_time=processing_time)
+        try:
+            while not ended():
+                if query.awaitTermination(poll_seconds):  # raises what stopped the stream
+                    break
+        finally:
+            query.stop()
     return monitor.drain()
