@@ -29,6 +29,9 @@ BARCODE_PATTERN = r"^(NB|RB)(0[1-9]|[1-8][0-9]|9[0-6])$"
 # File name endings of read files.
 READ_FILE_PATTERN = r"\.(fastq|fq)(\.gz)?$"
 
+# A file directly in a barcode folder: the folder, its name and the file's name.
+BARCODE_FOLDER = r"^(.*/fastq_pass/(barcode[0-9]{2}))/([^/]+)$"
+
 # Name of the file that a sequencer writes beside fastq_pass when a run has ended.
 END_MARKER = r"^sequencing_summary.*\.txt$"
 

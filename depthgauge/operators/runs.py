@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthgauge.config import END_MARKER, READ_FILE_PATTERN
+from depthgauge.config import BARCODE_FOLDER, END_MARKER, READ_FILE_PATTERN
 from depthgauge.functions.rounding import int_div
 from depthgauge.functions.text import ancestors, drop_trailing_slash, name_of, parent_of
 
-BARCODE_FOLDER = r"^(.*/fastq_pass/(barcode[0-9]{2}))/([^/]+)$"
-
 
 def path_fields(files: DataFrame) -> DataFrame:
     """path, parent, name, extension, label (name up to its first '.'), parent_name."""

@@ -60,10 +60,9 @@ class Context:
             _CONTEXTS[key] = cls(spark, data_dir)
         return _CONTEXTS[key]
 
-    def __init__(self, spark: SparkSession, data_dir: str, bin_size: int = DEFAULTS.bin_size):
+    def __init__(self, spark: SparkSession, data: str | Tables, bin_size: int = DEFAULTS.bin_size):
         self.spark = spark
-        self.data_dir = data_dir
-        self.t = Tables.of(spark, data_dir)
+        self.t = Tables.of(spark, data) if isinstance(data, str) else data
         self.bin_size = bin_size
 
     @cached_property

@@ -26,10 +26,10 @@ class QcReport:
     each stamped with the run's threshold and the report date.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    def __init__(self, spark: SparkSession, data: str | Context, out_dir: str | None = None,
                  report_date: dt.date | None = None):
         self.spark = spark
-        self.ctx = Context(spark, data_dir)
+        self.ctx = data if isinstance(data, Context) else Context(spark, data)
         self.out = (out_dir or work_dir(spark, "qc_report")).rstrip("/")
         self.report_date = report_date
 

@@ -19,13 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from depthgauge.config import DEFAULTS
 from depthgauge.operators import mapping as mp
 from depthgauge.operators.reads import scan_fastq
-from depthgauge.operators.runs import run_completion_status
+from depthgauge.operators.runs import derive_barcodes, run_completion_status
 from depthgauge.operators import tracks as tr
 from depthgauge.operators.depth import depth_events, genome_pieces, sample_contigs
 from depthgauge.operators.progress import PROGRESS_BIN, report_log
 from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.operators.store import QcState
 from depthgauge.operators.summary import sample_summary, with_verdict
+from depthgauge.sources.files import stream_fastq
 from depthgauge.sources.run_files import run_ended, scan_run_files
 from depthgauge.sources.versions import VersionedTables
 
@@ -211,6 +212,28 @@ class ReadMonitor(_Monitor):
         return mp.map_reads(reads, self.seeds, self.ref.contigs.select("fasta_path", "contig", "length"))
 
 
+class FolderMonitor(ReadMonitor):
+    """Maps FASTQ files, plain or gzip, as they appear in the run folders below ``incoming``.
+
+    Barcode folders that a run makes later are found too.  A file's sample follows from its folder: ``kits`` (run_id, kit)
+    and ``genomes`` (run_id, barcode, ref_id) come from the sample sheets; files of other folders are ignored.
+    """
+
+    def __init__(self, spark: SparkSession, incoming: str, work: str, ref: Reference, kits: DataFrame, genomes: DataFrame,
+                 seeds: DataFrame, **kw):
+        super().__init__(spark, incoming, work, ref, genomes, seeds, **kw)
+        self.kits = kits
+
+    def _stream(self) -> DataFrame:
+        return stream_fastq(self.spark, self.incoming, self.files_per_trigger)
+
+    def _alignments(self, batch: DataFrame) -> DataFrame:
+        arrived = batch.select("path").distinct().select("path", F.lit(None).cast("timestamp").alias("modified"), F.lit(None).cast("long").alias("length"))
+        files = derive_barcodes(scan_run_files(self.ref.runs, arrived), self.kits).join(self.files, ["run_id", "barcode"])
+        reads = scan_fastq(batch).join(files.select("path", "run_id", "barcode", "ref_id"), "path")
+        return mp.map_reads(reads, self.seeds, self.ref.contigs.select("fasta_path", "contig", "length"))
+
+
 def stream_records(spark: SparkSession, incoming: str, files: DataFrame, sink: str, checkpoint: str,
                    files_per_trigger: int = 1) -> StreamingQuery:
     """Emit the records of arriving FASTQ record files of matched folders, once each, to a Parquet sink.

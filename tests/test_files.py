@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import os
 
+import pytest
+
 from depthgauge.sources import files
 from depthgauge.sources.fasta import scan_fasta
 from depthgauge.sources.regions import scan_regions
+from depthgauge.sources.versions import VersionedTables
 
 
 def test_fastq_records_with_awkward_quality_lines(spark, scratch):
@@ -77,5 +81,47 @@ def test_listing_a_run_folder(spark, scratch):
     assert cat["a.fastq"].folder == "barcode01" and cat["a.fastq"].length == len(record)
     assert cat["a.fastq"].base_dir == base
     assert cat["sequencing_summary_x.txt"].base_dir is None
-    # The binary-file source leaves out empty files; the listing reflects that.
-    assert "final_summary_x.txt" not in cat
+    assert cat["final_summary_x.txt"].length == 0 and cat["final_summary_x.txt"].modified is not None
+
+
+def test_end_markers_and_awkward_names(spark, scratch):
+    from depthgauge.sources.run_files import list_files, run_ended
+
+    base = os.path.join(scratch, "run 100%+ä", "exp")
+    os.makedirs(os.path.join(base, "fastq_pass", "barcode01"))
+    open(os.path.join(scratch, "run 100%+ä", "sequencing_summary_early.txt"), "w").close()  # not beside fastq_pass
+    assert not run_ended(spark, scratch) and not run_ended(spark, scratch + "/absent")
+    marker = os.path.join(base, "sequencing_summary_%20 x.txt")
+    open(marker, "w").close()
+    assert run_ended(spark, scratch)
+    assert marker in {r.path for r in list_files(spark, [scratch]).collect()}
+
+
+def test_sheet_cells_with_line_breaks_and_quotes(spark, scratch):
+    cells = [["Barcode", "Sample ID", "note"], ["NB01", " 007 ", 'two\nlines, "quoted"\r\nand more'], [None, "x", None], ["NB03", 'a"b', "\t"]]
+    for name, sep in (("s.csv", ","), ("s.tsv", "\t")):
+        path = os.path.join(scratch, name)
+        with open(path, "w", newline="") as fh:
+            csv.writer(fh, delimiter=sep, lineterminator="\n").writerows([[c or "" for c in row] for row in cells])
+        assert [r.cells for r in files.read_sheet_lines(spark, path).orderBy("line_no").collect()] == cells
+
+
+def test_contigs_of_sam_headers(spark):
+    lines = [("b", 1, "@SQ\tSN:y\tLN:5"), ("a", 7, "@SQ\tLN:9\tSN:z"), ("a", 8, "@SQ\tSN:y\tLN:7\tM5:1"), ("b", 2, "@SQ\tSN:w\tLN:1"), ("b", 3, "r\t0\ty\t1")]
+    df = spark.createDataFrame([("S", *r) for r in lines], "ref_id string, source_file string, line_id long, line string")
+    got = [(r.contig, r.contig_ord, r.length) for r in files.sam_contigs(df, ["ref_id"]).orderBy("contig_ord").collect()]
+    assert got == [("z", 1, 9), ("y", 2, 7), ("w", 3, 1)]
+
+
+def test_versions_replace_tables_without_a_gap(spark, scratch):
+    tables = VersionedTables(spark, scratch + "/report", keep=2)
+    with pytest.raises(FileNotFoundError):
+        tables.read("t")
+    tables.publish({"t": spark.range(1)})
+    old = tables.read("t")
+    tables.publish({"t": spark.range(2)})
+    assert old.count() == 1 and tables.read("t").count() == 2
+    other = VersionedTables(spark, scratch + "/report", keep=1)  # a restarted job deletes nothing that it didn't write
+    other.publish({"t": spark.range(3)})
+    other.publish({"t": spark.range(4)})
+    assert tables.read("t").count() == 4 and len(os.listdir(scratch + "/report/versions")) == 3
