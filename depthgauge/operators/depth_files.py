@@ -17,13 +17,13 @@ def scan_depth(runs: DataFrame, depth_rows: DataFrame) -> DataFrame:
     """Depth rows of files ending exactly in '.depth', with run_id and barcode from the path.
 
     Columns: run_id, barcode, contig, pos, depth, path.  Stale copies such as
-    'NB05.depth.old' are excluded.
+    'NB05.depth.old' are excluded.  Runs are found once for each path, not for
+    each of a file's per-base rows.
     """
     kept = depth_rows.filter(F.col("path").endswith(DEPTH_SUFFIX))
-    with_run = assign_runs(kept, runs)
-    name = name_of(F.col("path"))
-    return with_run.select("run_id", F.regexp_replace(name, r"\.depth$", "").alias("barcode"),
-                           "contig", "pos", "depth", "path")
+    barcode = F.regexp_replace(name_of(F.col("path")), r"\.depth$", "").alias("barcode")
+    files = assign_runs(kept.select("path").distinct(), runs).select("run_id", barcode, "path")
+    return kept.join(files, "path").select("run_id", "barcode", "contig", "pos", "depth", "path")
 
 
 def depth_file_stats(scanned: DataFrame, runs: DataFrame, per_file: bool = False) -> DataFrame:
