@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,6 +77,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def give_back() -> None:
+    """Returns memory that a finished task no longer needs to the system: Spark keeps its Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(0)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 21
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with about ``size`` bytes of ``text`` each, or one longer text; with its bytes and offsets.
@@ -89,3 +100,5 @@ def text_blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 21
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
+        del batch, data, offsets
+        give_back()

@@ -202,7 +202,8 @@ def repeated_ranges(docs: DataFrame, judge: Callable[[pa.Table], tuple[pa.Array,
                 .groupBy(*[F.col(f"one.{k}").alias(k) for k in keys])
                 .agg(F.collect_list(F.struct("anchor", "content", "one.first", "one.windows", "copies")).alias("variants")))
     # Both joins with the texts shuffle whatever the size, so that cost grows evenly with the input.
-    found = (texts.join(variants.hint("merge"), keys).select(*keys, "text", "variants").mapInArrow(strings, VARIANTS)
+    # A row that was delivered twice must not meet itself as an earlier copy.
+    found = (texts.join(variants.hint("merge"), keys).dropDuplicates(keys).select(*keys, "text", "variants").mapInArrow(strings, VARIANTS)
              .repartition("anchor").sortWithinPartitions("anchor", *keys, "first").mapInArrow(compare, FOUND))
     # Stored here, so that the texts' and strings' shuffle files go before the copies are shuffled.
     copy, found = copies.alias("copy"), stored(found, "found").alias("found")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import blake2b
 
 import numpy as np
 
+#: Bytes of a word up to which its polynomial hash is relied on.
+SHORT = 64
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -16,14 +20,17 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers 0..n of the hash base and of its inverse modulo 2**64."""
-    if len(_powers[0]) <= n:
-        size = max(n + 1, 1 << 21)
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps)
-    return _powers
+    """Powers 0..n of the hash base and of its inverse modulo 2**64; those for a very long text aren't kept."""
+    if len(_powers[0]) > n:
+        return _powers
+    made = []
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        steps = np.full(max(n + 1, 1 << 21), base, np.uint64)
+        steps[0] = 1
+        made.append(np.cumprod(steps))
+    if n < 1 << 22:
+        _powers[:] = made
+    return made
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -128,11 +135,12 @@ class WordEncoder:
 
     ``encode`` turns a list of words (bytes) into their ids, end to end, and the number of ids of each.  That is exact
     where no token spans two of the words that ``spans`` cuts.  At most ``limit`` words are remembered (about 50 bytes
-    each); then the memory starts anew.  Words are told apart by 64-bit hashes.
+    each); then the memory starts anew.  Words are told apart by 64-bit hashes: a polynomial one for the many short words,
+    and BLAKE2 for those above ``SHORT`` bytes, as long words can be made to agree in the former.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
-                 spans: Callable = word_spans, limit: int = 1 << 21):
+                 spans: Callable = word_spans, limit: int = 1 << 20):
         self.encode_words, self.spans, self.limit = encode, spans, limit
         self._forget()
 
@@ -155,6 +163,8 @@ class WordEncoder:
         """Ids of all texts, end to end, and the ``n + 1`` offsets of the texts in them."""
         starts, ends = self.spans(data, offsets)
         keys = range_hash(prefix_hash(data), starts, ends)
+        for k in np.flatnonzero(ends - starts > SHORT).tolist():
+            keys[k] = int.from_bytes(blake2b(data[starts[k]:ends[k]].tobytes(), digest_size=8).digest(), "little")
         codes = self.index.find(keys)
         if (codes < 0).any():
             new, at = np.unique(keys[codes < 0], return_index=True)

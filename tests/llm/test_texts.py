@@ -18,7 +18,9 @@ from depthgauge.llm.personal_data import find_spans, mask_personal_data, persona
 from depthgauge.llm.tokens import tokenizer_file
 from depthgauge.llm.toxicity import TextCNN, score_toxicity, train_toxicity
 
-TEXTS = ["Hello, World!  it's\n\n fine", "", " ", "x\xa0\n b　 c", "é" * 300, "word " * 3000, "tab\t \x1c z 'll", "Hello, World!", None]
+# Two words whose polynomial hashes agree (the Thue-Morse word and its complement).
+ALIKE = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(1024)) for k in (0, 1)]
+TEXTS = ["Hello, World!  it's\n\n fine", "", " ", "x\xa0\n b　 c", "é" * 300, "word " * 3000, "tab\t \x1c z 'll", "Hello, World!", None, *ALIKE]
 SCHEMA = "doc_id long, text string, ids string, piece string"
 
 
