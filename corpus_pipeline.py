@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthgauge.llm.frames import stored, table
+from depthgauge.llm.frames import NO_ID, stored, table
 from depthgauge.llm.near_duplicates import near_duplicates
 from depthgauge.llm.packing import pack_documents
 from depthgauge.llm.personal_data import mask_personal_data
@@ -23,19 +23,25 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that reach the toxicity threshold of their language."""
+    """Without the documents that reach the toxicity threshold of their language.
+
+    Missing and empty texts are scored as empty ones; equal rows are judged alike.
+    """
     model = train_toxicity(docs, table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where(~F.col("is_toxic")).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "lang", "text")  # no column can clash with a score
+    return score_toxicity(rows, model).where(~F.col("is_toxic")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id, or one without an id."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
-    # Nothing but their text tells documents without an id apart, so equal ones are merged here.
-    nameless = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    docs = docs.where(~nameless).union(docs.where(nameless).dropDuplicates(["text"]))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("kept_key"))
-    return docs.join(kept.hint("merge"), same, "left_semi")
+    """One document of each group of near-duplicates: the one with the smallest id, or one without an id.
+
+    Of rows with equal ids and texts, one stays; a missing text equals an empty one.
+    """
+    keys = ["doc_id", "text_key"]
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    kept = near_duplicates(docs).where("kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text_key")
+    return rows.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +55,10 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in training sequences of 2048 tokens."""
+    """The place of every document in training sequences of 2048 tokens.
+
+    A missing or empty text takes one token, its end mark; each of several equal rows has a place.
+    """
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
