@@ -97,9 +97,10 @@ class _Monitor:
         return writer.start()
 
     def drain(self) -> DataFrame:
-        """Consume every file present now (used once a run's end marker appears), then publish."""
+        """Consume every file present now (used once a run's end marker appears); the tables then hold all of them."""
         self.start(available_now=True).awaitTermination()
-        self.publish()
+        if not self.refresh or self.tables.current() is None:  # otherwise the last batch published them
+            self.publish()
         return self.published()
 
 
