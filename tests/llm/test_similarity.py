@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from depthgauge.llm.components import components, local_components
 from depthgauge.llm.embedding_dedup import link_embeddings
-from depthgauge.llm.near_duplicates import near_duplicates
+from depthgauge.llm.near_duplicates import DEPTH, forest_links, labels_and_sketches, near_duplicates
 from depthgauge.llm.nearest_neighbours import nearest_neighbours
 
 
@@ -130,3 +130,24 @@ def test_documents_with_missing_or_repeated_ids(spark):
     kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
     assert len(kept) == 5 and {(None, None), (7, "other")} < set(kept)
     assert sorted(t[0] for _, t in kept if t and t != "other") == ["a", "b", "c"]
+
+
+def made_classes(spark, sets: list[np.ndarray], trees: int = 32):
+    """Classes with the labels and sketches of sets of numbers, by plain random hashes."""
+    hashes = np.random.default_rng(9).integers(0, 2**63, (trees * DEPTH, max(x.max() for x in sets) + 1)).astype(np.uint64)
+    labels, sketches = labels_and_sketches(np.stack([hashes[:, x].min(axis=1) for x in sets], axis=1))
+    rows = [(i, label.view(np.int64).tolist(), bytearray(sketch)) for i, (label, sketch) in enumerate(zip(labels, sketches, strict=True))]
+    return spark.createDataFrame(rows, "class long, labels array<long>, sketch binary")
+
+
+def test_pages_of_one_template_do_not_meet(spark):
+    # Any two pages share half of all that they hold; the last two are near copies of the first two.
+    pages = [np.append(np.arange(200), np.arange(100) + 200 + 100 * i) for i in range(700)]
+    links = forest_links(made_classes(spark, [*pages, pages[0][5:], pages[1][5:]]), 0.8, 32, 0.9995).collect()
+    assert {(r.a, r.b) for r in links} == {(700, 0), (701, 1)}
+
+
+def test_links_at_the_threshold_are_met(spark):
+    sets = [np.arange(90) + 200 * (i // 2) + 10 * (i % 2) for i in range(1000)]  # 80 of 100 in common
+    links = forest_links(made_classes(spark, sets), 0.8, 32, 0.9995).distinct().collect()
+    assert len(links) >= 498 and all(r.a == r.b + 1 and r.b % 2 == 0 for r in links)
