@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from depthgauge.llm.components import components, local_components
 from depthgauge.llm.frames import stored
-from depthgauge.llm.vectors import matrix, meet, sample, usable
+from depthgauge.llm.vectors import by_size, matrix, meet, sample, usable
 
 FITTED = 16_384  # vectors that the quantisers are fitted to
+LINKS = "id long, links long, root long"
 
 
 def squared(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -76,23 +78,11 @@ class ProductQuantiser:
         return np.sqrt(total)
 
 
-def link_embeddings(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
-    """For every vector: ``n_links``, the others of its label at or above ``cosine``, ``component_id`` and ``kept``.
-
-    ``component_id`` is the smallest id that links reach; its row is the one kept.  No link is missed: the lists visited
-    and the members ruled out follow from distances that hold for any data.  Equal vectors are compared once.  Null
-    labels link with nothing, nor do vectors that are null, zero, not finite or of an unusual size.  Rows with equal ids
-    count as one vector; other columns are ignored.
-    """
-    keys = ["label", "key", "other_key"]
-    hashes = {"key": F.xxhash64("embedding"), "other_key": F.xxhash64(F.lit(1), "embedding")}
-    rows = stored(usable(vectors, "vec_id", "label").where(F.col("label").isNotNull()).withColumns(hashes), "vectors")
-    classes = stored(rows.groupBy(*keys).agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies"),
-                                             F.first("embedding").alias("embedding")), "classes")
-    n = classes.count()
+def links_of_size(classes: DataFrame, n: int, cosine: float) -> DataFrame:
+    """The number of links of each of ``n`` different vectors of one size, and a ``root`` for those that some links join."""
     radius = math.sqrt(2 - 2 * cosine) + 1e-9
     unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
-    fitted = ProductQuantiser(unit(sample(classes, FITTED)), min(256, max(1, int(math.sqrt(n) / 6)))) if n else None
+    fitted = ProductQuantiser(unit(sample(classes, FITTED)), min(256, max(1, int(math.sqrt(n) / 6))))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
@@ -135,8 +125,26 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     sent = classes.select("label", "id", "copies", "embedding")
     schema = "label string, id long, copies long, embedding array<double>, list int"
     sent = sent.withColumn("label", F.col("label").cast("string"))
-    found = stored(meet(sent.mapInArrow(index, f"{schema}, codes binary, error double"), sent.mapInArrow(probe, schema),
-                        ["label", "list"], compare, "id long, links long, root long"), "links")
+    return meet(sent.mapInArrow(index, f"{schema}, codes binary, error double"), sent.mapInArrow(probe, schema),
+                ["label", "list"], compare, LINKS)
+
+
+def link_embeddings(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
+    """For every vector: ``n_links``, the others of its label at or above ``cosine``, ``component_id`` and ``kept``.
+
+    ``component_id`` is the smallest id that links reach; its row is the one kept.  No link is missed: the lists visited
+    and the members ruled out follow from distances that hold for any data.  Equal vectors are compared once.  Null
+    labels link with nothing, nor do vectors that are null, zero or not finite, or vectors of
+    different sizes.  Rows with equal ids
+    count as one vector; other columns are ignored.
+    """
+    keys = ["label", "key", "other_key"]
+    hashes = {"key": F.xxhash64("embedding"), "other_key": F.xxhash64(F.lit(1), "embedding")}
+    rows = stored(usable(vectors, "vec_id", "label").where(F.col("label").isNotNull()).withColumns(hashes), "vectors")
+    classes = stored(rows.groupBy(*keys).agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies"),
+                                             F.first("embedding").alias("embedding")), "classes")
+    parts = [links_of_size(classes.where(F.size("embedding") == size), n, cosine) for size, n in by_size(classes)]
+    found = stored(reduce(DataFrame.union, parts, vectors.sparkSession.createDataFrame([], LINKS)), "links")
     joined = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     outcome = (classes.drop("embedding").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(joined, "id", "left")
                .select(*keys, F.coalesce("component", "id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthgauge.llm.frames import stored
-from depthgauge.llm.vectors import SLICE, matrix, meet, usable
+from depthgauge.llm.vectors import SLICE, by_size, matrix, meet, usable
 
+NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 MEASURED = 200  # queries that are compared with every vector to learn how far neighbours are
 
 
@@ -86,20 +88,11 @@ def least_scores(members: DataFrame, ids: np.ndarray, queries: np.ndarray, k: in
     return found["score"].to_numpy()
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2, success: float = 0.85) -> DataFrame:
-    """The ``k`` vectors with the largest inner product found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
-
-    Both inputs have ``vec_id`` and ``embedding``; a query isn't its own neighbour.  ``success`` is the chance to find a
-    neighbour at the typical distance in one table.  Every query gets ``k`` rows, or all other vectors if there are fewer.  Ties go to the smaller id, repeated rows count once.  Vectors that
-    are null, zero, not finite or of an unusual size take no part, nor do null ids; other columns are ignored.
-    """
-    members = usable(vectors, "vec_id").withColumnRenamed("vec_id", "id")
-    asked = usable(queries, "vec_id").withColumnRenamed("vec_id", "id")
-    size = members.agg(F.count("*").alias("n"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v)).alias("longest")).first()
-    if not size.n:
-        return asked.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
-    longest = math.sqrt(size.longest) * (1 + 1e-12)
-    bits = min(6, max(4, round(math.log(size.n / 2000 + 1, 3))))
+def neighbours_of_size(members: DataFrame, asked: DataFrame, n: int, k: int, tables: int, success: float) -> DataFrame:
+    """``nearest_neighbours`` for ``n`` vectors of one size, with columns ``id`` and ``embedding``."""
+    longest = members.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v))).first()[0]
+    longest = math.sqrt(longest) * (1 + 1e-12)
+    bits = min(6, max(4, round(math.log(n / 2000 + 1, 3))))
     some = asked.orderBy(F.xxhash64("id", "embedding")).limit(MEASURED).toArrow()
     x = matrix(some["embedding"])
     scores = least_scores(members, some["id"].to_numpy(), x / np.linalg.norm(x, axis=1)[:, None], k)
@@ -152,8 +145,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     short = stored(asked.join(full, "id", "left_anti"), "short")
     if short.isEmpty():
         return found
-    slices = -(-size.n // SLICE)
+    slices = -(-n // SLICE)
     dealt = members.withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
     everywhere = short.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     rest = everywhere.groupBy("slice").cogroup(dealt.groupBy("slice")).applyInArrow(rank, result)
     return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(found.columns).union(best(rest))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2, success: float = 0.85) -> DataFrame:
+    """The ``k`` vectors with the largest inner product found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+
+    Both inputs have ``vec_id`` and ``embedding``; a query isn't its own neighbour.  ``success`` is the chance to find a
+    neighbour at the typical distance in one table.  Every query gets ``k`` rows, or all other vectors of its size if there
+    are fewer.  Ties go to the smaller id, repeated rows count once.  Vectors that are null, zero or not finite take no
+    part, nor do null ids; other columns are ignored.
+    """
+    members = usable(vectors, "vec_id").withColumnRenamed("vec_id", "id")
+    asked = usable(queries, "vec_id").withColumnRenamed("vec_id", "id")
+    having = dict(by_size(members))
+    parts = [neighbours_of_size(*(x.where(F.size("embedding") == size) for x in (members, asked)), having[size], k, tables, success)
+             for size, _ in by_size(asked) if size in having]
+    return reduce(DataFrame.union, parts) if parts else vectors.sparkSession.createDataFrame([], NEIGHBOURS)

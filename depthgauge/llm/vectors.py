@@ -13,12 +13,16 @@ SLICE = 4096  # members of a bucket that one task compares at once
 
 
 def usable(vectors: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` and ``embedding`` (doubles) of rows whose vector has a length, only finite numbers and the usual size."""
+    """``columns`` and ``embedding`` (doubles) of rows whose vector has a length and only finite numbers."""
     x = F.col("embedding").cast("array<double>")
     fine = F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False))) & F.exists(x, lambda v: v != 0)
-    found = vectors.select(*columns, x.alias("embedding")).where(F.col(columns[0]).isNotNull() & F.coalesce(fine, F.lit(False)))
-    sizes = found.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return found.where(F.size("embedding") == (sizes.n if sizes else 0))
+    return vectors.select(*columns, x.alias("embedding")).where(F.col(columns[0]).isNotNull() & F.coalesce(fine, F.lit(False)))
+
+
+def by_size(vectors: DataFrame) -> list[tuple[int, int]]:
+    """Every number of components that vectors have, and how many have it.  Only vectors of one size can be compared."""
+    found = vectors.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).orderBy("size")
+    return [(r["size"], r.n) for r in found.collect()]
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

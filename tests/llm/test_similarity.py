@@ -151,3 +151,18 @@ def test_links_at_the_threshold_are_met(spark):
     sets = [np.arange(90) + 200 * (i // 2) + 10 * (i % 2) for i in range(1000)]  # 80 of 100 in common
     links = forest_links(made_classes(spark, sets), 0.8, 32, 0.9995).distinct().collect()
     assert len(links) >= 498 and all(r.a == r.b + 1 and r.b % 2 == 0 for r in links)
+
+
+def test_vectors_of_every_size_take_part(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, rng.normal(size=4 if i < 30 else 7).tolist(), 1) for i in range(50)]
+    rows += [(100, rows[3][1], 1), (101, rows[40][1], 1), (102, rows[40][1], 1), (103, [1.0], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    links = {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(vectors).collect()}
+    found = nearest_neighbours(vectors, vectors.where("vec_id in (3, 40, 103)"), k=40).collect()
+    for own, size in ((3, 4), (40, 7), (103, 1)):
+        x = dict(r[:2] for r in rows if len(r[1]) == size)
+        cosine = {i: np.dot(v, x[own]) / np.linalg.norm(v) / np.linalg.norm(x[own]) for i, v in x.items() if i != own}
+        assert links[own][0] == sum(c >= 0.93 for c in cosine.values())
+        assert [r.vec_id for r in found if r.query_id == own] == sorted(cosine, key=lambda i: (-np.sum(np.multiply(x[i], x[own])), i))
+    assert links[100][1] == links[3][1] and links[102][1] == links[40][1]
