@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding by recursive SQL, run by DuckDB inside each Spark partition.
 
-Every distinct word of a partition becomes rows of (word, position, token), with positions that run on from word to word.  Each step of the recursive query joins
-neighbouring tokens with the merge table and contracts each word's leftmost pair of minimum rank; words without such a
-pair are done.  Decoding joins ids with their bytes and strings them together by an ordered aggregate.
+Every distinct word of a partition becomes rows of (word, position, token), with positions that run on from word to word.
+Each step of the recursive query joins neighbouring tokens with the merge table and contracts each word's leftmost pair of
+minimum rank; words without such a pair are done.  A long word contracts all places of that pair in one step.  Decoding
+joins ids with their bytes and strings them together by an ordered aggregate.
 """
 
 from __future__ import annotations
@@ -42,6 +43,37 @@ WITH RECURSIVE step(word, pos, token, done) AS (
 SELECT word, pos, token FROM step WHERE done ORDER BY word, pos
 """
 
+LONG = 256  # bytes from which a word contracts many pairs in a step
+
+# For one long word: a step contracts all places of the minimum-rank pair, of overlapping ones every other.  That equals one
+# place after the other, from the left, unless a new token and its neighbour make a pair of lower rank (a row of ``early``,
+# where the merged token ranks before one of its parts).  Then only the leftmost place is taken.
+ENCODE_LONG = """
+WITH RECURSIVE step(word, pos, token, done) AS (
+    SELECT word, pos, token, false FROM letters
+    UNION ALL
+    (WITH near AS (
+        SELECT word, pos, token, lag(token) OVER w AS before, lead(token) OVER w AS next_token, lead(token, 2) OVER w AS after,
+            lead(pos) OVER w AS next_pos, row_number() OVER w AS place
+        FROM step WHERE NOT done WINDOW w AS (ORDER BY pos)),
+    pair AS MATERIALIZED (SELECT near.*, merged FROM near LEFT JOIN merges ON first = token AND second = next_token),
+    least AS MATERIALIZED (
+        SELECT pos, next_pos, before, after, merged, place - row_number() OVER (ORDER BY place) AS run
+        FROM pair WHERE merged = (SELECT min(merged) FROM pair)),
+    risk AS (
+        SELECT count(*) AS n
+        FROM (SELECT DISTINCT merged AS rank, unnest([before, merged, merged]) AS first, unnest([merged, after, merged]) AS second FROM least)
+        JOIN early USING (first, second) WHERE merged < rank),
+    taken AS MATERIALIZED (
+        SELECT pos, next_pos, merged FROM least
+        QUALIFY row_number() OVER (PARTITION BY run ORDER BY pos) % 2 = 1 AND (row_number() OVER (ORDER BY pos) = 1 OR (SELECT n FROM risk) = 0))
+    SELECT word, pair.pos, coalesce(taken.merged, token), (SELECT count(*) FROM taken) = 0
+    FROM pair LEFT JOIN taken ON taken.pos = pair.pos
+    WHERE pair.pos NOT IN (SELECT next_pos FROM taken))
+)
+SELECT word, pos, token FROM step WHERE done ORDER BY pos
+"""
+
 DECODE = """
 SELECT text, string_agg(piece, '' ORDER BY pos) AS piece FROM ids JOIN pieces USING (token) GROUP BY text
 """
@@ -62,7 +94,8 @@ class ByteBPE:
         merges = np.array([(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                            for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks], np.int32)
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
-        self._load("merges", first=merges[:, 0], second=merges[:, 1], merged=merges[:, 2])
+        for name, rows in (("merges", merges), ("early", merges[merges[:, 2] < merges[:, :2].max(axis=1)])):
+            self._load(name, first=rows[:, 0], second=rows[:, 1], merged=rows[:, 2])
         # One character for each byte, so that pieces of characters are text too.
         self._load("pieces", token=np.array(list(ranks.values()), np.int32), piece=[t.decode("latin-1") for t in ranks])
         self.split = regex.compile(PATTERN)
@@ -79,17 +112,23 @@ class ByteBPE:
         number: dict[str, int] = {}
         codes = np.array([number.setdefault(p, len(number)) for own in parts for p in own])
         distinct = [p.encode() for p in number]
-        ids, sizes = map(np.concatenate, zip(
-            *(self._merge(distinct[i:i + 8_000]) for i in range(0, len(distinct), 8_000)), strict=True))
+        # Long words first, each by itself; then the others, many at a time.
+        order = np.argsort([len(w) < LONG for w in distinct], kind="stable")
+        sorted_words = [distinct[i] for i in order]
+        long = sum(len(w) >= LONG for w in distinct)
+        merged = [self._merge([w], ENCODE_LONG) for w in sorted_words[:long]]
+        merged += [self._merge(sorted_words[i:i + 8_000], ENCODE) for i in range(long, len(distinct), 8_000)]
+        ids, sizes = map(np.concatenate, zip(*merged, strict=True))
+        codes = np.argsort(order)[codes]
         ends = np.concatenate([[0], np.cumsum(sizes[codes])])[np.cumsum([len(own) for own in parts])]
         return ids[ragged((np.cumsum(sizes) - sizes)[codes], sizes[codes])], np.diff(ends, prepend=0)
 
-    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _merge(self, words: list[bytes], query: str) -> tuple[np.ndarray, np.ndarray]:
         word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
         self.sql.register("letters", pa.table({
             "word": word, "pos": np.arange(len(word), dtype=np.int32),
             "token": self.letters[np.frombuffer(b"".join(words), np.uint8)]}))
-        found = self.sql.sql(ENCODE).to_arrow_table()
+        found = self.sql.sql(query).to_arrow_table()
         self.sql.unregister("letters")
         return found["token"].to_numpy(), np.bincount(found["word"].to_numpy(), minlength=len(words))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -132,3 +133,14 @@ def test_thresholds_of_languages_with_one_kind_of_rows():
         assert 0.2 < model.thresholds.get(lang, model.threshold) < 0.8
     model.calibrate(np.array([0.1, 0.2]), np.array([0, 0]), np.array(["es", "es"]))
     assert model.threshold == 0.5
+
+
+def test_long_words_in_bytes(spark):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    judge = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    rng = random.Random(21)
+    words = ["a" * 999, "".join(rng.choices("ab", k=2000)), "".join(rng.choices("etaoinshrdlu", k=3000)), "the" * 500, "กา" * 400,
+             "".join(rng.choices("0123456789", k=2000)), "=-" * 700, "x" * 255, "y" * 256]
+    texts = [*words, " and ".join(words)]
+    found = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert {r.doc_id: r.ids for r in found} == {i: judge.encode_ordinary(t) for i, t in enumerate(texts)}
