@@ -144,7 +144,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     classes = stored(rows.groupBy(*keys).agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("copies"),
                                              F.first("embedding").alias("embedding")), "classes")
     parts = [links_of_size(classes.where(F.size("embedding") == size), n, cosine) for size, n in by_size(classes)]
-    found = stored(reduce(DataFrame.union, parts, vectors.sparkSession.createDataFrame([], LINKS)), "links")
+    found = stored(reduce(DataFrame.union, parts) if parts else vectors.sparkSession.createDataFrame([], LINKS), "links")
     joined = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     outcome = (classes.drop("embedding").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(joined, "id", "left")
                .select(*keys, F.coalesce("component", "id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
