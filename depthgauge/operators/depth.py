@@ -29,6 +29,11 @@ ALIGNMENT_COLUMNS = ("run_id", "barcode", "ref_id", "source_file", "read_id", "f
                      "mapq", "cigar")
 
 
+def counts_toward_depth() -> Column:
+    """Whether an alignment record counts toward depth, by its flag and contig."""
+    return (F.col("flag").bitwiseAND(F.lit(DEPTH_EXCLUDE_FLAGS)) == 0) & (F.col("contig") != "*")
+
+
 def filter_alignments(alignments: DataFrame) -> DataFrame:
     """Alignment records that count toward depth.
 
@@ -36,8 +41,7 @@ def filter_alignments(alignments: DataFrame) -> DataFrame:
     1796 set, and a placed contig.  There is no mapping-quality cut, and repeated
     records are all kept (each counts).
     """
-    return alignments.filter(
-        (F.col("flag").bitwiseAND(F.lit(DEPTH_EXCLUDE_FLAGS)) == 0) & (F.col("contig") != "*"))
+    return alignments.filter(counts_toward_depth())
 
 
 def aligned_blocks(alignments: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from depthgauge.operators.ranking import numbered
 from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
 
+
 def sort_alignments(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
     """Alignment rows with contig_ord (FASTA order of the row's contig in its ref_id) and sort_ord.
 
@@ -38,6 +39,31 @@ def write_alignment_store(sorted_rows: DataFrame, path: str, mode: str = "overwr
     return path
 
 
+def without_repeats(alignments: DataFrame) -> DataFrame:
+    """One row of each group that is equal in everything but source_file, with the least source_file.
+
+    Repeats come from files that were copied or stored again after a crash.  Other records of the same read differ in their
+    flag or place and stay.
+    """
+    content = [c for c in alignments.columns if c != "source_file"]
+    return alignments.groupBy(*content).agg(F.min("source_file").alias("source_file")).select(*alignments.columns)
+
+
+def repair_report(before: DataFrame, after: DataFrame, stats_before: DataFrame, stats_after: DataFrame,
+                  qc_percent: float = DEFAULTS.qc_percent) -> DataFrame:
+    """Per sample of a store before and after its repair: rows, rows removed, mean depth, breadth, and whether it no longer passes."""
+    key = list(SAMPLE_KEY)
+
+    def side(rows: DataFrame, stats: DataFrame, name: str) -> DataFrame:
+        figures = stats.select(*key, F.col("mean_coverage").alias(f"mean_{name}"), F.col("percent_over_threshold").alias(f"percent_{name}"))
+        return rows.groupBy(*key).agg(F.count("*").alias(f"rows_{name}")).join(figures, key, "left")
+
+    passed, passes = F.col("percent_before") >= qc_percent, F.col("percent_after") >= qc_percent
+    return side(before, stats_before, "before").join(side(after, stats_after, "after"), key).select(
+        *key, F.col("rows_before").alias("records"), (F.col("rows_before") - F.col("rows_after")).alias("removed"),
+        "mean_before", "mean_after", "percent_before", "percent_after", F.coalesce(passed & ~passes, F.lit(False)).alias("lost_pass"))
+
+
 def merge_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per sample of a store read before and after an append: stored_rows, new_rows, total_rows."""
     stored = before.groupBy(*SAMPLE_KEY).agg(F.count("*").alias("stored_rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthgauge.operators import depth as dep
-from depthgauge.operators import pooling
+from depthgauge.operators import forecast, pooling
 from depthgauge.operators import stats as st
 from depthgauge.operators import summary as sm
 from depthgauge.plans.context import Context
@@ -59,6 +59,14 @@ def failing_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.failing_samples(Context.of(spark, data_dir).summary)
 
 
+def sequencing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more sequencing each failing sample needs to pass, and which cannot pass however long the run goes on."""
+    ctx = Context.of(spark, data_dir)
+    return forecast.sequencing_forecast(
+        sm.failing_samples(ctx.summary), forecast.depth_factor(ctx.histogram, ctx.t.seq_runs),
+        forecast.hours_so_far(ctx.t.alignments, ctx.t.run_files, ctx.t.seq_runs))
+
+
 def sort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The QC table numbered in report order (run, barcode, sheet line)."""
     return sm.sort_summary(Context.of(spark, data_dir).summary)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthgauge.operators import consensus
+from depthgauge.operators import consensus, fates
 from depthgauge.operators import mapping as mp
 from depthgauge.operators import reads as rd
 from depthgauge.operators.depth import DepthModel, sample_contigs, sample_genomes
@@ -13,6 +13,7 @@ from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
 from depthgauge.plans.context import Context
 from depthgauge.sources.files import sam_records
+from depthgauge.sources.run_files import scan_run_files
 
 
 def scan_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,17 @@ def qc_report_from_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_verdict(sample_summary(stats, ctx.sheets.clean, scope), ctx.settings)
 
 
+def read_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reads of each run reach the coverage figures, and at which step the others are lost."""
+    ctx = Context.of(spark, data_dir)
+    listing = ctx.t.reads.select("path").distinct().select(
+        "path", F.lit(None).cast("timestamp").alias("modified"), F.lit(None).cast("long").alias("length"))
+    files = fates.file_fates(
+        scan_run_files(ctx.t.seq_runs, listing).select("run_id", "path"), ctx.derived, ctx.workflow,
+        ctx.t.sam_lines.select(F.col("source_file").alias("path")), rd.duplicate_input_files(ctx.t.reads))
+    return fates.read_fates(ctx.typed_reads, files, sam_records(ctx.t.sam_lines.select("source_file", "line")))
+
+
 def mapping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read placement checked against an aligner's SAM files of the same reads."""
     ctx = Context.of(spark, data_dir)

@@ -905,6 +905,69 @@ SELECT sample_id, ref_id, libraries, threshold, ((200 * s + n) // (2 * n)) / 100
          // (2 * n)) / 100.0 AS best_single
 FROM sums"""
 
+SEQUENCING_FORECAST_SQL = _SUMMARY_PREFIX.rstrip() + """,
+levels AS (SELECT DISTINCT run_id, barcode, depth FROM dense WHERE depth > 0),
+reached AS (
+  SELECT l.run_id, l.barcode, l.depth, s.threshold, s.genome_length,
+         (SELECT count(*) FROM dense d WHERE d.run_id = l.run_id AND d.barcode = l.barcode AND d.depth >= l.depth) AS n
+  FROM levels l JOIN stats s USING (run_id, barcode)
+),
+factors AS (
+  SELECT run_id, barcode, min(threshold / CAST(depth AS DOUBLE)) AS factor FROM reached
+  WHERE (200 * 100 * n + genome_length) // (2 * genome_length) >= 9000 GROUP BY ALL
+),
+hours AS (
+  SELECT a.run_id, a.barcode, (epoch_us(max(f.modified)) - epoch_us(any_value(r.submitted_at))) / 3600000000.0 AS hours_so_far
+  FROM alignments a JOIN run_files f ON f.path = a.source_file JOIN seq_runs r ON r.run_id = a.run_id GROUP BY ALL
+)
+SELECT s.run_id, s.barcode, s.sheet_ord, s.sample_id, s.percent_over_threshold, f.factor IS NOT NULL AS reachable, f.factor,
+       h.hours_so_far, h.hours_so_far * (f.factor - 1) AS hours_more
+FROM summary s LEFT JOIN factors f ON f.run_id = s.run_id AND f.barcode = s.barcode
+LEFT JOIN hours h ON h.run_id = s.run_id AND h.barcode = s.barcode
+WHERE s.percent_over_threshold < 90"""
+
+REPAIR_ALIGNMENT_STORE_SQL = """
+WITH repaired AS (
+  SELECT * EXCLUDE (source_file), min(source_file) AS source_file FROM alignments GROUP BY ALL
+),
+earlier AS (""" + _STATS_PREFIX + """SELECT * FROM rounded),
+later AS (""" + _STATS_PREFIX.replace("FROM alignments", "FROM repaired") + """SELECT * FROM rounded),
+sizes AS (SELECT run_id, barcode, count(*) AS n FROM alignments GROUP BY ALL),
+left_over AS (SELECT run_id, barcode, count(*) AS n FROM repaired GROUP BY ALL)
+SELECT s.run_id, s.barcode, s.n AS records, s.n - o.n AS removed, e.mean_coverage AS mean_before, l.mean_coverage AS mean_after,
+       e.percent_over_threshold AS percent_before, l.percent_over_threshold AS percent_after,
+       COALESCE(e.percent_over_threshold >= 90 AND l.percent_over_threshold < 90, FALSE) AS lost_pass
+FROM sizes s JOIN left_over o USING (run_id, barcode)
+LEFT JOIN earlier e USING (run_id, barcode) LEFT JOIN later l USING (run_id, barcode)"""
+
+READ_FATES_SQL = "WITH " + _DERIVED + """,
+copied AS (""" + DUPLICATE_INPUT_FILES_SQL + """),
+sam AS (
+  SELECT source_file, split_part(line, chr(9), 1) AS read_id, CAST(split_part(line, chr(9), 2) AS INTEGER) AS flag,
+         split_part(line, chr(9), 3) AS contig
+  FROM sam_lines WHERE NOT starts_with(line, '@')
+),
+outcome AS (
+  SELECT source_file, read_id, bool_or(flag & 4 = 0) AS mapped, bool_or(flag & 1796 = 0 AND contig <> '*') AS counted
+  FROM sam GROUP BY ALL
+),
+fated AS (
+  SELECT s.run_id, length(r.seq) AS n,
+         CASE WHEN d.barcode IS NULL THEN 'unassigned'
+              WHEN (d.run_id, d.barcode_path) NOT IN (SELECT (run_id, barcode_path) FROM workflow) THEN 'no_sample'
+              WHEN r.path NOT IN (SELECT source_file FROM sam_lines) THEN 'not_aligned'
+              WHEN NOT COALESCE(o.mapped, FALSE) THEN 'unmapped'
+              WHEN NOT o.counted THEN 'not_counted'
+              WHEN r.path IN (SELECT path FROM copied) THEN 'counted_again'
+              ELSE 'counted' END AS fate
+  FROM reads r JOIN seq_runs s ON starts_with(r.path, regexp_replace(s.run_root, '/+$', '') || '/')
+  LEFT JOIN derived d ON d.run_id = s.run_id AND d.path = r.path
+  LEFT JOIN outcome o ON o.source_file = r.path AND o.read_id = regexp_extract(r.header, '^@?(\\S*)', 1)
+)
+SELECT run_id, fate, count(*) AS reads, CAST(COALESCE(sum(n), 0) AS BIGINT) AS bases,
+       100.0 * COALESCE(sum(n), 0) / NULLIF(sum(sum(n)) OVER (PARTITION BY run_id), 0) AS percent_of_bases
+FROM fated GROUP BY run_id, fate"""
+
 ORACLES: dict[str, str] = {
     "filter_alignments": FILTER_ALIGNMENTS_SQL,
     "aligned_blocks": ALIGNED_BLOCKS_SQL,
@@ -987,4 +1050,7 @@ ORACLES: dict[str, str] = {
     "region_dropout_counts": REGION_DROPOUT_COUNTS_SQL,
     "region_dropout_history": REGION_DROPOUT_HISTORY_SQL,
     "pooled_sample_coverage": POOLED_SAMPLE_COVERAGE_SQL,
+    "sequencing_forecast": SEQUENCING_FORECAST_SQL,
+    "repair_alignment_store": REPAIR_ALIGNMENT_STORE_SQL,
+    "read_fates": READ_FATES_SQL,
 }

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from depthgauge.operators import progress as pg
 from depthgauge.operators import store as so
-from depthgauge.operators.depth import SAMPLE_KEY, dense_depth
+from depthgauge.operators.depth import SAMPLE_KEY, DepthModel, dense_depth
+from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.plans.context import Context
 from depthgauge.session import work_dir
 from depthgauge.sources import sinks
@@ -24,6 +25,17 @@ def alignment_store_build(spark: SparkSession, data_dir: str, out_dir: str | Non
         "contig_ord", "sort_ord")
 
 
+def repair_alignment_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the alignments anew without repeated records, in genome order; returns what that changed for each sample."""
+    ctx = Context.of(spark, data_dir)
+    path = out_dir or work_dir(spark, "repaired_store")
+    rows = so.sort_alignments(so.without_repeats(ctx.t.alignments), ctx.contigs)
+    so.write_alignment_store(rows, path)
+    repaired = spark.read.schema(rows.schema).parquet(path)
+    depth = DepthModel(repaired, ctx.contigs, ctx.bin_size)
+    return so.repair_report(ctx.t.alignments, repaired, ctx.stats, sample_stats(contig_histogram(depth.pieces), ctx.t.seq_runs))
+
+
 def merge_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly arrived records to the per-sample store of stopped runs; returns per-sample row counts.
 

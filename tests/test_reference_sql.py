@@ -17,7 +17,7 @@ ODD_SUBSET = ["base_depth", "dense_depth", "qc_summary_from_alignments", "sample
               "sheet_violations", "workflow_table", "scan_fasta", "coverage_track", "region_track",
               "amplicon_coverage", "low_coverage_intervals", "duplicate_input_files", "coverage_progress",
               "alignment_store_build", "resume_after_stop", "qc_report_from_depth_files", "sample_yield",
-              "depth_uniformity"]
+              "depth_uniformity", "sequencing_forecast", "repair_alignment_store", "read_fates"]
 
 
 def plan(name: str):
