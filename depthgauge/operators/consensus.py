@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,18 @@ LAID = "run_id string, barcode string, contig string, pos long, a long, c long,
 OPERATION = re.compile(r"([0-9]+)([MIDNSHP=X])")
 
 
-def _laid_letters(cigars: list[str], seqs: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Record number, contig position and letter (byte) of every read letter that the CIGARs lay on a position."""
+class Walk(NamedTuple):
+    """CIGAR operations of several records, in order: the record's number, kind and size, and where each begins."""
+
+    record: np.ndarray
+    kind: np.ndarray
+    size: np.ndarray
+    at: np.ndarray  # contig position
+    read_at: np.ndarray  # letters of the read before it
+
+
+def walk(cigars: list[str], starts: np.ndarray) -> Walk:
+    """The operations of each CIGAR, whose record begins at its contig position in ``starts``."""
     ops = [OPERATION.findall(c) for c in cigars]
     record = np.repeat(np.arange(len(ops)), [len(o) for o in ops])
     size = np.array([int(n) for own in ops for n, _ in own], np.int64)
@@ -38,14 +49,37 @@ def _laid_letters(cigars: list[str], seqs: list[str], starts: np.ndarray) -> tup
         total = np.concatenate([[0], np.cumsum(steps)])
         return total[:-1] - total[first][record]
 
+    return Walk(record, kind, size, starts[record] + before(on_contig), before(on_read))
+
+
+def laid_letters(ops: Walk, seqs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Record number, contig position and letter (byte) of every read letter that the operations lay on a position."""
+    covers = np.isin(ops.kind, list(CIGAR_COVERING_OPS))
+    record, at, read_at = ops.record[covers], ops.at[covers], ops.read_at[covers]
     lengths = np.array([len(s) for s in seqs], np.int64)
-    at, read_at = starts[record] + before(on_contig), before(on_read)
-    fits = np.clip(np.minimum(size, lengths[record] - read_at), 0, None)[covers]  # a read may end before its CIGAR
+    fits = np.clip(np.minimum(ops.size[covers], lengths[record] - read_at), 0, None)  # a read may end before its CIGAR
     step = np.arange(int(fits.sum())) - np.repeat(np.cumsum(fits) - fits, fits)
     text = np.frombuffer("".join(seqs).encode("ascii", "replace"), np.uint8)
     offset = (np.cumsum(lengths) - lengths)[record] + read_at
-    return (np.repeat(record[covers], fits), np.repeat(at[covers], fits) + step,
-            text[np.repeat(offset[covers], fits) + step])
+    return np.repeat(record, fits), np.repeat(at, fits) + step, text[np.repeat(offset, fits) + step]
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``size`` letters of ``seq``."""
+    for batch in batches:
+        ends = np.cumsum([len(s) for s in batch.column("seq").to_pylist()])
+        cuts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(size, ends[-1] if len(ends) else 0, size)),
+                                         [batch.num_rows]]))
+        for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            yield batch.slice(lo, hi - lo)
+
+
+def contigs_of(part: pa.RecordBatch) -> tuple[list[tuple[str, str, str]], np.ndarray]:
+    """The distinct (run_id, barcode, contig) of a batch, and the number of each row's."""
+    owners: dict[tuple, int] = {}
+    keys = zip(*(part.column(c).to_pylist() for c in (*SAMPLE_KEY, "contig")), strict=True)
+    owner = np.array([owners.setdefault(k, len(owners)) for k in keys], np.int64)
+    return list(owners), owner
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,26 +87,24 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     code = np.full(256, -1)
     for i, base in enumerate(BASES):
         code[[ord(base), ord(base.lower())]] = i
-    for batch in batches:
-        ends = np.cumsum([len(s) for s in batch.column("seq").to_pylist()])
-        cuts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(SLICE, ends[-1] if len(ends) else 0, SLICE)),
-                                         [batch.num_rows]]))
-        for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            part = batch.slice(lo, hi - lo)
-            owners: dict[tuple, int] = {}
-            keys = zip(*(part.column(c).to_pylist() for c in (*SAMPLE_KEY, "contig")), strict=True)
-            owner = np.array([owners.setdefault(k, len(owners)) for k in keys])
-            record, pos, letter = _laid_letters(part.column("cigar").to_pylist(), part.column("seq").to_pylist(),
-                                                part.column("pos").to_numpy())
-            base = code[letter]
-            known = base >= 0
-            places, place = np.unique(np.stack([owner[record[known]], pos[known]]), axis=1, return_inverse=True)
-            counts = np.bincount(place.ravel() * 4 + base[known], minlength=places.shape[1] * 4).reshape(-1, 4)
-            names = list(owners)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array([names[i][k] for i in places[0]], pa.string()) for k in range(3)),
-                 pa.array(places[1], pa.int64()), *(pa.array(counts[:, k], pa.int64()) for k in range(4))],
-                names=["run_id", "barcode", "contig", "pos", "a", "c", "g", "t"])
+    for part in slices(batches):
+        names, owner = contigs_of(part)
+        ops = walk(part.column("cigar").to_pylist(), part.column("pos").to_numpy())
+        record, pos, letter = laid_letters(ops, part.column("seq").to_pylist())
+        base = code[letter]
+        known = base >= 0
+        places, place = np.unique(np.stack([owner[record[known]], pos[known]]), axis=1, return_inverse=True)
+        counts = np.bincount(place.ravel() * 4 + base[known], minlength=places.shape[1] * 4).reshape(-1, 4)
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array([names[i][k] for i in places[0]], pa.string()) for k in range(3)),
+             pa.array(places[1], pa.int64()), *(pa.array(counts[:, k], pa.int64()) for k in range(4))],
+            names=["run_id", "barcode", "contig", "pos", "a", "c", "g", "t"])
+
+
+def records_with_letters(records: DataFrame) -> DataFrame:
+    """Records that count toward depth and have a sequence: run_id, barcode, contig, pos, cigar and seq."""
+    counted = filter_alignments(records).filter((F.col("seq") != "*") & F.col("pos").isNotNull() & F.col("cigar").isNotNull())
+    return counted.select(*SAMPLE_KEY, "contig", "pos", "cigar", "seq")
 
 
 def letter_counts(records: DataFrame) -> DataFrame:
@@ -81,8 +113,7 @@ def letter_counts(records: DataFrame) -> DataFrame:
     ``records`` has run_id, barcode, flag, contig, pos, cigar and seq.  Records that do not count toward depth or have
     no sequence are left out; repeated records count each time.  Tasks sum their own records before the shuffle.
     """
-    counted = filter_alignments(records).filter((F.col("seq") != "*") & F.col("pos").isNotNull() & F.col("cigar").isNotNull())
-    laid = counted.select(*SAMPLE_KEY, "contig", "pos", "cigar", "seq").mapInArrow(_count_letters, LAID)
+    laid = records_with_letters(records).mapInArrow(_count_letters, LAID)
     return laid.groupBy(*SAMPLE_KEY, "contig", "pos").agg(*[F.sum(b).alias(b) for b in BASES.lower()])
 
 

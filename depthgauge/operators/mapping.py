@@ -46,8 +46,8 @@ BASE = np.full(256, 4, np.int64)
 BASE[list(b"ACGTacgt")] = [0, 1, 2, 3] * 2
 
 
-def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
-    """Every k-mer of every contig: fasta_path, contig, gpos (1-based start), kmer.
+def genome_kmers(genome_lines: DataFrame, k: int = K, any_letter: bool = False) -> DataFrame:
+    """Every k-mer of every contig: fasta_path, contig, gpos (1-based start), kmer; those of A, C, G and T or of any letters.
 
     Each sequence line is extended with the k-1 bases after it, over as many
     lines as that takes, so k-mers that cross line breaks are kept.  Lines are numbered by a
@@ -68,7 +68,18 @@ def genome_kmers(genome_lines: DataFrame, k: int = K) -> DataFrame:
     out = kmers.select(
         "fasta_path", "contig", (F.col("offset") + F.col("i")).cast("long").alias("gpos"),
         F.substring("text", F.col("i"), k).alias("kmer"))
-    return out.filter((F.length("kmer") == k) & F.col("kmer").rlike("^[ACGT]+$"))
+    return out.filter((F.length("kmer") == k) & (F.lit(any_letter) | F.col("kmer").rlike("^[ACGT]+$")))
+
+
+def canonical_kmers(text: np.ndarray, k: int = K) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each k-mer, the same for its reverse complement; whether that gave it (1); and whether all letters are A, C, G or T."""
+    base = BASE[text]
+    n = max(len(base) - k + 1, 0)
+    forward, backward, bad = np.zeros(n, np.int64), np.zeros(n, np.int64), np.concatenate([[0], np.cumsum(base > 3)])
+    for i in range(k):
+        forward = forward << 2 | base[i:i + n] & 3
+        backward |= (3 - base[i:i + n] & 3) << 2 * i
+    return np.minimum(forward, backward), (backward < forward).astype(np.int64), bad[k:k + n] == bad[:n]
 
 
 def minimizers(text: np.ndarray, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,15 +87,10 @@ def minimizers(text: np.ndarray, k: int = K, window: int = WINDOW) -> tuple[np.n
 
     Windows with anything but A, C, G and T have no seed.  Of equal hashes the leftmost counts.
     """
-    base = BASE[text]
-    n = len(base) - k + 1
+    code, strand, known = canonical_kmers(text, k)
+    n, mask = len(code), (1 << 2 * k) - 1
     if n < window:
         return (np.zeros(0, np.int64),) * 3
-    forward, backward, bad = np.zeros(n, np.int64), np.zeros(n, np.int64), np.concatenate([[0], np.cumsum(base > 3)])
-    for i in range(k):
-        forward = forward << 2 | base[i:i + n] & 3
-        backward |= (3 - base[i:i + n] & 3) << 2 * i
-    code, mask = np.minimum(forward, backward), (1 << 2 * k) - 1
     for factor in (0x2C1B3C6D, 0x297A2D39):  # odd factors and shifts keep different k-mers different
         code = code * factor & mask
         code ^= code >> k
@@ -92,9 +98,10 @@ def minimizers(text: np.ndarray, k: int = K, window: int = WINDOW) -> tuple[np.n
     least = keys[:n - window + 1]
     for i in range(1, window):
         least = np.minimum(least, keys[i:n - window + 1 + i])
-    least = least[bad[k + window - 1:] == bad[:len(least)]]
+    bad = np.concatenate([[0], np.cumsum(~known)])
+    least = least[bad[window:] == bad[:len(least)]]
     at = np.unique(least & 0xFFFFFFFF)
-    return at, code[at], (backward[at] < forward[at]).astype(np.int64)
+    return at, code[at], strand[at]
 
 
 def _genome_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +116,11 @@ def _genome_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array(at[own] + row["start"] + 1), pa.array(seed[own]), pa.array(strand[own])], ["ref_id", "contig", "gpos", "seed", "gstrand"])
 
 
-def genome_seeds(genome_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """The seeds of every contig: ref_id, contig, gpos (1-based start), seed, gstrand.
+def genome_chunks(genome_lines: DataFrame, chunk_lines: int, behind: int, ahead: int) -> DataFrame:
+    """Contigs in chunks of lines: fasta_path, contig, start (bases before it), bases, and the bases ``before`` and ``after``.
 
-    Contigs are cut into chunks of lines that know the bases beside them, so a chromosome is spread over many tasks and
-    has the same seeds as in one piece.
+    A chunk knows up to ``behind`` and ``ahead`` bases beside it, so a chromosome is spread over many tasks and has the same
+    k-mers as in one piece.
     """
     lines = sequence_lines(genome_lines).filter(F.length("bases") > 0)
     key = ["fasta_path", "contig_ord", "contig"]
@@ -121,15 +128,19 @@ def genome_seeds(genome_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Dat
     chunks = lines.groupBy(*key, F.expr(f"line_no div {chunk_lines}").alias("chunk")).agg(
         F.array_join(F.transform(ordered, lambda x: x["bases"]), "").alias("bases"))
     # One short row per chunk: its length and its outermost bases, which are all that its neighbours need.
-    reach = K + WINDOW - 2
-    edges = chunks.select(*key, "chunk", F.length("bases").alias("n"), F.left("bases", F.lit(reach)).alias("head"),
-                          F.right("bases", F.lit(WINDOW - 1)).alias("tail"))
+    edges = chunks.select(*key, "chunk", F.length("bases").alias("n"), F.left("bases", F.lit(ahead)).alias("head"),
+                          F.right("bases", F.lit(behind)).alias("tail"))
     w = Window.partitionBy(*key).orderBy("chunk")
     edges = edges.select(
         *key, "chunk", F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
-        F.right(F.array_join(F.collect_list("tail").over(w.rowsBetween(1 - WINDOW, -1)), ""), F.lit(WINDOW - 1)).alias("before"),
-        F.left(F.array_join(F.collect_list("head").over(w.rowsBetween(1, reach)), ""), F.lit(reach)).alias("after"))
-    rows = chunks.join(edges, [*key, "chunk"]).select("fasta_path", "contig", "start", "before", "bases", "after")
+        F.right(F.array_join(F.collect_list("tail").over(w.rowsBetween(-max(behind, 1), -1)), ""), F.lit(behind)).alias("before"),
+        F.left(F.array_join(F.collect_list("head").over(w.rowsBetween(1, ahead)), ""), F.lit(ahead)).alias("after"))
+    return chunks.join(edges, [*key, "chunk"]).select("fasta_path", "contig", "start", "before", "bases", "after")
+
+
+def genome_seeds(genome_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The seeds of every contig: ref_id, contig, gpos (1-based start), seed, gstrand."""
+    rows = genome_chunks(genome_lines, chunk_lines, WINDOW - 1, K + WINDOW - 2)
     return rows.mapInArrow(_genome_seeds, "ref_id string, contig string, gpos long, seed long, gstrand long")
 
 

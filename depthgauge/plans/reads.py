@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthgauge.operators import consensus, fates
+from depthgauge.operators import consensus, fates, origin, variants
 from depthgauge.operators import mapping as mp
 from depthgauge.operators import reads as rd
 from depthgauge.operators.depth import DepthModel, sample_contigs, sample_genomes
@@ -76,11 +76,29 @@ def mapping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return mp.mapping_accuracy(records, ctx.typed_reads, ctx.seeds, ctx.contigs.select("fasta_path", "contig", "length"))
 
 
+def _aligned(ctx: Context) -> tuple[DataFrame, DataFrame]:
+    """SAM records of the samples' read files, and each sample's contigs."""
+    files = ctx.derived.filter(F.col("barcode").isNotNull()).select("run_id", "barcode", F.col("path").alias("source_file"))
+    lines = ctx.t.sam_lines.select("source_file", "ref_id", "line").join(files, "source_file")
+    return sam_records(lines), sample_contigs(sample_genomes(lines), ctx.contigs)
+
+
 def consensus_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's consensus genome from the SAM files of its reads."""
     ctx = Context.of(spark, data_dir)
-    files = ctx.derived.filter(F.col("barcode").isNotNull()).select("run_id", "barcode", F.col("path").alias("source_file"))
-    lines = ctx.t.sam_lines.select("source_file", "ref_id", "line").join(files, "source_file")
-    contigs = sample_contigs(sample_genomes(lines), ctx.contigs)
-    return consensus.consensus_genomes(consensus.letter_counts(sam_records(lines)), contigs,
-                                       mp.genome_kmers(ctx.t.genome_lines, 1), ctx.t.seq_runs)
+    records, contigs = _aligned(ctx)
+    return consensus.consensus_genomes(consensus.letter_counts(records), contigs, mp.genome_kmers(ctx.t.genome_lines, 1), ctx.t.seq_runs)
+
+
+def sample_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Substitutions, insertions and deletions that each sample's reads show against its genome, with their support."""
+    ctx = Context.of(spark, data_dir)
+    records, contigs = _aligned(ctx)
+    return variants.sample_variants(records, contigs, mp.genome_kmers(ctx.t.genome_lines, 1, any_letter=True), ctx.t.seq_runs)
+
+
+def sample_genome_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which known genome each barcode's reads come from, beside the one that its sheet line names."""
+    ctx = Context.of(spark, data_dir)
+    files = ctx.derived.filter(F.col("barcode").isNotNull()).select("path", "run_id", "barcode")
+    return origin.sample_genome_check(ctx.typed_reads, files, origin.library_kmers(ctx.t.genome_lines), ctx.sheets.references())
