@@ -8,11 +8,16 @@ equal windows have equal anchors.  Consecutive windows with the same anchor form
 3. equal runs are counted as one variant, so thousands of copies cost one string;
 4. the variants of an anchor meet in one task, where the operator compares their windows exactly;
 5. the outcome returns to every copy by the hashes of its run, and ranges are merged for each document.
+
+Where many documents quote a passage, each between words of its own, its anchors have a variant for every document.  Such
+crowded anchors don't go to one task: their windows are counted by a digest of their whole content instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,9 @@ from depthgauge.llm.words import grams_hash, prefix_hash, range_hash, word_spans
 RUNS = "anchor long, content long, doc_id long, text_key long, first int, windows int, weight int"
 VARIANTS = "anchor long, content long, doc_id long, text_key long, first int, windows int, copies long, string binary"
 FOUND = "anchor long, content long, doc_id long, text_key long, first int, starts array<int>, ends array<int>"
+WINDOWS = "anchor long, content long, doc_id long, text_key long, first int, copies long, offset int, digest binary"
+#: Variants of one anchor that a task compares at most.
+CROWDED = 10_000
 RANGES = "array<struct<start: int, end: int>>"
 
 
@@ -156,12 +164,62 @@ def marked_ranges(marked: np.ndarray, rows: np.ndarray, offset: np.ndarray, leng
             for x in (offset[at[heads]], offset[at[tails]] + length)]
 
 
-def repeated_ranges(docs: DataFrame, judge: Callable[[pa.Table], tuple[pa.Array, pa.Array]], whole: Column, repeated: Column,
-                    length: int, gram: int, words: bool = False) -> DataFrame:
+class WindowRule(NamedTuple):
+    """Which windows go, told from all windows of equal content: ``summary`` sums these up, ``goes`` compares it with one."""
+
+    summary: Column
+    goes: Callable[[Column], Column]
+
+
+def crowded_ranges(variants: DataFrame, rule: WindowRule, length: int, words: bool) -> DataFrame:
+    """What ``judge`` finds in ``repeated_ranges``, for anchors with any number of variants.
+
+    Every window is a row with a digest of its content.  Summing up equal ones starts before the shuffle, so neither a
+    crowded anchor nor a window that all of its variants share fills a task.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+            found = []
+            for string, windows in zip(batch.column("string").to_pylist(), batch.column("windows").to_pylist(), strict=True):
+                symbols = string.split() if words else string
+                found.append([blake2b(b" ".join(part) if words else part, digest_size=16).digest()
+                              for part in (symbols[i:i + length] for i in range(windows))])
+            sizes = [len(f) for f in found]
+            rows = batch.select([c.split()[0] for c in WINDOWS.split(", ")[:6]]).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+            offset = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(offset), pa.array([d for f in found for d in f], pa.binary())],
+                                             names=[*rows.schema.names, "offset", "digest"])
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = batch.column("offsets")
+            rows = np.repeat(np.arange(batch.num_rows), offsets.value_lengths().to_numpy())
+            at = offsets.flatten().to_numpy()
+            heads = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (np.diff(rows) > 0)))
+            lists = np.searchsorted(rows[heads], np.arange(batch.num_rows + 1)).astype(np.int32)
+            bounds = [pa.ListArray.from_arrays(lists, pa.array(x.astype(np.int32)))
+                      for x in (at[heads], at[np.append(heads[1:], len(at)) - 1] + length)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *bounds], names=[*batch.schema.names[:-1], "starts", "ends"])
+
+    windows = stored(variants.mapInArrow(digests, WINDOWS), "windows")
+    sums = windows.groupBy("digest").agg(rule.summary.alias("summary"))
+    gone = windows.join(sums, "digest").where(rule.goes(F.col("summary")))
+    own = ["anchor", "content", "doc_id", "text_key", "first"]
+    # A variant without such windows has no row: none of its copies loses anything but as a whole.
+    offsets = gone.groupBy(*own).agg(F.array_sort(F.collect_list("offset")).alias("offsets"))
+    found = stored(offsets.mapInArrow(ranges, FOUND), "crowded")
+    none = F.array().cast("array<int>")
+    every = windows.where("offset = 0").select(*own).join(found, own, "left")
+    return every.select(*own, F.coalesce("starts", none).alias("starts"), F.coalesce("ends", none).alias("ends"))
+
+
+def repeated_ranges(docs: DataFrame, judge: Callable[[pa.Table], tuple[pa.Array, pa.Array]], rule: WindowRule, whole: Column,
+                    repeated: Column, length: int, gram: int, words: bool = False) -> DataFrame:
     """Ranges of symbols to remove from each text: ``doc_id``, ``text_key``, ``removed`` (merged, in order).
 
     ``judge`` gets all variants of some anchors, sorted by anchor, document and place, and returns the ranges to remove
-    from the first copy of each.  ``whole`` tells which other copies (of ``copy``, against ``found``) go as a whole.
+    from the first copy of each; ``rule`` tells the same by single windows, for crowded anchors.  ``whole`` tells which other copies (of ``copy``, against ``found``) go as a whole.
     ``repeated`` is the condition, over the runs of an anchor, for comparing them at all.
     """
     texts = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
@@ -194,17 +252,27 @@ def repeated_ranges(docs: DataFrame, judge: Callable[[pa.Table], tuple[pa.Array,
             yield pa.RecordBatch.from_arrays([*found.columns, *judge(table)], names=[*found.schema.names, "starts", "ends"])
 
     all_runs = stored(texts.mapInArrow(runs, RUNS), "runs")
-    anchors = all_runs.groupBy("anchor").agg(repeated.alias("repeated")).where("repeated").select("anchor")
-    copies = stored(all_runs.join(anchors, "anchor", "left_semi"), "copies")
+    anchors = all_runs.groupBy("anchor").agg(repeated.alias("repeated"), (F.count("*") > CROWDED).alias("many")).where("repeated")
+    copies = stored(all_runs.join(anchors.select("anchor", "many"), "anchor"), "copies")
     discard(all_runs)
-    variants = (copies.groupBy("anchor", "content")
-                .agg(F.min(F.struct(*keys, "first", "windows")).alias("one"), F.count("*").alias("copies"))
-                .groupBy(*[F.col(f"one.{k}").alias(k) for k in keys])
-                .agg(F.collect_list(F.struct("anchor", "content", "one.first", "one.windows", "copies")).alias("variants")))
-    # Both joins with the texts shuffle whatever the size, so that cost grows evenly with the input.
-    # A row that was delivered twice must not meet itself as an earlier copy.
-    found = (texts.join(variants.hint("merge"), keys).dropDuplicates(keys).select(*keys, "text", "variants").mapInArrow(strings, VARIANTS)
-             .repartition("anchor").sortWithinPartitions("anchor", *keys, "first").mapInArrow(compare, FOUND))
+
+    def variants(copies: DataFrame) -> DataFrame:
+        """The first copy of each variant with its string."""
+        first = (copies.groupBy("anchor", "content")
+                 .agg(F.min(F.struct(*keys, "first", "windows")).alias("one"), F.count("*").alias("copies"))
+                 .groupBy(*[F.col(f"one.{k}").alias(k) for k in keys])
+                 .agg(F.collect_list(F.struct("anchor", "content", "one.first", "one.windows", "copies")).alias("variants")))
+        # Both joins with the texts shuffle whatever the size, so that cost grows evenly with the input.
+        # A row that was delivered twice must not meet itself as an earlier copy.
+        return texts.join(first.hint("merge"), keys).dropDuplicates(keys).select(*keys, "text", "variants").mapInArrow(strings, VARIANTS)
+
+    crowded = stored(copies.where("many").groupBy("anchor").agg(F.count_distinct("content").alias("n")).where(F.col("n") > CROWDED)
+                     .select("anchor"), "crowded_anchors")
+    apart = not crowded.isEmpty()
+    few = copies.join(crowded, "anchor", "left_anti") if apart else copies
+    found = variants(few).repartition("anchor").sortWithinPartitions("anchor", *keys, "first").mapInArrow(compare, FOUND)
+    if apart:
+        found = found.unionByName(crowded_ranges(variants(copies.join(crowded, "anchor", "left_semi")), rule, length, words))
     # Stored here, so that the texts' and strings' shuffle files go before the copies are shuffled.
     copy, found = copies.alias("copy"), stored(found, "found").alias("found")
     full = F.array(F.struct(F.col("copy.first").alias("start"),

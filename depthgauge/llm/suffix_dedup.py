@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from depthgauge.llm.repeats import anchor_edges, marked_ranges, repeated_ranges, window_ranks, with_removed
+from depthgauge.llm.repeats import WindowRule, anchor_edges, marked_ranges, repeated_ranges, window_ranks, with_removed
 
 
 def previous_smaller(positions: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -73,7 +73,9 @@ def repeated_byte_ranges(docs: DataFrame, length: int = 200, keep_first: bool =
 
     place = lambda side: F.struct(f"{side}.doc_id", f"{side}.text_key", f"{side}.first")
     whole = (place("copy") != place("found")) if keep_first else F.lit(False)
-    return repeated_ranges(docs, judge, whole, F.sum("weight") > 1, length, gram=min(48, length))
+    own = F.struct("doc_id", "text_key", F.col("first") + F.col("offset"))
+    rule = WindowRule(F.min(own), lambda first: own > first) if keep_first else WindowRule(F.sum("copies"), lambda n: n > 1)
+    return repeated_ranges(docs, judge, rule, whole, F.sum("weight") > 1, length, gram=min(48, length))
 
 
 def kept_bytes(text: str, removed: str) -> Column:

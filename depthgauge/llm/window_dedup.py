@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthgauge.llm.repeats import RANGES, anchor_edges, marked_ranges, repeated_ranges, window_ranks, with_removed
+from depthgauge.llm.repeats import RANGES, WindowRule, anchor_edges, marked_ranges, repeated_ranges, window_ranks, with_removed
 
 
 def repeated_word_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -32,7 +32,8 @@ def repeated_word_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
         np.minimum.at(least, ranks, doc)
         return marked_ranges(least[ranks] < doc, rows, offset, length, len(sizes))
 
-    return repeated_ranges(docs, judge, F.col("copy.doc_id") > F.col("found.doc_id"), F.min("doc_id") < F.max("doc_id"),
+    rule = WindowRule(F.min("doc_id"), lambda first: first < F.col("doc_id"))
+    return repeated_ranges(docs, judge, rule, F.col("copy.doc_id") > F.col("found.doc_id"), F.min("doc_id") < F.max("doc_id"),
                            length, gram=min(16, length), words=True)
 
 

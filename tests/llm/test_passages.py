@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from depthgauge.llm import repeats
 from depthgauge.llm.suffix_dedup import find_repeated_bytes, remove_later_copies
 from depthgauge.llm.window_dedup import remove_repeated_windows
 
@@ -28,9 +29,16 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, removed string")
 
 
+@pytest.fixture(params=["few variants", "crowded anchors"])
+def crowded(request, monkeypatch):
+    """Runs a test as it is, and again with every anchor of more than two variants taken as crowded."""
+    if request.param == "crowded anchors":
+        monkeypatch.setattr(repeats, "CROWDED", 2)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 @pytest.mark.parametrize("length", [64, 200])
-def test_bytes(docs, texts, length, keep_first):
+def test_bytes(docs, texts, length, keep_first, crowded):
     data, seen = [t.encode() for t in texts], {}
     for i, t in enumerate(data):
         for p in range(len(t) - length + 1):
@@ -47,7 +55,7 @@ def test_bytes(docs, texts, length, keep_first):
 
 
 @pytest.mark.parametrize("length", [5, 50])
-def test_words(docs, texts, length):
+def test_words(docs, texts, length, crowded):
     split, first = [t.encode().split() for t in texts], {}
     for i, words in enumerate(split):
         for p in range(len(words) - length + 1):
