@@ -2,8 +2,11 @@
 
 A coarse quantiser assigns every vector to the inverted list of its nearest centroid, where a code of a few bytes tells
 the residual in each subspace.  A query visits every list that can hold a vector within the wanted distance, which the
-planes between centroids decide.  There one table of distances by subspace and code gives its distance to every code;
+planes between centroids decide.  There tables of inner products by subspace and code give its distance to every code;
 together with the known error of each code this rules out nearly all members, and the exact cosine decides on the rest.
+
+Neighbouring lists of a label share a shelf of about ``BLOCK`` vectors, and a query is sent to a shelf once, however many of
+its lists it visits.  Queries are dealt to parts of about the same size.  So a task holds one shelf and one part.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from depthgauge.llm.frames import stored
 from depthgauge.llm.vectors import by_size, matrix, meet, sample, usable
 
 FITTED = 16_384  # vectors that the quantisers are fitted to
+BLOCK = 8192  # vectors of a label on one shelf, and queries that a task compares with them
+PAIRS = 16_384  # exact cosines taken at once
 LINKS = "id long, links long, root long"
 
 
@@ -50,13 +55,16 @@ class ProductQuantiser:
         self.parts = np.array_split(np.arange(x.shape[1]), min(parts, x.shape[1]))
         self.books = [k_means(rest[:, p], codes) for p in self.parts]
 
-    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """List, codes and the distance between each vector and what its codes stand for."""
+    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """List and codes of each vector."""
         own = squared(x, self.centroids).argmin(1)
         rest = x - self.centroids[own]
-        codes = np.stack([squared(rest[:, p], book).argmin(1) for p, book in zip(self.parts, self.books, strict=True)], 1)
-        left = np.concatenate([rest[:, p] - book[codes[:, k]] for k, (p, book) in enumerate(zip(self.parts, self.books, strict=True))], 1)
-        return own, codes.astype(np.uint8), np.linalg.norm(left, axis=1)
+        codes = [squared(rest[:, p], book).argmin(1) for p, book in zip(self.parts, self.books, strict=True)]
+        return own, np.stack(codes, 1).astype(np.uint8)
+
+    def decode(self, lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The vectors that lists and codes stand for."""
+        return self.centroids[lists] + np.concatenate([book[codes[:, k]] for k, book in enumerate(self.books)], 1)
 
     def probes(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """Row and list of every list that can hold a vector within ``radius`` of the row.
@@ -69,64 +77,84 @@ class ProductQuantiser:
         between = np.sqrt(squared(self.centroids, self.centroids))[own]
         return np.nonzero(d - d[np.arange(len(x)), own][:, None] <= 2 * between * radius + 1e-9)
 
-    def distances(self, x: np.ndarray, centroid: int, codes: np.ndarray) -> np.ndarray:
-        """Distances of queries to coded members of a list, by table lookup."""
-        rest = x - self.centroids[centroid]
-        total = np.zeros((len(x), len(codes)))
-        for k, (p, book) in enumerate(zip(self.parts, self.books, strict=True)):
-            total += squared(rest[:, p], book)[:, codes[:, k]]
-        return np.sqrt(total)
+    def tables(self, x: np.ndarray) -> list[np.ndarray]:
+        """Inner products of every centroid, and of every code of each subspace, with the queries."""
+        pairs = [(self.centroids, x), *((book, x[:, p]) for p, book in zip(self.parts, self.books, strict=True))]
+        return [(own @ asked.T).astype(np.float32) for own, asked in pairs]
+
+
+def products(tables: list[np.ndarray], lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Inner products of coded members (rows) with the queries of ``tables``, by lookup."""
+    total = tables[0][lists]
+    for k, by_code in enumerate(tables[1:]):
+        total += by_code[codes[:, k]]
+    return total
 
 
 def links_of_size(classes: DataFrame, n: int, cosine: float) -> DataFrame:
     """The number of links of each of ``n`` different vectors of one size, and a ``root`` for those that some links join."""
     radius = math.sqrt(2 - 2 * cosine) + 1e-9
     unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
-    fitted = ProductQuantiser(unit(sample(classes, FITTED)), min(256, max(1, int(math.sqrt(n) / 6))))
+    lists = min(256, max(1, int(math.sqrt(n) / 6)))
+    fitted = ProductQuantiser(unit(sample(classes, FITTED)), lists)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
-            own, codes, error = fitted.encode(unit(matrix(batch["embedding"])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()),
-                                              pa.array(error)], names=[*batch.schema.names, "list", "codes", "error"])
+            own, codes = fitted.encode(unit(matrix(batch["embedding"])))
+            shelf = own * batch["blocks"].to_numpy() // lists
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shelf), pa.array(own.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary())],
+                                             names=[*batch.schema.names, "shelf", "list", "codes"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
-            row, lists = fitted.probes(unit(matrix(batch["embedding"])), radius)
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(lists.astype(np.int32))],
-                                             names=[*batch.schema.names, "list"])
+            row, visited = fitted.probes(unit(matrix(batch["embedding"])), radius)
+            shelf, row = np.divmod(np.unique(visited * batch["blocks"].to_numpy()[row] // lists * batch.num_rows + row), batch.num_rows)
+            for start, end in zip(first := np.unique(shelf, return_index=True)[1], [*first[1:], len(shelf)], strict=True):
+                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row[start:end])).columns, pa.array(shelf[start:end])],
+                                                 names=[*batch.schema.names, "shelf"])
 
     def compare(asked: pa.Table, members: pa.Table) -> pa.Table:
-        links, edges = [], []
+        edges = []
         if len(asked) and len(members):
-            x, y = matrix(members["embedding"]), matrix(asked["embedding"])
-            x_unit, y_unit = unit(x), unit(y)
+            x, y = unit(matrix(members["embedding"])), unit(matrix(asked["embedding"]))
             codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(x), -1)
-            error, copies = members["error"].to_numpy(), members["copies"].to_numpy()
-            ids, own = members["id"].to_numpy(), asked["id"].to_numpy()
-            for start in range(0, len(y), 256):
-                part = slice(start, start + 256)
-                i, j = np.nonzero(fitted.distances(y_unit[part], members["list"][0].as_py(), codes) - error <= radius)
-                i += start
-                near = (own[i] != ids[j]) & ((y_unit[i] * x_unit[j]).sum(1) >= cosine)
-                i, j = i[near], j[near]
-                links.append(np.bincount(i, copies[j], len(y)))
-                edges.append((own[i], ids[j]))
-        if not links:
+            own_list, copies = members["list"].to_numpy(), members["copies"].to_numpy()
+            ids, own, total = members["id"].to_numpy(), asked["id"].to_numpy(), np.zeros(len(y), np.int64)
+            coded = fitted.decode(own_list, codes)
+            # The least product with a code at which its vector can lie within the radius; the tables are exact to 1e-6.
+            least = (1 + (coded * coded).sum(1) - (radius + np.linalg.norm(x - coded, axis=1)) ** 2) / 2 - 1e-5
+            order = np.argsort(squared(y, fitted.centroids).argmin(1), kind="stable")  # neighbours visit the same lists
+            for queries in np.split(order, range(256, len(y), 256)):
+                tables = fitted.tables(y[queries])
+                visited = np.flatnonzero(np.isin(own_list, fitted.probes(y[queries], radius)[1]))
+                for some in np.split(visited, range(1024, len(visited), 1024)):
+                    j, i = np.nonzero(products(tables, own_list[some], codes[some]) >= least[some][:, None])
+                    near = [(y[queries[i[k:k + PAIRS]]] * x[some[j[k:k + PAIRS]]]).sum(1) >= cosine for k in range(0, len(i), PAIRS)]
+                    near = np.flatnonzero(np.concatenate([[], *near]).astype(bool) & (own[queries[i]] != ids[some[j]]))
+                    if len(near):
+                        i, j = i[near], j[near]
+                        total[queries] += np.bincount(i, copies[some[j]], len(queries)).astype(np.int64)
+                        # A few links that join the same vectors stand for all of them.
+                        nodes = np.concatenate([own[queries], ids[some]])
+                        root = local_components(len(nodes), i, j + len(queries))
+                        met = np.union1d(i, j + len(queries))
+                        edges.append((nodes[met], nodes[root[met]]))
+        if not edges:
             return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
         a, b = (np.concatenate(e) for e in zip(*edges, strict=True))
-        nodes = np.union1d(a, b)  # a few links that join the same vectors stand for all of them
+        nodes = np.union1d(a, b)
         root = nodes[local_components(len(nodes), np.searchsorted(nodes, a), np.searchsorted(nodes, b))]
         number = np.zeros(len(nodes), np.int64)
-        total = np.sum(links, axis=0).astype(np.int64)
         number[np.searchsorted(nodes, own[total > 0])] = total[total > 0]
         return pa.table({"id": nodes, "links": number, "root": root})
 
-    sent = classes.select("label", "id", "copies", "embedding")
-    schema = "label string, id long, copies long, embedding array<double>, list int"
-    sent = sent.withColumn("label", F.col("label").cast("string"))
-    return meet(sent.mapInArrow(index, f"{schema}, codes binary, error double"), sent.mapInArrow(probe, schema),
-                ["label", "list"], compare, LINKS)
+    blocks = classes.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sent = classes.join(blocks, "label").select(F.col("label").cast("string").alias("label"), "id", "copies", "embedding", "blocks")
+    schema = "label string, id long, copies long, embedding array<double>, blocks long, shelf long"
+    members = stored(sent.mapInArrow(index, f"{schema}, list int, codes binary"), "index")
+    members = members.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    asked = sent.mapInArrow(probe, schema).withColumn("part", F.pmod(F.xxhash64("id"), "blocks"))
+    return meet(members, asked, ["label", "shelf", "part"], compare, LINKS, 2 * BLOCK)
 
 
 def link_embeddings(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:

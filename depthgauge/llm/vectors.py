@@ -38,13 +38,13 @@ def sample(vectors: DataFrame, most: int) -> np.ndarray:
 
 
 def meet(members: DataFrame, queries: DataFrame, keys: list[str], compare: Callable[[pa.Table, pa.Table], pa.Table],
-         schema: str) -> DataFrame:
+         schema: str, most: int = SLICE) -> DataFrame:
     """Runs ``compare`` on the queries and members of every bucket (``keys``).
 
-    Members of a large bucket are dealt by ``id`` to slices, each of which gets all queries of the bucket; so no task
-    holds more than a slice's members, however full a bucket is.
+    Members of a large bucket are dealt by ``id`` to slices of about ``most``, each of which gets all queries of the bucket;
+    so no task holds more than a slice's members, however full a bucket is.
     """
-    slices = members.groupBy(*keys).agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
+    slices = members.groupBy(*keys).agg(F.ceil(F.count("*") / most).cast("int").alias("slices"))
     dealt = members.join(slices, keys).withColumn("slice", F.pmod(F.xxhash64("id"), "slices").cast("int")).drop("slices")
     asked = queries.join(slices, keys).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
     return asked.groupBy(*keys, "slice").cogroup(dealt.groupBy(*keys, "slice")).applyInArrow(compare, schema)

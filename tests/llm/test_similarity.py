@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
+from depthgauge.llm import embedding_dedup
 from depthgauge.llm.components import components, local_components
 from depthgauge.llm.embedding_dedup import link_embeddings
 from depthgauge.llm.near_duplicates import DEPTH, forest_links, labels_and_sketches, near_duplicates
@@ -69,6 +70,22 @@ def test_vector_links(spark):
     assert link_embeddings(vectors.limit(0)).count() == 0
 
 
+def test_vector_links_across_shelves(spark, monkeypatch):
+    _, vectors = made_vectors(spark)
+    whole = sorted(link_embeddings(vectors).collect())
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
+    groups = []
+
+    def watched(members, asked, keys, *rest):
+        groups.extend(r["count"] for side in (members, asked) for r in side.groupBy(*keys).count().collect())
+        return meet(members, asked, keys, *rest)
+
+    meet = embedding_dedup.meet
+    monkeypatch.setattr(embedding_dedup, "meet", watched)
+    assert sorted(link_embeddings(vectors).collect()) == whole
+    assert len(groups) > 20 and max(groups) < 250  # the largest label has 567 different vectors
+
+
 def test_nearest_vectors(spark):
     x, vectors = made_vectors(spark)
     x = np.vstack([x, x[7]])
