@@ -18,12 +18,14 @@ def scan_depth(runs: DataFrame, depth_rows: DataFrame) -> DataFrame:
 
     Columns: run_id, barcode, contig, pos, depth, path.  Stale copies such as
     'NB05.depth.old' are excluded.  Runs are found once for each path, not for
-    each of a file's per-base rows.
+    each of a file's per-base rows.  The list of files is what every task gets:
+    per-base rows pack so well that Spark would take them for the smaller side
+    and gather them all.
     """
     kept = depth_rows.filter(F.col("path").endswith(DEPTH_SUFFIX))
     barcode = F.regexp_replace(name_of(F.col("path")), r"\.depth$", "").alias("barcode")
     files = assign_runs(kept.select("path").distinct(), runs).select("run_id", barcode, "path")
-    return kept.join(files, "path").select("run_id", "barcode", "contig", "pos", "depth", "path")
+    return kept.join(F.broadcast(files), "path").select("run_id", "barcode", "contig", "pos", "depth", "path")
 
 
 def depth_file_stats(scanned: DataFrame, runs: DataFrame, per_file: bool = False) -> DataFrame:
