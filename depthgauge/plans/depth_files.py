@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depthgauge.operators import depth_files as dfo
 from depthgauge.operators import summary as sm
+from depthgauge.operators.ranking import stored
 from depthgauge.operators.stats import with_settings
 from depthgauge.plans.context import Context
 from depthgauge.session import work_dir
@@ -66,15 +67,16 @@ def qc_report_from_depth_files(spark: SparkSession, data_dir: str, out_dir: str
     """
     ctx = Context.of(spark, data_dir)
     scanned = dfo.scan_depth(ctx.t.seq_runs, ctx.t.depth_files)
-    stats = dfo.depth_file_stats(scanned, ctx.t.seq_runs, per_file=True)
-    scope = scanned.select("run_id").distinct()
+    # One row per file, kept for all that follows; only the track goes back to the per-base rows.
+    stats = stored(dfo.depth_file_stats(scanned, ctx.t.seq_runs, per_file=True), "depth_file_stats")
+    scope = stats.select("run_id").distinct()
     summary = sm.with_verdict(sm.sample_summary(stats, ctx.sheets.clean, scope), ctx.settings)
     path = (out_dir or work_dir(spark, "qc_from_depth_files")).rstrip("/")
-    stored = sinks.publish_tables({
+    published = sinks.publish_tables({
         "all_samples": summary,
         "failing_samples": summary.filter(~F.col("passes")),
         "coverage_track": depth_file_track(ctx, scanned),
     }, path)
-    return stored["all_samples"].select(
+    return published["all_samples"].select(
         "run_id", "barcode", "sheet_ord", "sample_id", "reference", "mean_coverage", "percent_over_threshold",
         "passes")
