@@ -19,6 +19,7 @@ from depthgauge.operators.stats import with_settings
 BASES = "ACGT"
 TILE = 10_000  # positions whose letters are put together in one step
 SLICE = 1 << 21  # read letters walked at a time
+PLACES = 1 << 40  # more than the positions of any contig
 
 LAID = "run_id string, barcode string, contig string, pos long, a long, c long, g long, t long"
 OPERATION = re.compile(r"([0-9]+)([MIDNSHP=X])")
@@ -92,9 +93,11 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ops = walk(part.column("cigar").to_pylist(), part.column("pos").to_numpy())
         record, pos, letter = laid_letters(ops, part.column("seq").to_pylist())
         base = code[letter]
-        known = base >= 0
-        places, place = np.unique(np.stack([owner[record[known]], pos[known]]), axis=1, return_inverse=True)
-        counts = np.bincount(place.ravel() * 4 + base[known], minlength=places.shape[1] * 4).reshape(-1, 4)
+        known = (base >= 0) & (pos > 0) & (pos < PLACES)
+        # Owner and position in one number take a fraction of the memory that rows of two columns need to be told apart.
+        places, place = np.unique(owner[record[known]] * PLACES + pos[known], return_inverse=True)
+        counts = np.bincount(place * 4 + base[known], minlength=len(places) * 4).reshape(-1, 4)
+        places = np.divmod(places, PLACES)
         yield pa.RecordBatch.from_arrays(
             [*(pa.array([names[i][k] for i in places[0]], pa.string()) for k in range(3)),
              pa.array(places[1], pa.int64()), *(pa.array(counts[:, k], pa.int64()) for k in range(4))],
