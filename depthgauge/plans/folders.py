@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthgauge.operators.depth import SAMPLE_KEY
+from depthgauge.operators.ranking import stored
 from depthgauge.operators.runs import check_run_layout, run_completion_status
 from depthgauge.operators.store import sort_alignments, write_alignment_store
 from depthgauge.plans.context import Context
@@ -26,6 +27,7 @@ class FolderTables(Tables):
 
     ``runs`` has one row per run, like the seq_runs table: run_id, run_root, sample_sheet, genome, region_file, threshold
     and max_depth.  Each FASTQ file in a barcode folder may have an alignment beside it, named like it with ``.sam`` added.
+    Folders are listed and small files read once; every later step starts from the rows kept of them.
     """
 
     def __init__(self, spark: SparkSession, runs: DataFrame):
@@ -42,17 +44,20 @@ class FolderTables(Tables):
         paths = self._present(column)
         return read(self.spark, [_escaped(p) for p in paths]) if paths else self.spark.createDataFrame([], schema)
 
+    def _kept(self, column: str, read, schema: str) -> DataFrame:
+        return stored(self._read(column, read, schema).repartition(8), column)
+
     @cached_property
     def sample_sheets(self) -> DataFrame:
-        return self._read("sample_sheet", read_sheet_lines, "sheet_path string, line_no int, cells array<string>")
+        return self._kept("sample_sheet", read_sheet_lines, "sheet_path string, line_no int, cells array<string>")
 
     @cached_property
     def run_files(self) -> DataFrame:
-        return self._read("run_root", list_files, "path string, modified timestamp, length long")
+        return self._kept("run_root", list_files, "path string, modified timestamp, length long")
 
     @cached_property
     def amplicon_beds(self) -> DataFrame:
-        return self._read("region_file", read_bed_lines, "bed_file string, line_no long, line string")
+        return self._kept("region_file", read_bed_lines, "bed_file string, line_no long, line string")
 
     @cached_property
     def sam_lines(self) -> DataFrame:
@@ -72,7 +77,7 @@ class FolderContext(Context):
         super().__init__(spark, FolderTables(spark, runs))
         files = self.derived.where("barcode IS NOT NULL").select("run_id", "barcode", F.col("path").alias("source_file"))
         own = F.concat_ws("/", F.lit("sample"), "run_id", "barcode").alias("ref_id")  # each sample has a genome of its own
-        self.lines = self.t.sam_lines.join(files, "source_file").select("*", own)
+        self.lines = stored(self.t.sam_lines.join(files, "source_file").select("*", own), "sam_lines")
         rows = sort_alignments(sam_records(self.lines).select(*SAMPLE_KEY, "ref_id", "source_file", "read_id", "flag", "contig", "pos", "mapq", "cigar"), self.contigs)
         self.t.alignments = spark.read.schema(rows.schema).parquet(write_alignment_store(rows, f"{out}/alignments"))
 

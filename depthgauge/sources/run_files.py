@@ -27,10 +27,11 @@ def list_files(spark: SparkSession, roots: list[str]) -> DataFrame:
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
     full = found.select(F.regexp_replace("path", "^file:(//)?", "").alias("path"), F.col("modificationTime").alias("modified"), "length")
     names = spark.createDataFrame([(x,) for x in found.inputFiles()], "uri string").select("uri", plain_path("uri").alias("path"))
-    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    # Looked up once: each lookup searches the class path.
+    hadoop_path, uri, conf = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI, spark._jsc.hadoopConfiguration()
     empty = []
     for row in names.join(full, "path", "left_anti").toLocalIterator():
-        path = hadoop.Path(spark._jvm.java.net.URI(row.uri))
+        path = hadoop_path(uri(row.uri))
         status = path.getFileSystem(conf).getFileStatus(path)
         empty.append((row.path, status.getModificationTime(), status.getLen()))
     rest = spark.createDataFrame(empty, "path string, ms long, length long")
