@@ -66,6 +66,26 @@ def test_small_variants(spark):
     assert {k[2] for k in got} == {"substitution", "insertion", "deletion"} and any(v[2] for v in got.values())
 
 
+def test_records_are_walked_once_in_many_tasks(spark):
+    # Records made up for the test: each task counts its letters, so the tasks' sums tell how often a record was walked.
+    records = spark.createDataFrame([("R", "NB01", 0, "c", i % 90 + 1, "4M1I5M", "ACGTACGTAC") for i in range(400)],
+                                    "run_id string, barcode string, flag int, contig string, pos long, cigar string, seq string")
+    walked = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            walked.add(batch.num_rows)
+            yield batch
+
+    ctgs = spark.createDataFrame([("R", "NB01", "g", "c", 100)], "run_id string, barcode string, ref_id string, contig string, length long")
+    letters = spark.createDataFrame([("g", "c", i + 1, "A") for i in range(100)], "fasta_path string, contig string, gpos long, kmer string")
+    settings = spark.createDataFrame([("R", 2, None)], "run_id string, threshold int, max_depth int")
+    counted = records.coalesce(1).mapInArrow(count, records.schema)
+    few, many = (sorted(sample_variants(counted, ctgs, letters, settings, part_letters=n).collect()) for n in (10**9, 100))
+    assert few == many and few
+    assert walked.value == 2 * 400
+
+
 def test_variants_of_every_sample(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     thresholds = {r.run_id: 30 if r.threshold is None else r.threshold for r in spark.read.parquet(f"{folder}/seq_runs.parquet").collect()}
