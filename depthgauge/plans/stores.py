@@ -61,7 +61,8 @@ def depth_store_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     ords = ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord")
     dense = dense_depth(ctx.depth.pieces, keep_bin=True).join(ords, [*SAMPLE_KEY, "contig"])
     stored = sinks.read_depth_tsv(spark, sinks.write_depth(dense, out_dir or work_dir(spark, "depth_store")))
-    return stored.join(ords, [*SAMPLE_KEY, "contig"]).select("run_id", "barcode", "contig", "contig_ord", "pos", "depth")
+    # One row per sample and contig goes to every task, so the stored positions stay where they are read.
+    return stored.join(F.broadcast(ords), [*SAMPLE_KEY, "contig"]).select("run_id", "barcode", "contig", "contig_ord", "pos", "depth")
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

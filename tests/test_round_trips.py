@@ -6,8 +6,10 @@ import os
 
 from depthgauge.functions.cigar import cigar_blocks
 from depthgauge.operators.sheets import missing_sheet_columns
+from depthgauge.plans.stores import depth_store_build
 from depthgauge.sources.files import read_fastq, read_sheet_lines
 from depthgauge.sources.sinks import read_sheet_snapshot, write_partitioned, write_sheet_snapshot
+from tests.tables import fasta_lines, write_tables
 
 
 def test_partitioned_tables_keep_types_and_may_be_empty(spark, scratch):
@@ -45,3 +47,17 @@ def test_cigar_blocks_join_across_chunks(spark):
     rows = spark.createDataFrame([(1, "2M1I" * 100 + "3D" + "1M1D" * 70)], "pos long, cigar string")
     blocks = [tuple(b) for b in rows.select(cigar_blocks().alias("b")).first().b]
     assert blocks == [(1, 201), *[(204 + 2 * i, 205 + 2 * i) for i in range(70)]]
+
+
+def test_stored_depth_is_read_back_without_a_shuffle(spark, scratch):
+    rows = [("R", "NB01", "g.fa", "f", "r", 0, "c", 2, 60, "3M")]
+    data = write_tables(spark, f"{scratch}/data", alignments=rows, genome_lines=fasta_lines("g.fa", [("c", "ACGTAC")]))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = depth_store_build(spark, data, f"{scratch}/depth")
+        plan = stored._jdf.queryExecution().sparkPlan().toString()
+        assert [(r.pos, r.depth) for r in stored.orderBy("pos").collect()] == [(1, 0), (2, 1), (3, 1), (4, 1), (5, 0), (6, 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan.split("FileScan csv")[0]
