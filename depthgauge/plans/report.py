@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthgauge.operators import tracks as tr
-from depthgauge.operators.depth import SAMPLE_KEY, dense_depth
+from depthgauge.operators.depth import SAMPLE_KEY
 from depthgauge.plans.context import Context
 from depthgauge.session import work_dir
 from depthgauge.sources import sinks
@@ -68,9 +68,8 @@ class QcReport:
         self._materialize_depth()
         ctx.sheets.violations().write.mode("overwrite").parquet(f"{self.out}/violations")
         sinks.write_sheet_snapshot(ctx.sheets.clean, f"{self.out}/sheets")
-        dense = dense_depth(ctx.depth.pieces, keep_bin=True)
-        sinks.write_depth(dense.join(ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord"),
-                                     [*SAMPLE_KEY, "contig"]), f"{self.out}/depth")
+        sinks.write_depth(ctx.depth.pieces.join(ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord"),
+                                                [*SAMPLE_KEY, "contig"]), f"{self.out}/depth")
         tables = self.tables()
         self.stored = sinks.publish_tables({"all_samples": tables.pop("all_samples")}, self.out, report_date=self.report_date)
         published = self.stored["all_samples"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depthgauge.operators import progress as pg
 from depthgauge.operators import store as so
-from depthgauge.operators.depth import SAMPLE_KEY, DepthModel, dense_depth
+from depthgauge.operators.depth import SAMPLE_KEY, DepthModel
 from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.plans.context import Context
 from depthgauge.session import work_dir
@@ -59,8 +59,8 @@ def depth_store_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write per-base depth of every sample as TSV partitioned by run and barcode; returns the rows with contig_ord."""
     ctx = Context.of(spark, data_dir)
     ords = ctx.depth.contigs.select(*SAMPLE_KEY, "contig", "contig_ord")
-    dense = dense_depth(ctx.depth.pieces, keep_bin=True).join(ords, [*SAMPLE_KEY, "contig"])
-    stored = sinks.read_depth_tsv(spark, sinks.write_depth(dense, out_dir or work_dir(spark, "depth_store")))
+    pieces = ctx.depth.pieces.join(ords, [*SAMPLE_KEY, "contig"])
+    stored = sinks.read_depth_tsv(spark, sinks.write_depth(pieces, out_dir or work_dir(spark, "depth_store")))
     # One row per sample and contig goes to every task, so the stored positions stay where they are read.
     return stored.join(F.broadcast(ords), [*SAMPLE_KEY, "contig"]).select("run_id", "barcode", "contig", "contig_ord", "pos", "depth")
 

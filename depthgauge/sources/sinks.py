@@ -14,6 +14,8 @@ SNAPSHOT_COLUMNS = ("sheet_ord", "barcode", "sample_id", "reference")
 SNAPSHOT_FORMAT = {"sep": "\t", "header": True, "nullValue": "NA", "escape": '"',
                    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+LINES_PER_ROW = 10_000  # lines of a depth file that are put together at a time
+
 
 def write_sheet_snapshot(clean: DataFrame, out_dir: str) -> str:
     """Write each run's cleaned sheet as one tab-separated file with a header and NA for missing values.
@@ -36,20 +38,24 @@ def read_sheet_snapshot(spark: SparkSession, path: str) -> DataFrame:
                      "reference")
 
 
-def write_depth(dense: DataFrame, out_dir: str) -> str:
-    """Write per-base depth as headerless TSV (contig, pos, depth) partitioned by run and barcode.
+def write_depth(pieces: DataFrame, out_dir: str) -> str:
+    """Write per-base depth as gzipped, headerless TSV (contig, pos, depth) partitioned by run and barcode.
 
-    Rows are spread over tasks by (sample, contig, bin) when a ``bin`` column is
-    present, so one deep sample or long chromosome is written by many tasks;
-    each file is sorted by contig order and position.  Dynamic partition
-    overwrite replaces only the partitions of the samples being written.
+    ``pieces`` of constant depth (run_id, barcode, contig, contig_ord, bin, start, stop, depth) are spread over tasks by
+    (sample, contig, bin), so one deep sample or long chromosome is written by many tasks, and become lines only where
+    they are written; each file is in contig order and position.  Dynamic partition overwrite replaces only the
+    partitions of the samples being written.
     """
-    spread = ["run_id", "barcode", "contig"] + (["bin"] if "bin" in dense.columns else [])
-    order = ["contig_ord", "pos"] if "contig_ord" in dense.columns else ["contig", "pos"]
-    out = (dense.repartition(*spread).sortWithinPartitions("run_id", "barcode", *order)
-           .select("run_id", "barcode", "contig", "pos", "depth"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "barcode").option("sep", "\t").csv(out_dir))
+    begin = F.explode(F.sequence("start", "stop", F.lit(LINES_PER_ROW).cast("long"))).alias("begin")
+    parts = pieces.repartition("run_id", "barcode", "contig", "bin").select("run_id", "barcode", "contig", "contig_ord", "stop", "depth", begin)
+    parts = parts.sortWithinPartitions("run_id", "barcode", "contig_ord", "begin")
+    before, after = F.concat(F.to_csv(F.struct("contig"), {"sep": "\t"}), F.lit("\t")), F.concat(F.lit("\t"), F.col("depth").cast("string"))
+    positions = F.sequence("begin", F.least("stop", F.col("begin") + (LINES_PER_ROW - 1))).cast("array<string>")
+    # Between two positions stand the end of one line and the beginning of the next.
+    text = F.concat(before, F.array_join(positions, "\0"), after)
+    lines = F.replace(text, F.lit("\0"), F.concat(after, F.lit("\n"), before))
+    (parts.select("run_id", "barcode", lines.alias("value")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "gzip").partitionBy("run_id", "barcode").text(out_dir))
     return out_dir
 
 

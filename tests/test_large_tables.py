@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+from pathlib import Path
+
 from depthgauge.operators.depth_files import depth_file_stats, scan_depth
+from depthgauge.sources import sinks
 
 
 def test_per_base_rows_stay_where_they_are(spark, scratch):
@@ -14,3 +18,17 @@ def test_per_base_rows_stay_where_they_are(spark, scratch):
     assert {(r.barcode, r.positions, r.mean_coverage) for r in stats.collect()} == {("NB00", 100_000, 3.0), ("NB01", 100_000, 3.0)}
     joins = [line for line in scan_depth(runs, rows)._jdf.queryExecution().executedPlan().toString().splitlines() if "[path#" in line and "HashJoin" in line]
     assert joins and all("BuildRight" in line for line in joins)  # the list of files is copied, not the rows
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_depth_lines_are_made_where_they_are_written(spark, scratch):
+    pieces = [("R", "NB01", "b", 2, 0, 1, 25_000, 0), ("R", "NB01", "a", 1, 0, 3, 3, 7), ("R", "NB01", "a", 1, 0, 1, 2, 5)]
+    schema = "run_id string, barcode string, contig string, contig_ord int, bin long, start long, stop long, depth long"
+    sinks.write_depth(spark.createDataFrame(pieces, schema), scratch + "/depth")
+    texts = sorted(gzip.open(f, "rt").read() for f in Path(scratch, "depth").rglob("*.gz"))
+    lines = "".join(texts).splitlines()
+    assert lines == ["a\t1\t5", "a\t2\t5", "a\t3\t7", *(f"b\t{i}\t0" for i in range(1, 25_001))]
+    assert sinks.read_depth_tsv(spark, scratch + "/depth").distinct().count() == 25_003
