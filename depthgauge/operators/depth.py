@@ -3,11 +3,11 @@
 Depth is never materialized per base unless the output itself is per base.
 Each counted alignment becomes covered blocks; each block becomes a +1 event
 at its first position and a -1 event after its last; events are summed per
-position (partially, before the shuffle) and a running sum gives the depth of
-every interval between consecutive events.
+position and a running sum gives the depth of every interval between
+consecutive events.
 
 Positions are cut into bins of ``bin_size`` bases.  Blocks are split at bin
-edges, and the running sum is a window over (sample, contig, bin), so a
+edges, and the running sum is taken per (sample, contig, bin), so a
 deeply sequenced sample or a long chromosome spreads over many tasks instead of
 one.  Intervals that meet at a bin edge are merged afterwards on a table with
 at most two rows per bin.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from depthgauge.config import DEFAULTS, DEPTH_EXCLUDE_FLAGS
 from depthgauge.functions.cigar import cigar_blocks
 from depthgauge.functions.rounding import int_div
+from depthgauge.operators.changes import added_events, depth_pieces, packed_events, packed_records
 
 SAMPLE_KEY = ("run_id", "barcode")
 ALIGNMENT_COLUMNS = ("run_id", "barcode", "ref_id", "source_file", "read_id", "flag", "contig", "pos",
@@ -61,8 +62,9 @@ def aligned_blocks(alignments: DataFrame) -> DataFrame:
     ).filter(F.col("hi") > F.col("lo"))
 
 
-def _bin_of(pos: Column, bin_size: int) -> Column:
-    return int_div(pos - 1, F.lit(bin_size))
+def depth_changes(alignments: DataFrame, bin_size: int = DEFAULTS.bin_size, keys: Sequence[str] = SAMPLE_KEY) -> DataFrame:
+    """Depth changes of the counted alignments in packed rows (:mod:`depthgauge.operators.changes`): keys..., contig, bin, at, delta."""
+    return packed_records(filter_alignments(alignments), [*keys, "contig"], bin_size)
 
 
 def depth_events(alignments: DataFrame, bin_size: int = DEFAULTS.bin_size,
@@ -70,40 +72,14 @@ def depth_events(alignments: DataFrame, bin_size: int = DEFAULTS.bin_size,
     """Net depth change per position: keys..., contig, bin, pos, delta (never 0).
 
     Each block is cut at bin edges; a piece adds +1 at its first position and
-    -1 after its last unless that is the bin's end.  Summing per position is a
-    partial aggregation, so reads that start at the same place (amplicons)
-    collapse before the shuffle.
+    -1 after its last unless that is the bin's end.  Changes travel packed, so
+    neither a shuffle nor a task holds a row per position.
     """
-    counted = filter_alignments(alignments).select(*keys, "contig", "pos", "cigar")
-    blocks = counted.select(*keys, "contig", F.inline(cigar_blocks("pos", "cigar")))
-    blocks = blocks.filter(F.col("hi") > F.col("lo"))
-    first_bin = _bin_of(F.col("lo"), bin_size)
-    last_bin = _bin_of(F.col("hi") - 1, bin_size)
-    pieces = blocks.select(*keys, "contig", "lo", "hi", F.explode(F.sequence(first_bin, last_bin)).alias("bin"))
-    bin_lo = F.col("bin") * bin_size + 1
-    bin_hi = bin_lo + bin_size
-    piece_lo = F.greatest(F.col("lo"), bin_lo)
-    piece_hi = F.least(F.col("hi"), bin_hi)
-    events = pieces.select(
-        *keys, "contig", "bin",
-        F.explode(F.array(
-            F.struct(piece_lo.alias("pos"), F.lit(1).alias("delta")),
-            F.when(piece_hi < bin_hi, F.struct(piece_hi.alias("pos"), F.lit(-1).alias("delta"))),
-        )).alias("e"),
-    ).filter(F.col("e").isNotNull()).select(*keys, "contig", "bin", "e.pos", "e.delta")
-    return (events.groupBy(*keys, "contig", "bin", "pos").agg(F.sum("delta").cast("long").alias("delta"))
-            .filter(F.col("delta") != 0))
-
-
-def _segments_in_bins(events: DataFrame, keys: Sequence[str], bin_size: int) -> DataFrame:
-    """Constant-depth intervals within each bin, depth > 0: keys, contig, bin, start, stop, depth."""
-    w = Window.partitionBy(*keys, "contig", "bin").orderBy("pos")
-    bin_end = (F.col("bin") + 1) * bin_size  # last position of the bin
-    return events.select(
-        *keys, "contig", "bin", F.col("pos").alias("start"),
-        (F.coalesce(F.lead("pos").over(w), bin_end + 1) - 1).alias("stop"),
-        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("depth"),
-    ).filter(F.col("depth") > 0)
+    return added_events(depth_changes(alignments, bin_size, keys), [*keys, "contig"], bin_size)
+
+
+def _packed(events: DataFrame, keys: Sequence[str], bin_size: int) -> DataFrame:
+    return events if "at" in events.columns else packed_events(events, [*keys, "contig"], bin_size)
 
 
 def merge_across_bins(runs: DataFrame, group: Sequence[str], label: Sequence[str], bin_size: int,
@@ -146,13 +122,14 @@ def base_depth(alignments: DataFrame, bin_size: int = DEFAULTS.bin_size,
     Columns: run_id, barcode, contig, start, stop (1-based, inclusive), depth.
     The result does not depend on input order or partitioning.
     """
-    return segments_from_events(depth_events(alignments, bin_size, keys), bin_size, keys)
+    return segments_from_events(depth_changes(alignments, bin_size, keys), bin_size, keys)
 
 
 def segments_from_events(events: DataFrame, bin_size: int = DEFAULTS.bin_size,
                          keys: Sequence[str] = SAMPLE_KEY) -> DataFrame:
-    """Maximal depth > 0 intervals from summed events (as made by :func:`depth_events`)."""
-    segs = _segments_in_bins(events, keys, bin_size)
+    """Maximal depth > 0 intervals from the rows of :func:`depth_events` or :func:`depth_changes`."""
+    whole = _packed(events, keys, bin_size).withColumn("length", (F.col("bin") + 1) * bin_size)
+    segs = depth_pieces(whole, [*keys, "contig"], bin_size).filter(F.col("depth") > 0)
     out = merge_across_bins(segs, [*keys, "contig"], ["depth"], bin_size, {})
     return out.select(*keys, "contig", F.col("start").cast("long"), F.col("stop").cast("long"),
                       F.col("depth").cast("long"))
@@ -181,34 +158,22 @@ def genome_pieces(events: DataFrame, sample_ctgs: DataFrame, bin_size: int = DEF
     Columns: the keys, contig, bin, start, stop, depth.  Every position
     1..length of every contig lies in exactly one piece; pieces never cross a
     bin edge, and neighbors inside a bin differ in depth.  Events on contigs
-    outside the sample's genome or past a contig's end are dropped.
+    outside the sample's genome or past a contig's end are dropped.  ``events``
+    are the rows of :func:`depth_events` or, cheaper, of :func:`depth_changes`.
     """
-    lengths = sample_ctgs.select(*keys, "contig", "length")
-    inside = events.join(lengths, [*keys, "contig"]).filter(F.col("pos") <= F.col("length"))
+    lengths = sample_ctgs.select(*keys, "contig", F.col("length").cast("long").alias("length"))
+    inside = _packed(events, keys, bin_size).join(lengths, [*keys, "contig"])
+    none = F.array().cast("array<int>")
     bins = lengths.filter(F.col("length") > 0).select(
         *keys, "contig", "length",
-        F.explode(F.sequence(F.lit(0).cast("long"), int_div(F.col("length") - 1, F.lit(bin_size)))).alias("bin"))
-    markers = bins.select(*keys, "contig", "bin", (F.col("bin") * bin_size + 1).alias("pos"),
-                          F.lit(0).cast("long").alias("delta"), "length")
-    allev = inside.select(*keys, "contig", "bin", "pos", "delta", "length").unionByName(markers)
-    w = Window.partitionBy(*keys, "contig", "bin").orderBy("pos")
-    bin_end = F.least((F.col("bin") + 1) * bin_size, F.col("length"))
-    pieces = allev.select(
-        *keys, "contig", "bin", F.col("pos").alias("start"),
-        F.least(F.coalesce(F.lead("pos").over(w) - 1, bin_end), bin_end).alias("stop"),
-        # A range frame gives tied positions (an event on a bin's first position
-        # and the bin's marker) the same running sum.
-        F.sum("delta").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("depth"),
-    )
-    return pieces.filter(F.col("stop") >= F.col("start")).select(
-        *keys, "contig", "bin", F.col("start").cast("long"), F.col("stop").cast("long"),
-        F.col("depth").cast("long"))
-
-
-def dense_depth(pieces: DataFrame, keep_bin: bool = False) -> DataFrame:
+        F.explode(F.sequence(F.lit(0).cast("long"), int_div(F.col("length") - 1, F.lit(bin_size)))).alias("bin"),
+        none.alias("at"), none.alias("delta"))
+    return depth_pieces(inside.unionByName(bins), [*keys, "contig"], bin_size)
+
+
+def dense_depth(pieces: DataFrame) -> DataFrame:
     """Per-base depth: run_id, barcode, contig, pos, depth for every genome position."""
-    cols = [*SAMPLE_KEY, "contig"] + (["bin"] if keep_bin else [])
-    return pieces.select(*cols, F.explode(F.sequence("start", "stop")).alias("pos"), "depth")
+    return pieces.select(*SAMPLE_KEY, "contig", F.explode(F.sequence("start", "stop")).alias("pos"), "depth")
 
 
 def stride_positions(pieces: DataFrame, stride: int) -> DataFrame:
@@ -222,7 +187,7 @@ def stride_positions(pieces: DataFrame, stride: int) -> DataFrame:
 class DepthModel:
     """Depth of all samples of an alignments table, built once and shared by many reports.
 
-    ``events`` is the summed event table, ``pieces`` the genome-wide
+    ``events`` holds the packed depth changes, ``pieces`` the genome-wide
     constant-depth pieces (zeros included), ``segments`` the maximal depth > 0
     intervals.  ``samples`` lists each sample with its genome and
     ``contigs`` every sample's contigs.
@@ -233,7 +198,7 @@ class DepthModel:
         self.bin_size = bin_size
         self.samples = sample_genomes(alignments)
         self.contigs = sample_contigs(self.samples, contigs)
-        self.events = depth_events(alignments, bin_size)
+        self.events = depth_changes(alignments, bin_size)
         self.pieces = genome_pieces(self.events, self.contigs, bin_size)
 
     @property

@@ -27,8 +27,7 @@ def pooled_sample_coverage(model: DepthModel, histogram: DataFrame, clean_sheet:
     pools = members.groupBy(*POOL_KEY).agg(F.count("*").alias("libraries"), F.max("threshold").alias("threshold"))
     contigs = model.contigs.join(members.select(*SAMPLE_KEY, "sample_id"), [*SAMPLE_KEY]).select(
         *POOL_KEY, "contig", "length").distinct()
-    events = (model.events.join(members.select(*SAMPLE_KEY, *POOL_KEY), [*SAMPLE_KEY])
-              .groupBy(*POOL_KEY, "contig", "bin", "pos").agg(F.sum("delta").alias("delta")))
+    events = model.events.join(members.select(*SAMPLE_KEY, *POOL_KEY), [*SAMPLE_KEY]).select(*POOL_KEY, "contig", "bin", "at", "delta")
     pieces = genome_pieces(events, contigs, model.bin_size, POOL_KEY).join(pools, [*POOL_KEY])
     size = F.col("stop") - F.col("start") + 1
     joint = pieces.groupBy(*POOL_KEY, "libraries", "threshold").agg(

@@ -5,8 +5,10 @@ from __future__ import annotations
 import gzip
 from pathlib import Path
 
+from depthgauge.operators.depth import base_depth, depth_events
 from depthgauge.operators.depth_files import depth_file_stats, scan_depth
 from depthgauge.sources import sinks
+from tests.tables import SCHEMAS
 
 
 def test_per_base_rows_stay_where_they_are(spark, scratch):
@@ -32,3 +34,21 @@ def test_depth_lines_are_made_where_they_are_written(spark, scratch):
     lines = "".join(texts).splitlines()
     assert lines == ["a\t1\t5", "a\t2\t5", "a\t3\t7", *(f"b\t{i}\t0" for i in range(1, 25_001))]
     assert sinks.read_depth_tsv(spark, scratch + "/depth").distinct().count() == 25_003
+
+
+def alignments(spark, files: int = 3):
+    """Made-up records of one sample, a few from each file."""
+    rows = [("R", "NB01", "/g.fa", f"f{i % files}", f"r{i}", 0, "c", 1 + 3 * i, 60, f"{5 + i % 7}M2D3M4S") for i in range(60)]
+    return spark.createDataFrame(rows, SCHEMAS["alignments"])
+
+
+def test_depth_changes_are_dealt_by_bins_not_by_positions(spark):
+    rows = alignments(spark)
+    dealt = [line for line in plan_of(depth_events(rows, 50)).splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("pos#" in line for line in dealt)
+    depth = {}
+    for r in rows.collect():
+        first = int(r.cigar.split("M")[0])
+        for pos in [*range(r.pos, r.pos + first), *range(r.pos + first + 2, r.pos + first + 5)]:
+            depth[pos] = depth.get(pos, 0) + 1
+    assert {p: r.depth for r in base_depth(rows, 50).collect() for p in range(r.start, r.stop + 1)} == depth
