@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthgauge.config import DEFAULTS
+from depthgauge.operators.changes import added_events, packed_events
 from depthgauge.operators.depth import SAMPLE_KEY, depth_events, genome_pieces, sample_contigs, segments_from_events
 from depthgauge.operators.ranking import numbered
 from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.operators.summary import sample_summary, with_verdict
 
+EVENT_KEY = (*SAMPLE_KEY, "contig")
+
 
 def sort_alignments(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
     """Alignment rows with contig_ord (FASTA order of the row's contig in its ref_id) and sort_ord.
@@ -158,7 +161,9 @@ class QcState:
             raise ValueError(f"{differ.source_file} was delivered with different rows than before")
         once = deliveries.join(earlier, key, "left_anti").groupBy(*key).agg(
             F.min("drop_file").alias("drop_file"), F.first("n_rows").alias("n_rows"), F.first("digest").alias("digest"))
-        fresh = rows.join(once.select(*key, "drop_file"), [*key, "drop_file"], "left_semi").persist()
+        # Mostly every delivery is new; then the batch is taken as it is, neither joined nor kept a second time.
+        repeated = deliveries.join(once.select(*key, "drop_file"), [*key, "drop_file"], "left_anti").first()
+        fresh = rows.join(once.select(*key, "drop_file"), [*key, "drop_file"], "left_semi").persist() if repeated else rows
         try:
             self._write(depth_events(fresh, self.bin_size), "events", batch_id)
             self._write(fresh.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id")), "samples", batch_id)
@@ -170,13 +175,16 @@ class QcState:
             for kept in (fresh, deliveries, rows):
                 kept.unpersist()
 
-    def events(self, before: int | None = None) -> DataFrame:
-        """Summed depth changes of all batches, or of those before one."""
+    def changes(self, before: int | None = None) -> DataFrame:
+        """Packed depth changes of all batches, or of those before one (:mod:`depthgauge.operators.changes`)."""
         ev = self._current("events", self.EVENT_SCHEMA)
         if before is not None:
             ev = ev.filter(F.col("batch_id") < before)
-        return ev.groupBy(*SAMPLE_KEY, "contig", "bin", "pos").agg(F.sum("delta").alias("delta")).filter(
-            F.col("delta") != 0)
+        return packed_events(ev, EVENT_KEY, self.bin_size)
+
+    def events(self, before: int | None = None) -> DataFrame:
+        """Summed depth changes of all batches, or of those before one."""
+        return added_events(self.changes(before), EVENT_KEY, self.bin_size)
 
     def samples(self, before: int | None = None) -> DataFrame:
         """Samples with alignment rows and their genome, of all batches or of those before one."""
@@ -193,8 +201,7 @@ class QcState:
         target = f"{self.path}/snapshot/upto={upto}-{uuid.uuid4().hex[:12]}"
         keep = F.col("batch_id") <= upto
         ev = self._current("events", self.EVENT_SCHEMA).filter(keep)
-        (ev.groupBy(*SAMPLE_KEY, "contig", "bin", "pos").agg(F.sum("delta").alias("delta"))
-         .filter(F.col("delta") != 0).withColumn("batch_id", F.lit(upto).cast("long"))
+        (added_events(packed_events(ev, EVENT_KEY, self.bin_size), EVENT_KEY, self.bin_size).withColumn("batch_id", F.lit(upto).cast("long"))
          .write.mode("overwrite").parquet(f"{target}/events"))
         sm = self._current("samples", self.SAMPLE_SCHEMA).filter(keep)
         (sm.groupBy(*SAMPLE_KEY).agg(F.min("ref_id").alias("ref_id")).withColumn("batch_id", F.lit(upto).cast("long"))
@@ -204,10 +211,10 @@ class QcState:
         self.spark.createDataFrame([(upto, target)], self.MANIFEST_SCHEMA).write.mode("append").parquet(f"{self.path}/manifest")
 
     def segments(self) -> DataFrame:
-        return segments_from_events(self.events(), self.bin_size)
+        return segments_from_events(self.changes(), self.bin_size)
 
     def stats(self, contigs: DataFrame, runs: DataFrame) -> DataFrame:
-        pieces = genome_pieces(self.events(), sample_contigs(self.samples(), contigs), self.bin_size)
+        pieces = genome_pieces(self.changes(), sample_contigs(self.samples(), contigs), self.bin_size)
         return sample_stats(contig_histogram(pieces), runs)
 
     def qc_summary(self, contigs: DataFrame, runs: DataFrame, clean_sheet: DataFrame, settings: DataFrame,

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from depthgauge.operators.depth import base_depth, depth_events
 from depthgauge.operators.depth_files import depth_file_stats, scan_depth
+from depthgauge.operators.store import QcState
 from depthgauge.sources import sinks
 from tests.tables import SCHEMAS
 
@@ -52,3 +53,10 @@ def test_depth_changes_are_dealt_by_bins_not_by_positions(spark):
         for pos in [*range(r.pos, r.pos + first), *range(r.pos + first + 2, r.pos + first + 5)]:
             depth[pos] = depth.get(pos, 0) + 1
     assert {p: r.depth for r in base_depth(rows, 50).collect() for p in range(r.start, r.stop + 1)} == depth
+
+
+def test_a_batch_of_new_files_is_folded_in_as_it_is(spark, scratch):
+    plans, state = [], QcState(spark, scratch + "/state", 50)
+    state.add(alignments(spark), 0, lambda fresh: plans.append(fresh._jdf.queryExecution().analyzed().toString()))
+    assert plans and "LeftSemi" not in plans[0]
+    assert sorted(state.segments().collect()) == sorted(base_depth(alignments(spark), 50).collect())
