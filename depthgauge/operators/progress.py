@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from depthgauge.config import DEFAULTS
 from depthgauge.functions.rounding import percent_half_up, round_ratio_half_up
-from depthgauge.operators.depth import SAMPLE_KEY, depth_events, sample_contigs
+from depthgauge.operators.changes import whole_groups
+from depthgauge.operators.depth import SAMPLE_KEY, depth_changes, sample_contigs
 from depthgauge.operators.stats import with_settings
 
 
@@ -31,46 +32,43 @@ PROGRESS_BIN = 10_000
 
 
 def _crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many positions of a stretch first reach the threshold at each step.
+    """Per stretch and step: positions that first reach the threshold and the covered bases that the step adds.
 
-    Rows are in order of stretch and step and hold all depth changes of that step; depth only grows from step to step.
+    Rows are packed depth changes in order of stretch and step; depth only grows from step to step.
     """
-    names = ["run_id", "barcode", "step", "crossed"]
+    names = ["run_id", "barcode", "step", "crossed", "added"]
     key, depth, covered = None, np.zeros(0, np.int64), 0
-    for batch in batches:
-        found = []
-        for i in range(batch.num_rows):
-            run_id, barcode, contig, start, stop, step, threshold = (
-                batch[c][i].as_py() for c in ("run_id", "barcode", "contig", "start", "stop", "step", "threshold"))
-            if (run_id, barcode, contig, start) != key:
-                key, depth, covered = (run_id, barcode, contig, start), np.zeros(stop - start + 1, np.int64), 0
-            changes, delta = batch["changes"][i].values, np.zeros(len(depth), np.int64)
-            delta[changes.field("pos").to_numpy() - start] = changes.field("delta").to_numpy()
-            depth += np.cumsum(delta)
-            now = int(np.count_nonzero(depth >= threshold))
-            if now > covered:
-                found.append((run_id, barcode, step, now - covered))
-                covered = now
-        columns = zip(*found, strict=True) if found else [[]] * 4
-        types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
-
-
-def positions_covered(events: DataFrame, runs: DataFrame, bin_size: int = PROGRESS_BIN) -> DataFrame:
-    """Positions that first reach the run's threshold at each step: run_id, barcode, step, crossed.
-
-    ``events`` are depth changes with their ``step`` and the contig's ``length``.  The changes of a step on a stretch of
-    ``bin_size`` bases travel as one row, and a task adds up steps as they pass, however many there are.
+    for heads, owner, at, delta in whole_groups(batches, [*SAMPLE_KEY, "contig", "bin", "step"]):
+        first, found = np.searchsorted(owner, np.arange(heads.num_rows + 1)), []
+        columns = [heads[c].to_pylist() for c in (*SAMPLE_KEY, "contig", "bin", "step", "size", "threshold")]
+        for i, (run_id, barcode, contig, number, step, size, threshold) in enumerate(zip(*columns, strict=True)):
+            if (run_id, barcode, contig, number) != key:
+                key, depth, covered = (run_id, barcode, contig, number), np.zeros(size, np.int64), 0
+            mine = slice(first[i], first[i] + np.searchsorted(at[first[i]:first[i + 1]], size))  # changes past the contig's end are left out
+            change = np.zeros(size, np.int64)
+            change[at[mine]] = delta[mine]
+            change = np.cumsum(change)
+            depth += change
+            now = int(np.count_nonzero(depth >= threshold)) if threshold > 0 else 0
+            found.append((run_id, barcode, step, max(now - covered, 0), int(change.sum())))
+            covered = max(now, covered)
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
+
+
+def positions_covered(changes: DataFrame, runs: DataFrame, bin_size: int = PROGRESS_BIN) -> DataFrame:
+    """What each step adds to a sample: run_id, barcode, step, crossed (positions that first reach the run's threshold), added (covered bases).
+
+    ``changes`` are packed depth changes with their ``step`` and the contig's ``length``.  A task adds up the steps of a
+    stretch of ``bin_size`` bases as they pass, however many there are.
     """
     key = [*SAMPLE_KEY, "contig", "bin"]
-    start = F.col("bin") * bin_size + 1
-    per_step = with_settings(events, runs).filter(F.col("threshold") > 0).groupBy(*key, "step", "length", "threshold").agg(
-        F.collect_list(F.struct("pos", "delta")).alias("changes"))
-    rows = per_step.select(*key, "step", "threshold", start.alias("start"),
-                           F.least(start + bin_size - 1, F.col("length")).alias("stop"), "changes")
+    size = F.least(F.lit(bin_size).cast("long"), F.col("length") - F.col("bin") * bin_size)
+    rows = with_settings(changes.withColumn("size", size).filter("size > 0"), runs).select(
+        *key, "step", "size", "threshold", "at", "delta")
     crossed = rows.repartition(*key).sortWithinPartitions(*key, "step").mapInArrow(
-        _crossings, "run_id string, barcode string, step long, crossed long")
-    return crossed.groupBy(*SAMPLE_KEY, "step").agg(F.sum("crossed").cast("long").alias("crossed"))
+        _crossings, "run_id string, barcode string, step long, crossed long, added long")
+    return crossed.groupBy(*SAMPLE_KEY, "step").agg(*[F.sum(c).cast("long").alias(c) for c in ("crossed", "added")])
 
 
 def coverage_progress(alignments: DataFrame, run_files: DataFrame, sample_ctgs: DataFrame, runs: DataFrame,
@@ -83,27 +81,12 @@ def coverage_progress(alignments: DataFrame, run_files: DataFrame, sample_ctgs:
     threshold at each step (:func:`positions_covered`).
     """
     order = file_order(alignments, run_files)
-    ev = depth_events(alignments, bin_size, keys=(*SAMPLE_KEY, "source_file"))
-    lengths = sample_ctgs.select(*SAMPLE_KEY, "contig", "length")
-    ev = ev.join(lengths, [*SAMPLE_KEY, "contig"]).filter(F.col("pos") <= F.col("length"))
-    ev = ev.join(order.select(*SAMPLE_KEY, "source_file", F.col("files_so_far").alias("step")),
-                 [*SAMPLE_KEY, "source_file"])
-    stop = F.least((F.col("bin") + 1) * bin_size, F.col("length"))
-    ev = ev.withColumn("stop", stop)
-
-    # Covered bases each file adds: for a bin, the sum over positions of the
-    # running depth is sum(-delta * pos) plus the depth left open at the bin's
-    # end times (stop + 1).
-    per_bin = ev.groupBy(*SAMPLE_KEY, "step", "contig", "bin").agg(
-        F.sum(-F.col("delta") * F.col("pos")).alias("_a"), F.sum("delta").alias("_open"), F.max("stop").alias("_stop"))
-    added = per_bin.groupBy(*SAMPLE_KEY, "step").agg(
-        F.sum(F.col("_a") + F.col("_open") * (F.col("_stop") + 1)).cast("long").alias("added"))
-
-    crossed = positions_covered(ev, runs, bin_size)
+    changes = depth_changes(alignments, bin_size, keys=(*SAMPLE_KEY, "source_file")).join(
+        order.select(*SAMPLE_KEY, "source_file", F.col("files_so_far").alias("step")), [*SAMPLE_KEY, "source_file"]).drop("source_file")
+    grown = positions_covered(changes.join(sample_ctgs.select(*SAMPLE_KEY, "contig", "length"), [*SAMPLE_KEY, "contig"]), runs, bin_size)
 
     genome = sample_ctgs.groupBy(*SAMPLE_KEY).agg(F.sum("length").cast("long").alias("genome_length"))
-    steps = (order.join(added.withColumnRenamed("step", "files_so_far"), [*SAMPLE_KEY, "files_so_far"], "left")
-             .join(crossed.withColumnRenamed("step", "files_so_far"), [*SAMPLE_KEY, "files_so_far"], "left"))
+    steps = order.join(grown.withColumnRenamed("step", "files_so_far"), [*SAMPLE_KEY, "files_so_far"], "left")
     upto = Window.partitionBy(*SAMPLE_KEY).orderBy("files_so_far").rowsBetween(Window.unboundedPreceding,
                                                                                  Window.currentRow)
     steps = steps.select(
@@ -132,17 +115,17 @@ def time_to_qc_pass(progress: DataFrame, runs: DataFrame, qc_percent: float = DE
                           F.col("_first.files_so_far").alias("files_needed"), hours.alias("hours_from_start"))
 
 
-def report_log(events: DataFrame, samples: DataFrame, files: DataFrame, contigs: DataFrame, runs: DataFrame, clean_sheet: DataFrame,
+def report_log(changes: DataFrame, samples: DataFrame, files: DataFrame, contigs: DataFrame, runs: DataFrame, clean_sheet: DataFrame,
                bin_size: int = PROGRESS_BIN, stride: int = DEFAULTS.stride, qc_percent: float = DEFAULTS.qc_percent) -> DataFrame:
     """What a run's report holds after each newly arrived file: run_id, step, samples, failing and track_rows.
 
-    ``files`` numbers the new files of each run from 1 (run_id, step).  ``events`` are the depth changes of each sample and
+    ``files`` numbers the new files of each run from 1 (run_id, step).  ``changes`` are packed depth changes of each sample and
     ``samples`` (run_id, barcode, ref_id, step) tells when each was first seen; step 0 stands for all that came earlier.
     Everything a report counts only grows with more files, so the counts are sums over samples of the step at which
     each appears and the step at which it passes, and no report is computed anew for each file.
     """
     own = sample_contigs(samples, contigs)
-    inside = events.join(own.select(*SAMPLE_KEY, "contig", "length"), [*SAMPLE_KEY, "contig"]).filter(F.col("pos") <= F.col("length"))
+    inside = changes.join(own.select(*SAMPLE_KEY, "contig", "length"), [*SAMPLE_KEY, "contig"])
     genome = own.groupBy(*SAMPLE_KEY).agg(F.sum("length").cast("long").alias("genome_length"),
                                           F.sum(F.expr(f"length div {stride}")).alias("track_rows"))
     upto = Window.partitionBy(*SAMPLE_KEY).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)

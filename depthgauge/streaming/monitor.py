@@ -21,7 +21,7 @@ from depthgauge.operators import mapping as mp
 from depthgauge.operators.reads import scan_fastq
 from depthgauge.operators.runs import derive_barcodes, run_completion_status
 from depthgauge.operators import tracks as tr
-from depthgauge.operators.depth import depth_events, genome_pieces, sample_contigs
+from depthgauge.operators.depth import depth_changes, genome_pieces, sample_contigs
 from depthgauge.operators.progress import PROGRESS_BIN, report_log
 from depthgauge.operators.stats import contig_histogram, sample_stats
 from depthgauge.operators.store import QcState
@@ -154,13 +154,13 @@ class ReportMonitor(AlignmentMonitor):
         order = Window.partitionBy("run_id").orderBy(F.col("arrived_at").asc_nulls_last(), "source_file")
         files = files.withColumn("step", F.row_number().over(order).cast("long")).persist()
         steps, key = files.select("run_id", "source_file", "step"), ["run_id", "barcode"]
-        new = depth_events(fresh, self.state.bin_size, (*key, "source_file")).join(steps, ["run_id", "source_file"]).drop("source_file")
+        new = depth_changes(fresh, self.state.bin_size, (*key, "source_file")).join(steps, ["run_id", "source_file"]).drop("source_file")
         before = F.lit(0).cast("long").alias("step")
         seen = fresh.join(steps, ["run_id", "source_file"]).select(*key, "ref_id", "step").unionByName(
             self.state.samples(batch_id).select(*key, "ref_id", before))
         runs = files.select("run_id").distinct()
         counts = report_log(
-            new.unionByName(self.state.events(batch_id).select(*new.columns[:-1], before)).join(runs, "run_id", "left_semi"),
+            new.unionByName(self.state.changes(batch_id).select(*new.columns[:-1], before)).join(runs, "run_id", "left_semi"),
             seen.join(runs, "run_id", "left_semi").groupBy(*key).agg(F.min("ref_id").alias("ref_id"), F.min("step").alias("step")),
             steps, self.ref.contigs, self.ref.runs, self.ref.clean_sheet, self.state.bin_size)
         log = files.join(counts, ["run_id", "step"]).join(earlier, "run_id", "left").select(
@@ -177,7 +177,7 @@ class ReportMonitor(AlignmentMonitor):
     def publish(self) -> None:
         state, ref = self.state, self.ref
         contigs = sample_contigs(state.samples(), ref.contigs)
-        pieces = genome_pieces(state.events(), contigs, state.bin_size).persist()
+        pieces = genome_pieces(state.changes(), contigs, state.bin_size).persist()
         scope = state.samples().select("run_id").distinct().join(ref.runs.select("run_id"), "run_id", "left_semi")
         qc = with_verdict(sample_summary(sample_stats(contig_histogram(pieces), ref.runs), ref.clean_sheet, scope), ref.settings)
         layout = tr.sample_layout(contigs, tr.contig_layout(ref.contigs))

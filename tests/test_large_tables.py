@@ -7,6 +7,7 @@ from pathlib import Path
 
 from depthgauge.operators.depth import base_depth, depth_events
 from depthgauge.operators.depth_files import depth_file_stats, scan_depth
+from depthgauge.operators.progress import coverage_progress
 from depthgauge.operators.store import QcState
 from depthgauge.sources import sinks
 from tests.tables import SCHEMAS
@@ -60,3 +61,18 @@ def test_a_batch_of_new_files_is_folded_in_as_it_is(spark, scratch):
     state.add(alignments(spark), 0, lambda fresh: plans.append(fresh._jdf.queryExecution().analyzed().toString()))
     assert plans and "LeftSemi" not in plans[0]
     assert sorted(state.segments().collect()) == sorted(base_depth(alignments(spark), 50).collect())
+
+
+def test_progress_gathers_no_list_of_positions(spark):
+    files = spark.createDataFrame([], SCHEMAS["run_files"])
+    runs = spark.createDataFrame([("R", 2, None)], "run_id string, threshold int, max_depth int")
+    contigs = spark.createDataFrame([("R", "NB01", "/g.fa", "c", 1, 150)], "run_id string, barcode string, ref_id string, contig string, contig_ord int, length long")
+    grown = coverage_progress(alignments(spark), files, contigs, runs, 40)
+    assert "collect_list" not in plan_of(grown)
+    whole = [0] * 151
+    for r in base_depth(alignments(spark), 40).collect():
+        for p in range(r.start, min(r.stop, 150) + 1):
+            whole[p] = r.depth
+    last = grown.orderBy("files_so_far").collect()[-1]
+    assert abs(last.mean_coverage - sum(whole) / 150) <= 0.0051
+    assert abs(last.percent_over_threshold - sum(d >= 2 for d in whole) / 1.5) <= 0.0051
