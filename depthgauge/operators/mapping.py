@@ -145,15 +145,16 @@ def genome_seeds(genome_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Dat
 
 
 def _read_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            text = np.frombuffer((batch["seq"][i].as_py() or "").encode("ascii", "replace"), np.uint8)
-            at, seed, strand = minimizers(text)
-            if len(at):
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array([batch[c][i].as_py()] * len(at), batch.schema.field(c).type) for c in ("ref_id", "path", "record_no")),
-                     pa.array(np.full(len(at), len(text))), pa.array(np.full(len(at), len(at))), pa.array(at), pa.array(seed), pa.array(strand)],
-                    ["ref_id", "path", "record_no", "read_length", "seeds", "qpos", "seed", "qstrand"])
+    """A row per seed of each read, as narrow as it can be: ``size`` holds the read's length and number of seeds, ``place`` position and strand."""
+    names = ["ref_id", "read_a", "read_b"]
+    for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
+        texts = [np.frombuffer((seq or "").encode("ascii", "replace"), np.uint8) for seq in batch["seq"].to_pylist()]
+        found = [minimizers(text) for text in texts]
+        counts = np.array([len(at) for at, _, _ in found])
+        own = batch.select(names).take(pa.array(np.repeat(np.arange(len(texts)), counts)))
+        size = np.repeat(np.array([len(text) for text in texts]) << 32 | counts, counts)
+        at, seed, strand = (np.concatenate(column) for column in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays([*own.columns, pa.array(size), pa.array(at << 1 | strand), pa.array(seed)], [*names, "size", "place", "seed"])
 
 
 def longest_chain(gpos: np.ndarray, qpos: np.ndarray) -> np.ndarray:
@@ -184,8 +185,8 @@ def _cigar(gpos: np.ndarray, qpos: np.ndarray, start: int, end: int) -> str:
 
 
 def _place(hits: dict[str, np.ndarray], read_length: int, least: int) -> tuple | None:
-    """Contig, strand, position and CIGAR of a read by its hits, or None."""
-    contigs, contig = np.unique(hits["contig"], return_inverse=True)
+    """Contig number, strand, position and CIGAR of a read by its hits, or None."""
+    contig = hits["contig_nr"]
     gpos, strand = hits["gpos"], hits["gstrand"] ^ hits["qstrand"]
     qpos = np.where(strand == 1, read_length - K - hits["qpos"], hits["qpos"])
     diagonal = gpos - qpos
@@ -205,22 +206,24 @@ def _place(hits: dict[str, np.ndarray], read_length: int, least: int) -> tuple |
     chain = best[1]
     start = max(1, int(diagonal[chain[0]]))
     end = min(int(gpos[chain[-1]] + read_length - qpos[chain[-1]]) - 1, int(hits["length"][chain[0]]))
-    return str(contigs[contig[chain[0]]]), int(strand[chain[0]]), start, _cigar(gpos[chain], qpos[chain], start, end)
+    return int(contig[chain[0]]), int(strand[chain[0]]), start, _cigar(gpos[chain], qpos[chain], start, end)
 
 
 def _placed(min_seeds: int):
-    names = ["ref_id", "path", "record_no", "contig", "strand", "pos", "cigar"]
+    names = ["ref_id", "read_a", "read_b", "contig_nr", "strand", "pos", "cigar"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for i in range(batch.num_rows):
-                hits = batch["hits"][i].values
-                columns = {f.name: hits.field(f.name).to_numpy(zero_copy_only=False) for f in hits.type}
-                place = _place(columns, batch["read_length"][i].as_py(), min(min_seeds, batch["seeds"][i].as_py()))
+                hits, size = batch["hits"][i].values, batch["size"][i].as_py()
+                genome, read, length = (hits.field(c).to_numpy(zero_copy_only=False) for c in ("genome", "read", "contig"))
+                columns = {"gpos": genome >> 1, "gstrand": genome & 1, "qpos": read >> 1, "qstrand": read & 1,
+                           "contig_nr": length & 0xFFFFFF, "length": length >> 24}
+                place = _place(columns, size >> 32, min(min_seeds, size & 0xFFFFFFFF))
                 if place:
                     found.append((*(batch[c][i].as_py() for c in names[:3]), *place))
-            types = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int64(), pa.string()]
+            types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.string()]
             columns = zip(*found, strict=True) if found else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
     return run
@@ -235,14 +238,20 @@ def map_reads(reads: DataFrame, seeds: DataFrame, contig_lengths: DataFrame, min
     short read that has fewer.  Returns rows shaped like the alignments table
     (source_file is the read file's path), one per read.
     """
-    own = reads.select("ref_id", "path", F.col("record_no").cast("int").alias("record_no"), "seq").where("ref_id IS NOT NULL")
-    own = own.mapInArrow(_read_seeds, "ref_id string, path string, record_no int, read_length long, seeds long, qpos long, seed long, qstrand long")
-    lengths = contig_lengths.select(F.col("fasta_path").alias("ref_id"), "contig", "length")
-    rkey = ["ref_id", "path", "record_no"]
-    hits = own.join(seeds.join(lengths, ["ref_id", "contig"]), ["ref_id", "seed"]).groupBy(*rkey, "read_length", "seeds").agg(
-        F.collect_list(F.struct("contig", "gpos", "gstrand", "qpos", "qstrand", "length")).alias("hits"))
-    placed = hits.mapInArrow(_placed(min_seeds), "ref_id string, path string, record_no int, contig string, strand int, pos long, cigar string")
-    out = reads.select("run_id", "barcode", "ref_id", "path", "record_no", "read_id").join(placed, rkey, "left")
+    # Seeds are many, so their rows name a read by 128 bits of hashes, not by its path, and a contig by its number in its genome.
+    read = [F.xxhash64("path", F.col("record_no").cast("int")).alias("read_a"), F.xxhash64(F.lit("second"), "path", F.col("record_no").cast("int")).alias("read_b")]
+    rkey = ["ref_id", "read_a", "read_b"]
+    own = reads.where("ref_id IS NOT NULL AND path IS NOT NULL AND record_no IS NOT NULL").select("ref_id", *read, "seq")
+    own = own.mapInArrow(_read_seeds, "ref_id string, read_a long, read_b long, size long, place long, seed long")
+    contigs = contig_lengths.select(F.col("fasta_path").alias("ref_id"), "contig", "length", F.dense_rank().over(
+        Window.partitionBy("fasta_path").orderBy("contig")).cast("long").alias("contig_nr"))
+    known = seeds.join(contigs, ["ref_id", "contig"]).select(
+        "ref_id", "seed", F.expr("gpos * 2 + gstrand").alias("genome"), F.expr("length * 16777216 + contig_nr").alias("contig"))
+    hits = own.join(known, ["ref_id", "seed"]).groupBy(*rkey, "size").agg(
+        F.collect_list(F.struct("genome", F.col("place").alias("read"), "contig")).alias("hits"))
+    placed = hits.mapInArrow(_placed(min_seeds), "ref_id string, read_a long, read_b long, contig_nr long, strand int, pos long, cigar string")
+    placed = placed.join(contigs.select("ref_id", "contig_nr", "contig").distinct(), ["ref_id", "contig_nr"])
+    out = reads.select("run_id", "barcode", "ref_id", "path", "record_no", "read_id", *read).join(placed, rkey, "left")
     mapped = F.col("contig").isNotNull()
     return out.select(
         "run_id", "barcode", "ref_id", F.col("path").alias("source_file"), "read_id",

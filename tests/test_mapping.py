@@ -105,3 +105,12 @@ def test_seeds_do_not_depend_on_chunks_and_grow_with_length(spark):
     for n in (1000, 2000, 4000):
         seeds = len(mp.minimizers(np.frombuffer(genome[:n].encode(), np.uint8))[0])
         assert 0.25 * n < seeds < 0.45 * n
+
+
+def test_rows_of_seeds_do_not_carry_file_names(spark):
+    lines = spark.createDataFrame(fasta_lines("/g.fa", [("c", "ACGTTGCAAC" * 12)]), "fasta_path string, line_no long, line string")
+    reads = spark.createDataFrame([("R", "NB01", "/g.fa", "/a/long/path", 1, "r1", "ACGTTGCAAC" * 4)],
+                                  "run_id string, barcode string, ref_id string, path string, record_no int, read_id string, seq string")
+    out = mp.map_reads(reads, mp.genome_seeds(lines), scan_fasta(lines).select("fasta_path", "contig", "length"))
+    made = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "MapInArrow _read_seeds" in line]
+    assert made and not any("path#" in line for line in made)
