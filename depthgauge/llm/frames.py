@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import ctypes
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,21 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: How many bytes of rows Spark hands to a Python task at a time.
+BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """What runs inside gets its rows in batches of about ``size``: for rows of megabytes, which JVM and Python both hold."""
+    before = spark.conf.get(BATCH)
+    spark.conf.set(BATCH, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH, before)
+
+
 def write_parquet(df: DataFrame, path: str, **options: str) -> None:
     """Writes ``df`` and lets go of the shuffle files that only this needed."""
     conf = df.sparkSession.conf
@@ -86,6 +103,15 @@ def give_back() -> None:
             trim(0)
 
 
+def giving_back(run: Callable) -> Callable:
+    """``run`` for ``mapInArrow``, with the task's memory given back at its end."""
+    @wraps(run)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back()
+    return task
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 21
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with about ``size`` bytes of ``text`` each, or one longer text; with its bytes and offsets.

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthgauge.llm.frames import discard, stored, text_bytes
+from depthgauge.llm.frames import discard, giving_back, small_batches, stored, text_bytes
 from depthgauge.llm.words import mix, word_spans
 from depthgauge.operators.ranking import numbered
 
@@ -85,6 +85,7 @@ def _coded(data: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary.cast(pa.string()), np.bincount(codes).astype(np.int32), np.insert(codes, cut, -1)
 
 
+@giving_back
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each language end to end, cut into blocks between pieces; one longer piece stays whole."""
     held: dict[str, list[np.ndarray]] = {}
@@ -161,6 +162,7 @@ def _pair_codes(row: dict[str, pa.Scalar], length: int) -> tuple[np.ndarray, np.
 
 
 def _counted(length: int, buckets: int) -> Callable:
+    @giving_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             pairs, times = tile_counts(*_pair_codes(row, length)[1:])
@@ -176,6 +178,7 @@ def _counted(length: int, buckets: int) -> Callable:
 
 def _summed(least: int) -> Callable:
     """Adds up the counts of each bucket, whose rows follow one another, and keeps the pairs that reach ``least``."""
+    @giving_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, pairs, times = None, [], []
 
@@ -199,6 +202,7 @@ def _summed(least: int) -> Callable:
     return run
 
 
+@giving_back
 def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs of each block that got a number, with these; a bucket's row without a block comes first and tells them."""
     bucket, known, numbers = None, None, None
@@ -213,6 +217,7 @@ def _known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _row(KNOWN, row["block"].as_py(), pairs[hit].tobytes(), numbers[at[hit]].tobytes())
 
 
+@giving_back
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The numbered pairs of each bucket, in order, as a row like those of the blocks."""
     for row in _rows(batches):
@@ -220,6 +225,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _row(DEALT, row["lang"].as_py(), row["bucket"].as_py(), None, pairs.tobytes(), ids.astype(np.int32).tobytes())
 
 
+@giving_back
 def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks with the words' frequency ranks in place of their own numbers, -1 for rare ones."""
     for row in _rows(batches):
@@ -231,6 +237,7 @@ def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _phrase_numbers(length: int) -> Callable:
     """Blocks in which the numbers of phrases of ``length`` words take the place of those of their first words."""
+    @giving_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             found = row["found"].values
@@ -303,7 +310,8 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     the more frequent phrase, then to the first in byte order.  Only A-Z change their case.  A missing text is empty, a missing
     language is ``und``, and repeated rows count each time.
     """
-    phrases, totals = phrase_counts(docs, longest, least)
+    with small_batches(docs.sparkSession):  # a block's row has megabytes
+        phrases, totals = phrase_counts(docs, longest, least)
     phrases = stored(phrases, "phrases")
     several = phrases.where("size > 1")
     inner = several.where("size > 2").select("lang", "times", "size", F.split("phrase", " ").alias("words")).selectExpr(

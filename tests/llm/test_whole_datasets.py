@@ -8,9 +8,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from depthgauge.llm import frames
 from depthgauge.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from depthgauge.llm.frames import BATCH, small_batches
 from depthgauge.llm.manifest import dataset_manifest, document_digest, folded
 from depthgauge.llm.phrases import collocations, tile_counts
 
@@ -99,6 +102,25 @@ def test_tile_counts():
     assert [len(x) for x in tile_counts(np.zeros(0, np.int32), np.zeros(0, np.int32))] == [0, 0]
 
 
+def test_rows_of_megabytes_come_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    before = spark.conf.get(BATCH)
+    with small_batches(spark):
+        rows = spark.range(0, 30, 1, 1).select(F.repeat(F.lit("x"), 3_000_000).alias("text"))
+        assert max(r.n for r in rows.mapInArrow(sizes, "n long").collect()) <= 3
+    assert spark.conf.get(BATCH) == before
+
+
+def test_blocks_of_phrases_reach_tasks_in_small_batches(spark, monkeypatch):
+    seen, write = [], frames.write_parquet
+    monkeypatch.setattr(frames, "write_parquet", lambda df, *a, **kw: (seen.append(spark.conf.get(BATCH)), write(df, *a, **kw)))
+    collocations(spark.createDataFrame([("en", "some words")], "lang string, text string"), least=1)
+    assert "8m" in seen and seen[-1] != "8m"
+
+
 def plain_collocations(rows: list[tuple], least: int, top: int) -> list[tuple]:
     times, n = Counter(), Counter()
     for lang, text in rows:
