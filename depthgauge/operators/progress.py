@@ -104,10 +104,10 @@ def coverage_progress(alignments: DataFrame, run_files: DataFrame, sample_ctgs:
 
 def time_to_qc_pass(progress: DataFrame, runs: DataFrame, qc_percent: float = DEFAULTS.qc_percent) -> DataFrame:
     """When each sample first reached the QC breadth, after how many files, and hours after submission."""
-    passed = progress.filter(F.col("percent_over_threshold") >= qc_percent)
-    first = passed.groupBy(*SAMPLE_KEY).agg(
-        F.min_by(F.struct("arrived_at", "files_so_far"), F.col("files_so_far")).alias("_first"))
-    samples = progress.select(*SAMPLE_KEY).distinct().join(first, list(SAMPLE_KEY), "left").join(
+    passed = F.when(F.col("percent_over_threshold") >= qc_percent, F.struct("arrived_at", "files_so_far"))
+    # Samples that never pass stay too, so the progress is gone through once.
+    samples = progress.groupBy(*SAMPLE_KEY).agg(
+        F.min_by(passed, F.when(passed.isNotNull(), F.col("files_so_far"))).alias("_first")).join(
         runs.select("run_id", "submitted_at"), "run_id", "left")
     passed_at = F.col("_first.arrived_at")
     hours = (F.unix_micros(passed_at) - F.unix_micros("submitted_at")) / F.lit(3_600_000_000.0)

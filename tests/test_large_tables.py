@@ -7,7 +7,7 @@ from pathlib import Path
 
 from depthgauge.operators.depth import base_depth, depth_events
 from depthgauge.operators.depth_files import depth_file_stats, scan_depth
-from depthgauge.operators.progress import coverage_progress
+from depthgauge.operators.progress import coverage_progress, time_to_qc_pass
 from depthgauge.operators.store import QcState
 from depthgauge.sources import sinks
 from tests.tables import SCHEMAS
@@ -76,3 +76,13 @@ def test_progress_gathers_no_list_of_positions(spark):
     last = grown.orderBy("files_so_far").collect()[-1]
     assert abs(last.mean_coverage - sum(whole) / 150) <= 0.0051
     assert abs(last.percent_over_threshold - sum(d >= 2 for d in whole) / 1.5) <= 0.0051
+
+
+def test_progress_is_gone_through_once_for_the_time_of_passing(spark, scratch):
+    rows = [("R", "a", 1, 50.0), ("R", "a", 2, 90.0), ("R", "a", 3, 95.0), ("R", "b", 1, 10.0), ("R", None, 1, None)]
+    spark.createDataFrame(rows, "run_id string, barcode string, files_so_far long, percent_over_threshold double").selectExpr(
+        "*", "timestamp_seconds(3600 * files_so_far) AS arrived_at").write.parquet(scratch + "/progress")
+    spark.sql("SELECT 'R' AS run_id, timestamp_seconds(0) AS submitted_at").write.parquet(scratch + "/runs")
+    found = time_to_qc_pass(spark.read.parquet(scratch + "/progress"), spark.read.parquet(scratch + "/runs"))
+    assert plan_of(found).count("FileScan parquet") == 2
+    assert {(r.barcode, r.files_needed, r.hours_from_start) for r in found.collect()} == {("a", 2, 2.0), ("b", None, None), (None, None, None)}
